@@ -56,22 +56,26 @@ def extract_srt(t: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """
     runs = F.regexp_extract_all(t, F.lit(rules.srt_run), 0)
     whole = digits_only(t)
-    cands = F.when(whole != "", F.array_append(runs, whole)).otherwise(runs)
+    cands = F.array_append(runs, whole)
     valid = F.filter(cands, lambda d: _valid_srt(d, rules))
     best = F.array_max(F.transform(valid, lambda d: F.struct(F.length(d).alias("n"), d.alias("v"))))
-    return best.getField("v")
+    # Every valid candidate is made of the text's digits, so fewer digits than
+    # the minimum means no ID; the array work only runs for the rest.
+    return F.when(F.length(whole) >= rules.srt_min_digits, best.getField("v"))
 
 
 def is_person_name(t: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The text could be a person's name: letters, length >= 3, few digits, no 'project'."""
     n_digits = F.length(F.regexp_replace(t, "[^0-9]", ""))
+    # Cheap tests first; the word tests only run when 'project' occurs at all.
+    mentions_project = F.lower(t).contains("project") & (
+        t.rlike(rules.name_project_guard) | t.rlike(rules.name_project_word)
+    )
     return (
-        (t != "")
-        & ~t.rlike(rules.name_project_guard)
-        & ~t.rlike(rules.name_project_word)
-        & t.rlike(rules.name_letter)
-        & (F.length(t) >= rules.name_min_length)
+        (F.length(t) >= rules.name_min_length)
         & (n_digits / F.greatest(F.lit(1), F.length(t)) <= F.lit(rules.name_max_digit_share))
+        & ~mentions_project
+        & t.rlike(rules.name_letter)
     )
 
 

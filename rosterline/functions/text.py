@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterline.rules import DEFAULT_RULES, STRIP_PATTERN, Rules
+from rosterline.rules import DEFAULT_RULES, WHITESPACE_CHARS, Rules
 
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space (Unicode white space and U+001C..U+001F).
 
-    ``trim`` only removes ASCII spaces, so tabs and non-breaking spaces need a regex.
+    Plain ``trim`` only removes ASCII spaces; ``btrim`` with the full set of
+    white-space characters also removes tabs and non-breaking spaces, without a regex.
     """
-    return F.regexp_replace(c, STRIP_PATTERN, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def is_null_like(c: Column, rules: Rules = DEFAULT_RULES) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rosterline.operators import headers as H
 from rosterline.operators import mapping as M
 from rosterline.operators import profiles as PR
+from rosterline.operators import report as RP
 from rosterline.operators import roster as R
 from rosterline.operators import sheets as S
 from rosterline.operators.cells import large_numbers
@@ -243,7 +244,7 @@ class RosterBatch:
 
     @cached_property
     def survivors(self) -> DataFrame:
-        return R.dedup_roster(self.applied, self.dedup_keys)
+        return self._keep(R.dedup_roster(self.applied, self.dedup_keys))
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -253,3 +254,51 @@ class RosterBatch:
     @cached_property
     def extraction_stats(self) -> DataFrame:
         return R.extraction_stats(self.scrubbed)
+
+    @cached_property
+    def order(self) -> DataFrame:
+        """order_by_status: status rank and output position of every projected row."""
+        return R.order_by_status(self.applied, self.survivors)
+
+    # --- report -----------------------------------------------------------------
+    @cached_property
+    def samples(self) -> DataFrame:
+        return PR.column_samples(self.cells, self.kept_columns, self.rules)
+
+    @cached_property
+    def blank_check(self) -> DataFrame:
+        return H.blank_header_check(self.headers, self.kept_columns, self.body_sheets, self.rules)
+
+    @cached_property
+    def validation(self) -> DataFrame:
+        return M.validate_mapping(self.body_sheets, self.mapping, self.columns, self.rules)
+
+    @cached_property
+    def ambiguity(self) -> DataFrame:
+        return M.mapping_ambiguity(self.body_sheets, self.all_candidates, self.columns, self.mapping)
+
+    @cached_property
+    def mapping_summary(self) -> DataFrame:
+        return M.mapping_summary(self.body_sheets, self.mapping)
+
+    @cached_property
+    def top_scores(self) -> DataFrame:
+        return S.top_sheet_scores(self.workbook_choices, self.candidates, self.rules.top_sheet_scores)
+
+    @cached_property
+    def issues(self) -> DataFrame:
+        return RP.issues(
+            self.discovered, self.workbook_choices, self.headers, self.blank_check, self.body_sheets,
+            self.ambiguity, self.validation, self.extraction_stats, self.sheet_context,
+        )
+
+    @cached_property
+    def report(self) -> DataFrame:
+        """file_report: one audit row per discovered workbook (plus file_id)."""
+        counts = self.survivors.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
+        issues = self._keep(self.issues)
+        return RP.file_report(
+            self.discovered, self.workbook_choices, self.headers, counts,
+            RP.mapping_json(self.mapping_summary), RP.scores_json(self.top_scores),
+            RP.joined_messages(issues, "warning"), RP.joined_messages(issues, "error"),
+        )

@@ -23,9 +23,10 @@ NULL_TOKENS = (
     "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Characters stripped from both ends of a cell: Unicode white space plus the
-# information separators U+001C to U+001F.
-STRIP_PATTERN = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# Characters stripped from both ends of a cell: every character that Python's
+# str.isspace() accepts (Unicode white space plus U+001C to U+001F), derived by
+# rule so that no list has to be maintained.
+WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # The fixed output schema of a roster, in column order.
 CANONICAL_COLUMNS = (
