@@ -22,7 +22,7 @@ GOLDEN_NUMBERS = [(1, 1, 3, 2, 1000000000001.0), (1, 1, 5, 2, 1000000000001.0),
 
 
 def golden_batch(spark):
-    return RosterBatch(make_tables(spark, [GOLDEN], numbers=GOLDEN_NUMBERS), persist=False)
+    return RosterBatch(make_tables(spark, [GOLDEN], numbers=GOLDEN_NUMBERS))
 
 
 def test_golden_choice_and_header(spark):
@@ -81,7 +81,7 @@ FILL = [["Ana Ode", "Bo Park", "Cleo Roy"]] * 3
 
 def choice_of(spark, names):
     wbs = [(7, "Book.xlsx", [(n, FILL) for n in names])]
-    b = RosterBatch(make_tables(spark, wbs), persist=False)
+    b = RosterBatch(make_tables(spark, wbs))
     rows = b.choices.orderBy("pick_order").collect()
     return ";".join(r.sheet_name for r in rows), (rows[0].strategy if rows else None)
 
@@ -98,7 +98,7 @@ def test_sheet_choice_strategies(spark):
 def test_small_sheets_are_skipped(spark):
     tiny = [["a", "b", "c"], ["d", "e", "f", "g"]]
     wbs = [(8, "Tiny.xlsx", [("Roster", tiny)])]
-    b = RosterBatch(make_tables(spark, wbs), persist=False)
+    b = RosterBatch(make_tables(spark, wbs))
     assert b.choices.count() == 0
     rep = b.report.collect()[0]
     assert rep.strategy == "open_failed_or_no_sheets" and rep.mapping_json == "{}"
@@ -110,7 +110,7 @@ S1, S2, S3 = "1000000000001", "1000000000002", "6100000000003"
 
 def survivors(spark, rows):
     wbs = [(9, "Dedup.xlsx", [("Roster", [DH] + rows)])]
-    b = RosterBatch(make_tables(spark, wbs), persist=False)
+    b = RosterBatch(make_tables(spark, wbs))
     return sorted(r.row_idx for r in b.survivors.collect())
 
 
@@ -126,6 +126,6 @@ def test_dedup_cases(spark):
 def test_unique_headers_and_blank_names(spark):
     rows = [["Email", "Email", "email", None, "x"], ["a@x.com", "b@x.com", "c@x.com", "d", "e"],
             ["f@x.com", "g@x.com", "h@x.com", "i", "j"]]
-    b = RosterBatch(make_tables(spark, [(10, "U.xlsx", [("Roster", rows)])]), persist=False)
+    b = RosterBatch(make_tables(spark, [(10, "U.xlsx", [("Roster", rows)])]))
     names = [r.name for r in b.column_names.orderBy("col_idx").collect()]
     assert names == ["Email", "Email__dup2", "email", "__col_3", "x"]
