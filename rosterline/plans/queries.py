@@ -30,7 +30,8 @@ from rosterline.rules import CANONICAL_COLUMNS, REPORT_COLUMNS
 from rosterline.sinks import outputs as O
 from rosterline.sources import csv_texts as CSV
 from rosterline.sources.tables import RosterTables, load_tables
-from rosterline.sources.workbooks import discover_workbooks, skip_processed
+from rosterline.sources.workbooks import DEFAULT_FOLDER, discover_workbooks, skip_processed
+from rosterline.streaming import incremental as ST
 
 EMPTY_FOLDER = "s3://roster-inbox.example/empty/"
 
@@ -398,5 +399,25 @@ def write_merged(spark, folder):
     return spark.range(1).select(F.lit(n).cast("long").alias("rows_written"))
 
 
+def incremental_ingest_stream(spark, folder):
+    """Stream the folder's workbook listing through the ingest job and return every row it produced.
+
+    The listing file is the stream's only source file here; in a deployment new
+    listing files keep arriving in the source folder and each call resumes from
+    the checkpoint under its root.
+    """
+    root = work_folder(spark, "ingest-stream")
+    ST.ingest_stream(spark, tables_for(spark, folder), folder, root, DEFAULT_FOLDER,
+                     listing_glob="workbook_files.parquet")
+    return ST.ingested_rows(spark, root)
+
+
+def incremental_merge_stream(spark, folder):
+    """Stream the folder's roster CSV texts into the merged table and return it."""
+    root = work_folder(spark, "merge-stream")
+    ST.merge_stream(spark, folder, root, csv_glob="csv_files.parquet")
+    return ST.merged_table(spark, root)
+
+
 def with_files(tables: RosterTables, files: DataFrame) -> RosterTables:
     return dataclasses.replace(tables, files=files)
