@@ -11,6 +11,7 @@ partitions.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 from typing import Optional
 
@@ -60,21 +61,31 @@ class RosterBatch:
         self._workbooks = workbooks
         self.persist = persist
         self._kept: list[DataFrame] = []
+        self._run = uuid.uuid4().hex
+        self._stage_no = 0
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialise a stage that several later stages read, so it is computed once.
 
         With a checkpoint folder configured on the session (``spark.checkpoint.dir``,
-        a shared folder on a cluster) the stage is checkpointed: written there and
-        read back, which also cuts the lineage so later plans stay small and a
-        lost executor does not force recomputing earlier stages.  Without one the
-        stage is persisted (memory, spilling to disk) and rebuilt from lineage if
-        blocks are lost.
+        a shared folder on a cluster) the stage is written there as a Parquet
+        table and read back.  That computes it exactly once (an eager
+        ``checkpoint()`` computes it twice: once to count, once to write), cuts
+        the lineage so later plans stay small, gives AQE real sizes for the
+        joins that follow, and lets a lost executor cost nothing: the stage is
+        on shared storage, not in executor memory.  Without a checkpoint folder
+        the stage is persisted (memory, spilling to disk) and rebuilt from
+        lineage if blocks are lost.
         """
         if not self.persist:
             return df
-        if df.sparkSession.sparkContext.getCheckpointDir():
-            return df.checkpoint(eager=True)
+        spark = df.sparkSession
+        base = spark.sparkContext.getCheckpointDir()
+        if base:
+            self._stage_no += 1
+            path = f"{base.rstrip('/')}/rosterline-stages/{self._run}/{self._stage_no:03d}"
+            df.write.parquet(path)
+            return spark.read.parquet(path)
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._kept.append(df)
         return df

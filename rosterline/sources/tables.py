@@ -9,6 +9,7 @@ inputs.
 
 from __future__ import annotations
 
+import dataclasses
 from dataclasses import dataclass
 from typing import Optional
 
@@ -45,13 +46,37 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Key of each table whose repeated rows are exact copies (retried appends of the
+# decoder): sheets per workbook position, grid rows per sheet row, stored numbers per cell.
+COPY_KEYS = {
+    "sheets": ("file_id", "sheet_idx"),
+    "grid": ("file_id", "sheet_idx", "row_idx"),
+    "numbers": ("file_id", "sheet_idx", "row_idx", "col_idx"),
+}
+
+
+def without_copies(tables: RosterTables) -> RosterTables:
+    """The same tables with repeated copies of a sheet, grid row or stored number kept once.
+
+    Each is one aggregation on the table's key.  Filters on key columns (such
+    as ``row_idx < 200``) still reach the Parquet scan, so bounded previews
+    only shuffle the rows they read.
+    """
+    return dataclasses.replace(
+        tables,
+        sheets=tables.sheets.dropDuplicates(list(COPY_KEYS["sheets"])),
+        grid=tables.grid.dropDuplicates(list(COPY_KEYS["grid"])),
+        numbers=tables.numbers.dropDuplicates(list(COPY_KEYS["numbers"])),
+    )
+
+
 def load_tables(spark: SparkSession, folder: str) -> RosterTables:
-    """All input tables stored as Parquet under one folder."""
-    return RosterTables(
+    """All input tables stored as Parquet under one folder, copies removed."""
+    return without_copies(RosterTables(
         files=read_table(spark, folder, "workbook_files"),
         sheets=read_table(spark, folder, "workbook_sheets"),
         grid=read_table(spark, folder, "sheet_rows"),
         numbers=read_table(spark, folder, "numeric_cells"),
         csvs=read_table(spark, folder, "csv_files"),
         ledger=read_table(spark, folder, "processed_ledger"),
-    )
+    ))

@@ -1,8 +1,12 @@
 """The whole batch on small workbooks built by the tests (names and addresses are made up)."""
 
+import dataclasses
+
 from pyspark.sql import functions as F
 
+from rosterline.operators.cells import clean_cells
 from rosterline.plans.batch import RosterBatch
+from rosterline.sources.tables import without_copies
 from tests.conftest import make_tables
 
 H = ["Full Name", "E-mail", "SRT ID", "Status", "Term Reason", None, "Project ID", "Contact ID"]
@@ -129,3 +133,18 @@ def test_unique_headers_and_blank_names(spark):
     b = RosterBatch(make_tables(spark, [(10, "U.xlsx", [("Roster", rows)])]))
     names = [r.name for r in b.column_names.orderBy("col_idx").collect()]
     assert names == ["Email", "Email__dup2", "email", "__col_3", "x"]
+
+
+def test_repeated_copies_change_nothing(spark):
+    plain = make_tables(spark, [GOLDEN], numbers=GOLDEN_NUMBERS)
+    doubled = dataclasses.replace(
+        plain,
+        sheets=plain.sheets.unionAll(plain.sheets),
+        grid=plain.grid.unionAll(plain.grid),
+        numbers=plain.numbers.unionAll(plain.numbers),
+    )
+    want = sorted(tuple(r) for r in RosterBatch(without_copies(plain)).roster.collect())
+    got = sorted(tuple(r) for r in RosterBatch(without_copies(doubled)).roster.collect())
+    assert got == want and len(got) == 3
+    cells = clean_cells(without_copies(doubled).grid)
+    assert cells.count() == cells.select("file_id", "sheet_idx", "row_idx", "col_idx").distinct().count()
