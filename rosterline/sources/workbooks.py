@@ -21,7 +21,8 @@ def discover_workbooks(
 ) -> DataFrame:
     """Workbook files directly inside ``folder`` that a run should consider.
 
-    Keeps .xlsx and .xlsm files in any letter case (and .xls when asked), drops
+    ``modified`` is returned as a session-time-zone timestamp, whatever the
+    listing stored.  Keeps .xlsx and .xlsm files in any letter case (and .xls when asked), drops
     files in subfolders and office lock files named ``~$...``.  Zero-byte and
     unreadable files stay: they get a report row later.
     Columns: file_id, path, file_name, size_bytes, modified, read_error, extension.
@@ -37,7 +38,8 @@ def discover_workbooks(
         .withColumn("extension", extension_of(name))
         .filter(~F.col("file_name").startswith("~$"))
         .filter(F.col("extension").isin(*exts))
-        .select("file_id", "path", "file_name", "size_bytes", "modified", "read_error", "extension")
+        .select("file_id", "path", "file_name", "size_bytes", F.col("modified").cast("timestamp").alias("modified"),
+                "read_error", "extension")
     )
 
 
@@ -66,5 +68,5 @@ def skip_processed(discovered: DataFrame, ledger: DataFrame) -> DataFrame:
     ledger rows and rows for files that are gone change nothing, because this is
     an anti join.
     """
-    done = ledger.select("path", "size_bytes", "modified")
+    done = ledger.select("path", "size_bytes", F.col("modified").cast("timestamp").alias("modified"))
     return discovered.join(done, ["path", "size_bytes", "modified"], "left_anti")
