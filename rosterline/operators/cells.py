@@ -104,3 +104,43 @@ def extract_srt_ids(grid: DataFrame, numbers: DataFrame, rules: Rules = DEFAULT_
     joined = cells.join(big, CELL_KEY, "left")
     src = P.srt_source_text(F.col("text"), F.col("value"), rules)
     return joined.select(*CELL_KEY, P.extract_srt(src, rules).alias("srt_id"))
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names) stating what the
+# cell queries return, used by the tests to check the DataFrame code independently.
+# Python's white-space characters, code points: 9-13, 28-32, 133, 160, 5760, 8192-8202, 8232, 8233,
+# 8239, 8287, 12288.
+_WS_CODE_POINTS = (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196,
+                   8197, 8198, 8199, 8200, 8201, 8202, 8232, 8233, 8239, 8287, 12288)
+_WS_SQL = " || ".join(f"chr({c})" for c in _WS_CODE_POINTS)
+_NULL_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in DEFAULT_RULES.null_tokens)
+
+CLEAN_CELLS_SQL = f"""
+WITH stored AS (SELECT DISTINCT file_id, sheet_idx, row_idx, cells FROM sheet_rows),
+cells AS (
+  SELECT file_id, sheet_idx, row_idx, CAST(i - 1 AS INTEGER) AS col_idx, cells[i] AS raw
+  FROM (SELECT *, generate_subscripts(cells, 1) AS i FROM stored)
+)
+SELECT file_id, sheet_idx, row_idx, col_idx,
+       CASE WHEN raw IS NULL OR raw IN ({_NULL_TOKENS_SQL}) THEN '' ELSE trim(raw, {_WS_SQL}) END AS text
+FROM cells
+"""
+
+DIGITS_ONLY_SQL = f"""
+SELECT file_id, sheet_idx, row_idx, col_idx, regexp_replace(text, '[^\\p{{Nd}}]', '', 'g') AS digits
+FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
+"""
+
+TAG_EMAILS_SQL = f"""
+SELECT file_id, sheet_idx, row_idx, col_idx,
+       regexp_full_match(text, '[A-Za-z0-9._%+\\-]+@[A-Za-z0-9.\\-]+\\.[A-Za-z]{{2,}}') AS is_email
+FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
+"""
+
+TAG_PREFIXED_IDS_SQL = f"""
+SELECT file_id, sheet_idx, row_idx, col_idx,
+       regexp_full_match(text, '[Aa]01[A-Za-z0-9]+') AS is_a01,
+       regexp_full_match(text, '[Aa]02[A-Za-z0-9]+') AS is_a02,
+       regexp_full_match(text, '003[A-Za-z0-9]+') AS is_003
+FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
+"""

@@ -70,3 +70,47 @@ def skip_processed(discovered: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     done = ledger.select("path", "size_bytes", F.col("modified").cast("timestamp").alias("modified"))
     return discovered.join(done, ["path", "size_bytes", "modified"], "left_anti")
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names) for discovery with
+# the default folder and without .xls files, used by the tests to check the DataFrame code.
+DISCOVER_WORKBOOKS_SQL = f"""
+WITH named AS (
+  SELECT file_id, path, regexp_extract(path, '[^/]*$') AS file_name, size_bytes,
+         CAST(modified AS TIMESTAMP) AS modified, read_error,
+         substr(path, {len(DEFAULT_FOLDER) + 1}) AS rest
+  FROM workbook_files
+  WHERE starts_with(path, '{DEFAULT_FOLDER}')
+)
+SELECT file_id, path, file_name, size_bytes, modified
+FROM named
+WHERE rest <> '' AND strpos(rest, '/') = 0 AND NOT starts_with(file_name, '~$')
+  AND lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) IN ('xlsx', 'xlsm')
+"""
+
+SKIP_PROCESSED_SQL = f"""
+SELECT d.* FROM ({DISCOVER_WORKBOOKS_SQL}) d
+WHERE NOT EXISTS (
+  SELECT 1 FROM processed_ledger l
+  WHERE l.path = d.path AND l.size_bytes = d.size_bytes AND CAST(l.modified AS TIMESTAMP) = d.modified
+)
+"""
+
+LIST_SHEETS_SQL = f"""
+SELECT DISTINCT s.file_id, s.sheet_idx, s.sheet_name, s.hidden, s.n_cols
+FROM workbook_sheets s
+JOIN ({DISCOVER_WORKBOOKS_SQL}) d ON d.file_id = s.file_id
+JOIN workbook_files f ON f.file_id = s.file_id
+WHERE f.read_error IS NULL
+"""
+
+OUTPUT_NAMES_SQL = f"""
+WITH named AS (
+  SELECT file_id, file_name,
+         regexp_replace(
+           regexp_replace(regexp_replace(file_name, '^(.+)\\.[^.]*$', '\\1'), '[^A-Za-z0-9._-]+', '_', 'g'),
+           '^_+|_+$', '', 'g') || '__roster.csv' AS output_name
+  FROM ({DISCOVER_WORKBOOKS_SQL})
+)
+SELECT file_id, file_name, output_name, count(*) OVER (PARTITION BY output_name) > 1 AS shared FROM named
+"""
