@@ -144,3 +144,63 @@ SELECT file_id, sheet_idx, row_idx, col_idx,
        regexp_full_match(text, '003[A-Za-z0-9]+') AS is_003
 FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
 """
+
+# DuckDB's \b only knows ASCII word characters, so the SQL spells a Unicode word boundary out:
+# a word character is a letter, mark, digit or underscore.
+_SQL_WORD_CHAR = r"[\p{L}\p{M}\p{N}_]"
+_SQL_SPACE = r"[\t\n\x{0B}\f\r \x{85}\p{Z}]"
+
+
+def _sql_words(*terms: str) -> str:
+    """SQL regex (used with the 'i' option) matching any term as a whole word."""
+    nw = "[^" + _SQL_WORD_CHAR[1:-1] + "]"
+    return f"(^|{nw})(" + "|".join(terms) + f")($|{nw})"
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v + "'" for v in values)
+
+
+SQL_REMOVED_WORDS = _sql_words("removed", "termed", "terminated", "offboard", "off-board", "archived", "deactivated")
+SQL_HOLD_WORDS = _sql_words("hold", f"on{_SQL_SPACE}*hold", "paused", "pause", "suspended", "pending")
+SQL_INACTIVE_WORDS = _sql_words("inactive", "disabled")
+SQL_ACTIVE_WORDS = _sql_words("active", "current", "enabled", "live")
+
+NORMALIZE_STATUS_SQL = f"""
+SELECT file_id, sheet_idx, row_idx, col_idx,
+  CASE
+    WHEN lower(text) IN ({_sql_list(DEFAULT_RULES.exact_active)}) THEN 'active'
+    WHEN lower(text) IN ({_sql_list(DEFAULT_RULES.exact_inactive)}) THEN 'inactive'
+    WHEN lower(text) IN ({_sql_list(DEFAULT_RULES.exact_on_hold)}) THEN 'on_hold'
+    WHEN lower(text) IN ({_sql_list(DEFAULT_RULES.exact_removed)}) THEN 'removed'
+    WHEN regexp_matches(text, '{SQL_REMOVED_WORDS}', 'i') THEN 'removed'
+    WHEN regexp_matches(text, '{SQL_HOLD_WORDS}', 'i') THEN 'on_hold'
+    WHEN regexp_matches(text, '{SQL_INACTIVE_WORDS}', 'i') THEN 'inactive'
+    WHEN regexp_matches(text, '{SQL_ACTIVE_WORDS}', 'i') THEN 'active'
+  END AS status
+FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
+"""
+
+TAG_STATUS_WORDS_SQL = f"""
+SELECT file_id, sheet_idx, row_idx, col_idx,
+  regexp_matches(text, '{_sql_words(
+      "active", "inactive", "termed", "terminated", "removed", "production", "training", "on.?hold", "hold",
+      "paused", "deactivated", "offboard", "off.?board", "archived", "current", "enabled", "live",
+      "suspended", "disabled")}', 'i') AS is_status
+FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
+"""
+
+_NON_WORD = "[^" + _SQL_WORD_CHAR[1:-1] + "]"
+
+
+def _sql_first_token(prefix: str) -> str:
+    return (f"nullif(regexp_extract(text, '(^|{_NON_WORD})({prefix}[A-Za-z0-9]+)($|{_NON_WORD})', 2, 'i'), '')")
+
+
+EXTRACT_PREFIXED_IDS_SQL = f"""
+SELECT file_id, sheet_idx, row_idx, col_idx,
+  {_sql_first_token("a01")} AS project_id,
+  {_sql_first_token("a02")} AS contributor_project_id,
+  {_sql_first_token("003")} AS contact_id
+FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
+"""

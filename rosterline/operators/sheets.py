@@ -16,8 +16,11 @@ from rosterline.functions import patterns as P
 from rosterline.functions.names import sheet_name_classes
 from rosterline.functions.status import sheet_default_status as default_status_expr
 from rosterline.functions.text import clean_text, is_present
-from rosterline.operators.cells import explode_cells
+from rosterline.operators.cells import (
+    SQL_HOLD_WORDS, SQL_INACTIVE_WORDS, SQL_REMOVED_WORDS, explode_cells,
+)
 from rosterline.rules import DEFAULT_RULES, Rules
+from rosterline.sources.workbooks import LIST_SHEETS_SQL
 
 SHEET_KEY = ["file_id", "sheet_idx"]
 
@@ -247,3 +250,16 @@ def top_sheet_scores(wb_choices: DataFrame, candidates: DataFrame, k: int = 10)
         .select("file_id", F.col("rank").cast("int").alias("rank"), "sheet_name",
                 F.col("rank_score").alias("score"), "sheet_idx")
     )
+
+
+# Reference SQL (DuckDB dialect) for the default status of every listed sheet, used by the tests.
+SHEET_DEFAULT_STATUS_SQL = f"""
+SELECT file_id, sheet_idx, sheet_name,
+  CASE
+    WHEN regexp_matches(sheet_name, '{SQL_REMOVED_WORDS}', 'i') THEN 'removed'
+    WHEN regexp_matches(sheet_name, '{SQL_HOLD_WORDS}', 'i') THEN 'on_hold'
+    WHEN regexp_matches(sheet_name, '{SQL_INACTIVE_WORDS}', 'i') THEN 'inactive'
+    ELSE 'active'
+  END AS default_status
+FROM ({LIST_SHEETS_SQL})
+"""
