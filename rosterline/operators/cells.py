@@ -113,7 +113,7 @@ def extract_srt_ids(grid: DataFrame, numbers: DataFrame, rules: Rules = DEFAULT_
 _WS_CODE_POINTS = (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196,
                    8197, 8198, 8199, 8200, 8201, 8202, 8232, 8233, 8239, 8287, 12288)
 _WS_SQL = " || ".join(f"chr({c})" for c in _WS_CODE_POINTS)
-_NULL_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in DEFAULT_RULES.null_tokens)
+NULL_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in DEFAULT_RULES.null_tokens)
 
 CLEAN_CELLS_SQL = f"""
 WITH stored AS (SELECT DISTINCT file_id, sheet_idx, row_idx, cells FROM sheet_rows),
@@ -122,7 +122,7 @@ cells AS (
   FROM (SELECT *, generate_subscripts(cells, 1) AS i FROM stored)
 )
 SELECT file_id, sheet_idx, row_idx, col_idx,
-       CASE WHEN raw IS NULL OR raw IN ({_NULL_TOKENS_SQL}) THEN '' ELSE trim(raw, {_WS_SQL}) END AS text
+       CASE WHEN raw IS NULL OR raw IN ({NULL_TOKENS_SQL}) THEN '' ELSE trim(raw, {_WS_SQL}) END AS text
 FROM cells
 """
 
@@ -151,7 +151,7 @@ _SQL_WORD_CHAR = r"[\p{L}\p{M}\p{N}_]"
 _SQL_SPACE = r"[\t\n\x{0B}\f\r \x{85}\p{Z}]"
 
 
-def _sql_words(*terms: str) -> str:
+def sql_words(*terms: str) -> str:
     """SQL regex (used with the 'i' option) matching any term as a whole word."""
     nw = "[^" + _SQL_WORD_CHAR[1:-1] + "]"
     return f"(^|{nw})(" + "|".join(terms) + f")($|{nw})"
@@ -161,10 +161,10 @@ def _sql_list(values) -> str:
     return ", ".join("'" + v + "'" for v in values)
 
 
-SQL_REMOVED_WORDS = _sql_words("removed", "termed", "terminated", "offboard", "off-board", "archived", "deactivated")
-SQL_HOLD_WORDS = _sql_words("hold", f"on{_SQL_SPACE}*hold", "paused", "pause", "suspended", "pending")
-SQL_INACTIVE_WORDS = _sql_words("inactive", "disabled")
-SQL_ACTIVE_WORDS = _sql_words("active", "current", "enabled", "live")
+SQL_REMOVED_WORDS = sql_words("removed", "termed", "terminated", "offboard", "off-board", "archived", "deactivated")
+SQL_HOLD_WORDS = sql_words("hold", f"on{_SQL_SPACE}*hold", "paused", "pause", "suspended", "pending")
+SQL_INACTIVE_WORDS = sql_words("inactive", "disabled")
+SQL_ACTIVE_WORDS = sql_words("active", "current", "enabled", "live")
 
 NORMALIZE_STATUS_SQL = f"""
 SELECT file_id, sheet_idx, row_idx, col_idx,
@@ -183,7 +183,7 @@ FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
 
 TAG_STATUS_WORDS_SQL = f"""
 SELECT file_id, sheet_idx, row_idx, col_idx,
-  regexp_matches(text, '{_sql_words(
+  regexp_matches(text, '{sql_words(
       "active", "inactive", "termed", "terminated", "removed", "production", "training", "on.?hold", "hold",
       "paused", "deactivated", "offboard", "off.?board", "archived", "current", "enabled", "live",
       "suspended", "disabled")}', 'i') AS is_status
@@ -204,3 +204,41 @@ SELECT file_id, sheet_idx, row_idx, col_idx,
   {_sql_first_token("003")} AS contact_id
 FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
 """
+
+_SQL_DIGITS = r"regexp_replace(text, '[^\p{Nd}]', '', 'g')"
+
+TAG_SRT_LIKE_SQL = f"""
+SELECT file_id, sheet_idx, row_idx, col_idx,
+  length({_SQL_DIGITS}) >= 13 AND (starts_with({_SQL_DIGITS}, '10') OR starts_with({_SQL_DIGITS}, '61')) AS srt_like
+FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
+"""
+
+EXTRACT_SRT_IDS_SQL = f"""
+WITH src AS (
+  SELECT c.file_id, c.sheet_idx, c.row_idx, c.col_idx,
+    CASE WHEN n.value IS NOT NULL AND abs(n.value) >= 1e12
+         THEN CAST(CAST(round_even(n.value, 0) AS HUGEINT) AS VARCHAR) ELSE c.text END AS t
+  FROM ({CLEAN_CELLS_SQL}) c
+  LEFT JOIN (SELECT DISTINCT file_id, sheet_idx, row_idx, col_idx, value FROM numeric_cells) n
+    USING (file_id, sheet_idx, row_idx, col_idx)
+  WHERE c.text <> ''
+), cand AS (
+  SELECT *, list_filter(
+      list_append(regexp_extract_all(t, '\\p{{Nd}}{{6,}}'), regexp_replace(t, '[^\\p{{Nd}}]', '', 'g')),
+      lambda x: length(x) >= 13 AND (starts_with(x, '10') OR starts_with(x, '61'))) AS valid
+  FROM src
+)
+SELECT file_id, sheet_idx, row_idx, col_idx,
+  CASE WHEN len(valid) = 0 THEN NULL
+       ELSE list_sort(list_transform(valid, lambda x: {{'l': length(x), 'v': x}}), 'DESC')[1].v END AS srt_id
+FROM cand
+"""
+
+TAG_PERSON_NAMES_SQL = f"""
+SELECT file_id, sheet_idx, row_idx, col_idx,
+  NOT regexp_matches(text, '{sql_words("project")}', 'i')
+  AND regexp_matches(text, '[A-ZÀ-ÖØ-öø-ÿ]', 'i')
+  AND length(text) >= 3
+  AND 10 * (length(text) - length(regexp_replace(text, '[0-9]', '', 'g'))) <= 3 * length(text) AS is_name
+FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
+"""

@@ -17,7 +17,7 @@ from rosterline.functions.names import sheet_name_classes
 from rosterline.functions.status import sheet_default_status as default_status_expr
 from rosterline.functions.text import clean_text, is_present
 from rosterline.operators.cells import (
-    SQL_HOLD_WORDS, SQL_INACTIVE_WORDS, SQL_REMOVED_WORDS, explode_cells,
+    NULL_TOKENS_SQL, SQL_HOLD_WORDS, SQL_INACTIVE_WORDS, SQL_REMOVED_WORDS, sql_words, explode_cells,
 )
 from rosterline.rules import DEFAULT_RULES, Rules
 from rosterline.sources.workbooks import LIST_SHEETS_SQL
@@ -263,3 +263,39 @@ SELECT file_id, sheet_idx, sheet_name,
   END AS default_status
 FROM ({LIST_SHEETS_SQL})
 """
+
+NON_EMPTY_SHEETS_SQL = f"""
+WITH preview AS (
+  SELECT file_id, sheet_idx, unnest(cells) AS raw
+  FROM (SELECT DISTINCT file_id, sheet_idx, row_idx, cells FROM sheet_rows WHERE row_idx < 200)
+)
+SELECT l.file_id, l.sheet_idx, l.sheet_name, count(*) AS n_nonnull
+FROM ({LIST_SHEETS_SQL}) l JOIN preview p ON p.file_id = l.file_id AND p.sheet_idx = l.sheet_idx
+WHERE p.raw IS NOT NULL AND p.raw NOT IN ({NULL_TOKENS_SQL})
+GROUP BY l.file_id, l.sheet_idx, l.sheet_name
+HAVING count(*) >= 8
+"""
+
+_R = sql_words("roster")
+_C = sql_words("full", "complete", "master", "all", "total", "entire")
+_A = sql_words("active", "current")
+_X = sql_words("removed", "termed", "paused", "inactive", "hold", "archived", "offboard", "off-board", "deactivated")
+_N = sql_words("pivot", "dashboard", "summary", "readme", "note", "notes", "instruction", "guide", "config",
+                "setup", "lookup", "reference", "template")
+
+SHEET_NAME_SCORES_SQL = f"""
+WITH classes AS (
+  SELECT file_id, sheet_idx, sheet_name,
+    regexp_matches(sheet_name, '{_R}', 'i') AS is_roster,
+    regexp_matches(sheet_name, '{_C}', 'i') AS is_complete,
+    regexp_matches(sheet_name, '{_A}', 'i') AS is_active,
+    regexp_matches(sheet_name, '{_X}', 'i') AS is_removed,
+    regexp_matches(sheet_name, '{_N}', 'i') AS is_other
+  FROM ({LIST_SHEETS_SQL})
+)
+SELECT file_id, sheet_idx, sheet_name, is_roster, is_complete, is_active, is_removed,
+  CAST(6.0 * is_roster::INT + 3.0 * is_complete::INT + 1.5 * is_active::INT + 1.0 * is_removed::INT
+       - 4.0 * is_other::INT + CASE WHEN length(sheet_name) <= 18 AND (is_roster OR is_active) THEN 0.5 ELSE 0 END
+       AS DOUBLE) AS name_score
+FROM classes
+"""
