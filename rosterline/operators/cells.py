@@ -131,9 +131,10 @@ SELECT file_id, sheet_idx, row_idx, col_idx, regexp_replace(text, '[^\\p{{Nd}}]'
 FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
 """
 
+SQL_EMAIL_PATTERN = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9.\-]+\.[A-Za-z]{2,}"
+
 TAG_EMAILS_SQL = f"""
-SELECT file_id, sheet_idx, row_idx, col_idx,
-       regexp_full_match(text, '[A-Za-z0-9._%+\\-]+@[A-Za-z0-9.\\-]+\\.[A-Za-z]{{2,}}') AS is_email
+SELECT file_id, sheet_idx, row_idx, col_idx, regexp_full_match(text, '{SQL_EMAIL_PATTERN}') AS is_email
 FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
 """
 
@@ -148,7 +149,7 @@ FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
 # DuckDB's \b only knows ASCII word characters, so the SQL spells a Unicode word boundary out:
 # a word character is a letter, mark, digit or underscore.
 _SQL_WORD_CHAR = r"[\p{L}\p{M}\p{N}_]"
-_SQL_SPACE = r"[\t\n\x{0B}\f\r \x{85}\p{Z}]"
+SQL_SPACE = r"[\t\n\x{0B}\f\r \x{85}\p{Z}]"
 
 
 def sql_words(*terms: str) -> str:
@@ -162,7 +163,7 @@ def _sql_list(values) -> str:
 
 
 SQL_REMOVED_WORDS = sql_words("removed", "termed", "terminated", "offboard", "off-board", "archived", "deactivated")
-SQL_HOLD_WORDS = sql_words("hold", f"on{_SQL_SPACE}*hold", "paused", "pause", "suspended", "pending")
+SQL_HOLD_WORDS = sql_words("hold", f"on{SQL_SPACE}*hold", "paused", "pause", "suspended", "pending")
 SQL_INACTIVE_WORDS = sql_words("inactive", "disabled")
 SQL_ACTIVE_WORDS = sql_words("active", "current", "enabled", "live")
 
@@ -205,11 +206,11 @@ SELECT file_id, sheet_idx, row_idx, col_idx,
 FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
 """
 
-_SQL_DIGITS = r"regexp_replace(text, '[^\p{Nd}]', '', 'g')"
+SQL_DIGITS_OF_TEXT = r"regexp_replace(text, '[^\p{Nd}]', '', 'g')"
 
 TAG_SRT_LIKE_SQL = f"""
 SELECT file_id, sheet_idx, row_idx, col_idx,
-  length({_SQL_DIGITS}) >= 13 AND (starts_with({_SQL_DIGITS}, '10') OR starts_with({_SQL_DIGITS}, '61')) AS srt_like
+  length({SQL_DIGITS_OF_TEXT}) >= 13 AND (starts_with({SQL_DIGITS_OF_TEXT}, '10') OR starts_with({SQL_DIGITS_OF_TEXT}, '61')) AS srt_like
 FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
 """
 

@@ -17,7 +17,8 @@ from rosterline.functions.names import sheet_name_classes
 from rosterline.functions.status import sheet_default_status as default_status_expr
 from rosterline.functions.text import clean_text, is_present
 from rosterline.operators.cells import (
-    NULL_TOKENS_SQL, SQL_HOLD_WORDS, SQL_INACTIVE_WORDS, SQL_REMOVED_WORDS, sql_words, explode_cells,
+    CLEAN_CELLS_SQL, NULL_TOKENS_SQL, SQL_DIGITS_OF_TEXT, SQL_EMAIL_PATTERN, SQL_HOLD_WORDS, SQL_INACTIVE_WORDS,
+    SQL_REMOVED_WORDS, SQL_SPACE, explode_cells, sql_words,
 )
 from rosterline.rules import DEFAULT_RULES, Rules
 from rosterline.sources.workbooks import LIST_SHEETS_SQL
@@ -299,3 +300,39 @@ SELECT file_id, sheet_idx, sheet_name, is_roster, is_complete, is_active, is_rem
        AS DOUBLE) AS name_score
 FROM classes
 """
+
+SHEET_PREVIEW_SQL = f"""
+SELECT DISTINCT g.file_id, g.sheet_idx, g.row_idx, g.cells
+FROM sheet_rows g
+WHERE g.row_idx < 200
+  AND EXISTS (SELECT 1 FROM ({LIST_SHEETS_SQL}) l WHERE l.file_id = g.file_id AND l.sheet_idx = g.sheet_idx)
+"""
+
+_SHEET_KEYWORDS = sql_words("email", "e-mail", "mail", f"full{SQL_SPACE}*name", "first", "last", "srt", "tool", "id",
+                            "status", "state")
+
+SHEET_SIGNALS_SQL = f"""
+WITH cells AS (
+  SELECT file_id, sheet_idx, row_idx, text FROM ({CLEAN_CELLS_SQL}) WHERE row_idx < 200 AND text <> ''
+), counts AS (
+  SELECT file_id, sheet_idx,
+    count(*) AS n_text,
+    count(*) FILTER (WHERE regexp_full_match(text, '{SQL_EMAIL_PATTERN}')) AS n_email,
+    count(*) FILTER (WHERE length({SQL_DIGITS_OF_TEXT}) >= 13
+                     AND (starts_with({SQL_DIGITS_OF_TEXT}, '10') OR starts_with({SQL_DIGITS_OF_TEXT}, '61'))) AS n_srt,
+    count(*) FILTER (WHERE row_idx < 35) AS n_top,
+    count(*) FILTER (WHERE row_idx < 35 AND regexp_matches(text, '{_SHEET_KEYWORDS}', 'i')) AS n_keyword
+  FROM cells GROUP BY file_id, sheet_idx
+)
+SELECT s.file_id, s.sheet_idx,
+  CAST(coalesce(c.n_email, 0) / greatest(1, coalesce(c.n_text, 0)) AS DOUBLE) AS email_share,
+  CAST(coalesce(c.n_srt, 0) / greatest(1, coalesce(c.n_text, 0)) AS DOUBLE) AS srt_share,
+  CAST(coalesce(c.n_keyword, 0) / greatest(1, coalesce(c.n_top, 0)) AS DOUBLE) AS keyword_density
+FROM ({NON_EMPTY_SHEETS_SQL}) s LEFT JOIN counts c ON c.file_id = s.file_id AND c.sheet_idx = s.sheet_idx
+"""
+
+SHEET_SCORES_SQL = f"""
+SELECT g.file_id, g.sheet_idx, n.sheet_name,
+  n.name_score + (g.keyword_density * 8.0 + g.email_share * 6.0 + g.srt_share * 4.0) AS score
+FROM ({SHEET_SIGNALS_SQL}) g JOIN ({SHEET_NAME_SCORES_SQL}) n ON n.file_id = g.file_id AND n.sheet_idx = g.sheet_idx
+"""
