@@ -336,3 +336,68 @@ SELECT g.file_id, g.sheet_idx, n.sheet_name,
   n.name_score + (g.keyword_density * 8.0 + g.email_share * 6.0 + g.srt_share * 4.0) AS score
 FROM ({SHEET_SIGNALS_SQL}) g JOIN ({SHEET_NAME_SCORES_SQL}) n ON n.file_id = g.file_id AND n.sheet_idx = g.sheet_idx
 """
+
+_SHEET_CANDIDATES_SQL = f"""
+  SELECT n.file_id, n.sheet_idx, n.sheet_name, n.is_roster, n.is_complete, n.is_active, n.is_removed,
+         n.name_score, s.score
+  FROM ({SHEET_SCORES_SQL}) s
+  JOIN ({SHEET_NAME_SCORES_SQL}) n ON n.file_id = s.file_id AND n.sheet_idx = s.sheet_idx
+"""
+
+
+def _sql_best(condition: str, order: str) -> str:
+    return f"""
+  SELECT file_id, sheet_idx, sheet_name, name_score FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY {order}, sheet_idx) AS rn
+    FROM cand WHERE {condition}) WHERE rn = 1"""
+
+
+_SHEET_PICKS_SQL = f"""
+WITH cand AS ({_SHEET_CANDIDATES_SQL}),
+full_pick AS ({_sql_best("is_roster AND is_complete", "length(sheet_name), lower(sheet_name)")}),
+best_active AS ({_sql_best("is_active", "name_score DESC")}),
+best_removed AS ({_sql_best("is_removed", "name_score DESC")}),
+best_roster AS ({_sql_best("is_roster", "name_score DESC")}),
+best_scored AS ({_sql_best("TRUE", "score DESC")}),
+flags AS (
+  SELECT file_id,
+    CASE WHEN bool_or(is_roster AND is_complete) THEN 'roster_name_full'
+         WHEN bool_or(is_roster) AND bool_or(is_active) AND bool_or(is_removed) THEN 'roster_union_active_removed'
+         WHEN bool_or(is_roster) THEN 'roster_name_best_scored'
+         WHEN bool_or(is_active) AND bool_or(is_removed) THEN 'union_active_removed_no_roster'
+         ELSE 'scoring_all_sheets' END AS strategy
+  FROM cand GROUP BY file_id
+),
+picks AS (
+  SELECT f.file_id, 0 AS pick_order, p.sheet_idx, p.sheet_name, f.strategy
+  FROM flags f JOIN full_pick p ON p.file_id = f.file_id WHERE f.strategy = 'roster_name_full'
+  UNION ALL
+  SELECT f.file_id, 0, p.sheet_idx, p.sheet_name, f.strategy
+  FROM flags f JOIN best_active p ON p.file_id = f.file_id
+  WHERE f.strategy IN ('roster_union_active_removed', 'union_active_removed_no_roster')
+  UNION ALL
+  SELECT f.file_id, 1, r.sheet_idx, r.sheet_name, f.strategy
+  FROM flags f JOIN best_removed r ON r.file_id = f.file_id JOIN best_active a ON a.file_id = f.file_id
+  WHERE f.strategy IN ('roster_union_active_removed', 'union_active_removed_no_roster')
+    AND r.sheet_idx <> a.sheet_idx
+  UNION ALL
+  SELECT f.file_id, 0, p.sheet_idx, p.sheet_name, f.strategy
+  FROM flags f JOIN best_roster p ON p.file_id = f.file_id WHERE f.strategy = 'roster_name_best_scored'
+  UNION ALL
+  SELECT f.file_id, 0, p.sheet_idx, p.sheet_name, f.strategy
+  FROM flags f JOIN best_scored p ON p.file_id = f.file_id WHERE f.strategy = 'scoring_all_sheets'
+)
+"""
+
+CHOOSE_SHEETS_SQL = f"""{_SHEET_PICKS_SQL}
+SELECT file_id, CAST(pick_order AS INTEGER) AS pick_order, sheet_idx, sheet_name, strategy FROM picks
+"""
+
+BEST_SHEET_PAIR_SQL = f"""
+WITH cand AS ({_SHEET_CANDIDATES_SQL}),
+best_active AS ({_sql_best("is_active", "name_score DESC")}),
+best_removed AS ({_sql_best("is_removed", "name_score DESC")})
+SELECT file_id, 'active' AS role, sheet_idx, sheet_name, name_score FROM best_active
+UNION ALL
+SELECT file_id, 'removed', sheet_idx, sheet_name, name_score FROM best_removed
+"""
