@@ -112,7 +112,7 @@ def extract_srt_ids(grid: DataFrame, numbers: DataFrame, rules: Rules = DEFAULT_
 # 8239, 8287, 12288.
 _WS_CODE_POINTS = (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196,
                    8197, 8198, 8199, 8200, 8201, 8202, 8232, 8233, 8239, 8287, 12288)
-_WS_SQL = " || ".join(f"chr({c})" for c in _WS_CODE_POINTS)
+WS_SQL = " || ".join(f"chr({c})" for c in _WS_CODE_POINTS)
 NULL_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in DEFAULT_RULES.null_tokens)
 
 CLEAN_CELLS_SQL = f"""
@@ -122,7 +122,7 @@ cells AS (
   FROM (SELECT *, generate_subscripts(cells, 1) AS i FROM stored)
 )
 SELECT file_id, sheet_idx, row_idx, col_idx,
-       CASE WHEN raw IS NULL OR raw IN ({NULL_TOKENS_SQL}) THEN '' ELSE trim(raw, {_WS_SQL}) END AS text
+       CASE WHEN raw IS NULL OR raw IN ({NULL_TOKENS_SQL}) THEN '' ELSE trim(raw, {WS_SQL}) END AS text
 FROM cells
 """
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.names import normalize_header
 from rosterline.functions.text import clean_text, has_text, is_present, padded
+from rosterline.operators.cells import NULL_TOKENS_SQL, SQL_SPACE, WS_SQL, sql_words
+from rosterline.operators.sheets import CHOOSE_SHEETS_SQL
 from rosterline.rules import DEFAULT_RULES, Rules
 
 SHEET_KEY = ["file_id", "sheet_idx"]
@@ -168,3 +170,72 @@ def blank_header_check(
         (bs > rules.blank_header_share).alias("many_blank"),
         (F.col("has_body").isNull() | F.col("n_kept").isNull()).alias("empty_body"),
     )
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names) for the header search
+# of every chosen sheet, used by the tests.  Weights are cast to DOUBLE so the arithmetic is the
+# same floating-point arithmetic as above, term by term in the same order.
+_HEADER_KEYWORDS_SQL = sql_words("email", "e-mail", "mail", f"full{SQL_SPACE}*name", "first", "last", "srt",
+                                 "tool", "id", "status", "state", "contributor")
+
+_HEADER_TERMS_SQL = f"""
+WITH chosen AS ({CHOOSE_SHEETS_SQL}),
+scan AS (
+  SELECT DISTINCT g.file_id, g.sheet_idx, g.row_idx, g.cells, w.n_cols
+  FROM sheet_rows g
+  JOIN chosen c ON c.file_id = g.file_id AND c.sheet_idx = g.sheet_idx
+  JOIN (SELECT DISTINCT file_id, sheet_idx, n_cols FROM workbook_sheets) w
+    ON w.file_id = g.file_id AND w.sheet_idx = g.sheet_idx
+  WHERE g.row_idx < 35
+),
+cells AS (
+  SELECT file_id, sheet_idx, row_idx, n_cols, cells[i] AS raw
+  FROM (SELECT *, generate_subscripts(cells, 1) AS i FROM scan)
+),
+cleaned AS (
+  SELECT *, CASE WHEN raw IS NULL OR raw IN ({NULL_TOKENS_SQL}) THEN '' ELSE trim(raw, {WS_SQL}) END AS t
+  FROM cells
+),
+terms AS (
+  SELECT file_id, sheet_idx, row_idx, any_value(n_cols) AS n_cols,
+    count(*) FILTER (WHERE t <> '') AS n,
+    count(*) FILTER (WHERE t <> '' AND regexp_matches(t, '{_HEADER_KEYWORDS_SQL}', 'i')) AS kw,
+    count(*) FILTER (WHERE t <> '' AND length(t) <= 24) AS short,
+    count(DISTINCT CASE WHEN t <> '' THEN lower(t) END) AS uniq,
+    count(*) FILTER (WHERE raw IS NOT NULL AND raw NOT IN ({NULL_TOKENS_SQL})) AS present,
+    count(*) FILTER (WHERE t <> '' AND length(t) > 50) AS long,
+    count(*) FILTER (WHERE t <> '' AND NOT regexp_matches(t, '[\\p{{L}}\\p{{M}}\\p{{Nl}}\\p{{Pc}}]')) AS no_letters
+  FROM cleaned GROUP BY file_id, sheet_idx, row_idx
+),
+scored AS (
+  SELECT *, CASE WHEN n >= 3 THEN
+      kw * CAST(2.5 AS DOUBLE)
+      + (short / greatest(1, n)) * CAST(2.0 AS DOUBLE)
+      + (uniq / greatest(1, n)) * CAST(1.5 AS DOUBLE)
+      + least(CAST(1.0 AS DOUBLE), (present / greatest(1, n_cols)) * CAST(2.0 AS DOUBLE)) * CAST(1.0 AS DOUBLE)
+      - long * CAST(0.7 AS DOUBLE)
+      - (no_letters / greatest(1, n)) * CAST(2.0 AS DOUBLE)
+    END AS score
+  FROM terms
+)
+"""
+
+HEADER_SCORES_SQL = f"""{_HEADER_TERMS_SQL}
+SELECT file_id, sheet_idx, row_idx, score FROM scored WHERE score IS NOT NULL
+"""
+
+DETECT_HEADER_SQL = f"""{_HEADER_TERMS_SQL},
+best AS (
+  SELECT file_id, sheet_idx, row_idx FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_id, sheet_idx ORDER BY score DESC, row_idx) AS rn
+    FROM scored WHERE score IS NOT NULL) WHERE rn = 1
+),
+first_full AS (
+  SELECT file_id, sheet_idx, min(row_idx) AS row_idx FROM scored WHERE present >= 3 GROUP BY file_id, sheet_idx
+)
+SELECT c.file_id, c.sheet_idx, CAST(coalesce(b.row_idx, f.row_idx, 0) AS INTEGER) AS header_row_idx,
+       b.row_idx IS NULL AS fallback
+FROM chosen c
+LEFT JOIN best b ON b.file_id = c.file_id AND b.sheet_idx = c.sheet_idx
+LEFT JOIN first_full f ON f.file_id = c.file_id AND f.sheet_idx = c.sheet_idx
+"""
