@@ -243,3 +243,21 @@ SELECT file_id, sheet_idx, row_idx, col_idx,
   AND 10 * (length(text) - length(regexp_replace(text, '[0-9]', '', 'g'))) <= 3 * length(text) AS is_name
 FROM ({CLEAN_CELLS_SQL}) WHERE text <> ''
 """
+
+# Per-value tests on a column named ``text`` (non-blank, cleaned), shared by the profile SQL.
+SQL_TEXT_IS_EMAIL = f"regexp_full_match(text, '{SQL_EMAIL_PATTERN}')"
+SQL_TEXT_IS_NAME = (
+    f"(NOT regexp_matches(text, '{sql_words('project')}', 'i') AND regexp_matches(text, '[A-ZÀ-ÖØ-öø-ÿ]', 'i')"
+    " AND length(text) >= 3"
+    " AND 10 * (length(text) - length(regexp_replace(text, '[0-9]', '', 'g'))) <= 3 * length(text))"
+)
+SQL_TEXT_HAS_SRT = (
+    "len(list_filter(list_append(regexp_extract_all(text, '\\p{Nd}{6,}'), "
+    "regexp_replace(text, '[^\\p{Nd}]', '', 'g')), "
+    "lambda x: length(x) >= 13 AND (starts_with(x, '10') OR starts_with(x, '61')))) > 0"
+)
+SQL_TEXT_IS_STATUS = f"regexp_matches(text, '{sql_words(
+    'active', 'inactive', 'termed', 'terminated', 'removed', 'production', 'training', 'on.?hold', 'hold',
+    'paused', 'deactivated', 'offboard', 'off.?board', 'archived', 'current', 'enabled', 'live',
+    'suspended', 'disabled')}', 'i')"
+SQL_TEXT_IS_NUMERIC = "regexp_full_match(text, '[0-9]+(\\.[0-9]+)?')"

@@ -240,17 +240,17 @@ LEFT JOIN best b ON b.file_id = c.file_id AND b.sheet_idx = c.sheet_idx
 LEFT JOIN first_full f ON f.file_id = c.file_id AND f.sheet_idx = c.sheet_idx
 """
 
-_SQL_CLEAN = f"CASE WHEN {{c}} IS NULL OR {{c}} IN ({NULL_TOKENS_SQL}) THEN '' ELSE trim({{c}}, {WS_SQL}) END"
-_SQL_PRESENT = f"({{c}} IS NOT NULL AND {{c}} NOT IN ({NULL_TOKENS_SQL}))"
+SQL_CLEAN_TEMPLATE = f"CASE WHEN {{c}} IS NULL OR {{c}} IN ({NULL_TOKENS_SQL}) THEN '' ELSE trim({{c}}, {WS_SQL}) END"
+SQL_PRESENT_TEMPLATE = f"({{c}} IS NOT NULL AND {{c}} NOT IN ({NULL_TOKENS_SQL}))"
 
-_HEADED_SQL = f"""
+HEADED_TABLES_SQL = f"""
 WITH h AS (SELECT * FROM ({DETECT_HEADER_SQL})),
 w AS (SELECT DISTINCT file_id, sheet_idx, n_cols FROM workbook_sheets),
 grid AS (SELECT DISTINCT file_id, sheet_idx, row_idx, cells FROM sheet_rows),
 hw AS (SELECT h.file_id, h.sheet_idx, h.header_row_idx, w.n_cols
        FROM h JOIN w ON w.file_id = h.file_id AND w.sheet_idx = h.sheet_idx),
 base AS (
-  SELECT hw.file_id, hw.sheet_idx, CAST(c.col_idx AS INTEGER) AS col_idx, {_SQL_CLEAN.format(c="g.cells[c.col_idx + 1]")} AS txt
+  SELECT hw.file_id, hw.sheet_idx, CAST(c.col_idx AS INTEGER) AS col_idx, {SQL_CLEAN_TEMPLATE.format(c="g.cells[c.col_idx + 1]")} AS txt
   FROM hw
   CROSS JOIN LATERAL (SELECT unnest(range(hw.n_cols)) AS col_idx) c
   LEFT JOIN grid g ON g.file_id = hw.file_id AND g.sheet_idx = hw.sheet_idx AND g.row_idx = hw.header_row_idx
@@ -270,24 +270,24 @@ body AS (
 )
 """
 
-UNIQUE_HEADERS_SQL = f"""{_HEADED_SQL}
+UNIQUE_HEADERS_SQL = f"""{HEADED_TABLES_SQL}
 SELECT file_id, sheet_idx, col_idx, name FROM uniq
 """
 
-PROMOTE_HEADER_SQL = f"""{_HEADED_SQL}
+PROMOTE_HEADER_SQL = f"""{HEADED_TABLES_SQL}
 SELECT file_id, sheet_idx, row_idx, cells FROM body
 """
 
-DROP_BLANK_ROWS_SQL = f"""{_HEADED_SQL}
+DROP_BLANK_ROWS_SQL = f"""{HEADED_TABLES_SQL}
 SELECT file_id, sheet_idx, row_idx, cells FROM body
-WHERE list_bool_or(list_transform(cells, lambda x: {_SQL_CLEAN.format(c="x")} <> ''))
+WHERE list_bool_or(list_transform(cells, lambda x: {SQL_CLEAN_TEMPLATE.format(c="x")} <> ''))
 """
 
-DROP_NULL_COLUMNS_SQL = f"""{_HEADED_SQL}
+DROP_NULL_COLUMNS_SQL = f"""{HEADED_TABLES_SQL}
 SELECT u.file_id, u.sheet_idx, u.col_idx, u.name FROM uniq u
 WHERE EXISTS (
   SELECT 1 FROM body b
-  WHERE b.file_id = u.file_id AND b.sheet_idx = u.sheet_idx AND {_SQL_PRESENT.format(c="b.cells[u.col_idx + 1]")}
+  WHERE b.file_id = u.file_id AND b.sheet_idx = u.sheet_idx AND {SQL_PRESENT_TEMPLATE.format(c="b.cells[u.col_idx + 1]")}
 )
 """
 

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import patterns as P
 from rosterline.functions.text import clean_text, is_present
+from rosterline.operators.cells import (
+    SQL_TEXT_HAS_SRT, SQL_TEXT_IS_EMAIL, SQL_TEXT_IS_NAME, SQL_TEXT_IS_NUMERIC, SQL_TEXT_IS_STATUS,
+)
+from rosterline.operators.headers import HEADED_TABLES_SQL, SQL_CLEAN_TEMPLATE, SQL_PRESENT_TEMPLATE
 from rosterline.rules import DEFAULT_RULES, Rules
 
 SHEET_KEY = ["file_id", "sheet_idx"]
@@ -143,3 +147,59 @@ def column_samples(cells: DataFrame, kept: DataFrame, rules: Rules = DEFAULT_RUL
     return out.select(
         *COL_KEY, F.coalesce(F.col("sample"), F.array().cast("array<string>")).alias("sample")
     )
+
+
+# Reference SQL (DuckDB dialect) for the column profiles of every kept column, used by the tests.
+_PROFILE_VALUES_SQL = f"""{HEADED_TABLES_SQL},
+kept AS (
+  SELECT u.file_id, u.sheet_idx, u.col_idx FROM uniq u
+  WHERE EXISTS (SELECT 1 FROM body b WHERE b.file_id = u.file_id AND b.sheet_idx = u.sheet_idx
+                AND {SQL_PRESENT_TEMPLATE.format(c="b.cells[u.col_idx + 1]")})
+),
+vals AS (
+  SELECT * FROM (
+    SELECT file_id, sheet_idx, CAST(i - 1 AS INTEGER) AS col_idx, {SQL_CLEAN_TEMPLATE.format(c="cells[i]")} AS text
+    FROM (SELECT *, generate_subscripts(cells, 1) AS i FROM body))
+  WHERE text <> ''
+)
+"""
+
+
+def _share(name: str) -> str:
+    return f"CAST(coalesce(a.{name}, 0) / greatest(1, coalesce(a.n, 0)) AS DOUBLE)"
+
+
+PROFILE_PATTERNS_SQL = f"""{_PROFILE_VALUES_SQL},
+agg AS (
+  SELECT file_id, sheet_idx, col_idx, count(*) AS n,
+    count(*) FILTER (WHERE {SQL_TEXT_IS_EMAIL}) AS h_email,
+    count(*) FILTER (WHERE {SQL_TEXT_IS_NAME}) AS h_name,
+    count(*) FILTER (WHERE {SQL_TEXT_HAS_SRT}) AS h_srt,
+    count(*) FILTER (WHERE regexp_full_match(text, '[Aa]01[A-Za-z0-9]+')) AS h_a01,
+    count(*) FILTER (WHERE regexp_full_match(text, '[Aa]02[A-Za-z0-9]+')) AS h_a02,
+    count(*) FILTER (WHERE regexp_full_match(text, '003[A-Za-z0-9]+')) AS h_003,
+    count(*) FILTER (WHERE {SQL_TEXT_IS_STATUS}) AS h_status,
+    count(*) FILTER (WHERE {SQL_TEXT_IS_NUMERIC}) AS h_numeric
+  FROM vals GROUP BY file_id, sheet_idx, col_idx
+)
+SELECT k.file_id, k.sheet_idx, k.col_idx, coalesce(a.n, 0) AS non_empty,
+  {_share("h_email")} AS looks_like_email, {_share("h_name")} AS looks_like_name,
+  {_share("h_srt")} AS srt_like, {_share("h_a01")} AS a01_like, {_share("h_a02")} AS a02_like,
+  {_share("h_003")} AS c003_like, {_share("h_status")} AS roster_status_like,
+  {_share("h_numeric")} AS numeric_ratio
+FROM kept k LEFT JOIN agg a ON a.file_id = k.file_id AND a.sheet_idx = k.sheet_idx AND a.col_idx = k.col_idx
+"""
+
+PROFILE_DISTRIBUTION_SQL = f"""{_PROFILE_VALUES_SQL},
+per_value AS (SELECT file_id, sheet_idx, col_idx, text, count(*) AS cnt FROM vals GROUP BY ALL),
+agg AS (
+  SELECT file_id, sheet_idx, col_idx, sum(cnt) AS n, count(*) AS n_distinct, max(cnt) AS max_cnt,
+         sum(length(text) * cnt) AS sum_len
+  FROM per_value GROUP BY file_id, sheet_idx, col_idx
+)
+SELECT k.file_id, k.sheet_idx, k.col_idx,
+  CAST(coalesce(a.n_distinct, 0) / greatest(1, coalesce(a.n, 0)) AS DOUBLE) AS unique_ratio,
+  CASE WHEN coalesce(a.n, 0) > 0 THEN CAST(a.sum_len / a.n AS DOUBLE) ELSE CAST(0 AS DOUBLE) END AS avg_len,
+  CASE WHEN coalesce(a.n, 0) > 0 THEN a.max_cnt / greatest(1, a.n) > 0.85 ELSE TRUE END AS mostly_constant
+FROM kept k LEFT JOIN agg a ON a.file_id = k.file_id AND a.sheet_idx = k.sheet_idx AND a.col_idx = k.col_idx
+"""
