@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from rosterline.functions import patterns as P
 from rosterline.functions.status import normalize_status, status_rank
 from rosterline.functions.text import blank_to_null, clean_text, strip
+from rosterline.operators.cells import (
+    SQL_ACTIVE_WORDS, SQL_HOLD_WORDS, SQL_INACTIVE_WORDS, SQL_REMOVED_WORDS, WS_SQL,
+)
+from rosterline.operators.headers import DETECT_HEADER_SQL, SQL_CLEAN_TEMPLATE
+from rosterline.operators.mapping import CHOOSE_SRT_COLUMN_SQL, MAP_COLUMNS_SQL
+from rosterline.operators.sheets import CHOOSE_SHEETS_SQL
 from rosterline.rules import CANONICAL_COLUMNS, DEFAULT_RULES, Rules
 
 SHEET_KEY = ["file_id", "sheet_idx"]
@@ -185,3 +191,123 @@ def extraction_stats(scrubbed: DataFrame) -> DataFrame:
         n("project_id").alias("a01_nonnull"),
         n("contact_id").alias("c003_nonnull"),
     )
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names) for the projected,
+# identified and deduplicated roster rows, used by the tests.
+def _sql_clean(x: str) -> str:
+    return SQL_CLEAN_TEMPLATE.format(c=x)
+
+
+def _sql_text(col: str) -> str:
+    """Cleaned text of the body cell in mapped column ``col``, null when blank or unmapped."""
+    return f"nullif({_sql_clean(f'r.cells[m.{col} + 1]')}, '')"
+
+
+def _sql_status(x: str) -> str:
+    def isin(values):
+        return ", ".join("'" + v + "'" for v in values)
+    return (f"CASE WHEN {x} IS NULL THEN NULL"
+            f" WHEN lower({x}) IN ({isin(DEFAULT_RULES.exact_active)}) THEN 'active'"
+            f" WHEN lower({x}) IN ({isin(DEFAULT_RULES.exact_inactive)}) THEN 'inactive'"
+            f" WHEN lower({x}) IN ({isin(DEFAULT_RULES.exact_on_hold)}) THEN 'on_hold'"
+            f" WHEN lower({x}) IN ({isin(DEFAULT_RULES.exact_removed)}) THEN 'removed'"
+            f" WHEN regexp_matches({x}, '{SQL_REMOVED_WORDS}', 'i') THEN 'removed'"
+            f" WHEN regexp_matches({x}, '{SQL_HOLD_WORDS}', 'i') THEN 'on_hold'"
+            f" WHEN regexp_matches({x}, '{SQL_INACTIVE_WORDS}', 'i') THEN 'inactive'"
+            f" WHEN regexp_matches({x}, '{SQL_ACTIVE_WORDS}', 'i') THEN 'active' END")
+
+
+def _sql_srt(t: str) -> str:
+    valid = (f"list_filter(list_append(regexp_extract_all({t}, '\\p{{Nd}}{{6,}}'), "
+             f"regexp_replace({t}, '[^\\p{{Nd}}]', '', 'g')), "
+             "lambda x: length(x) >= 13 AND (starts_with(x, '10') OR starts_with(x, '61')))")
+    return (f"CASE WHEN len({valid}) = 0 THEN NULL ELSE "
+            f"list_sort(list_transform({valid}, lambda x: {{'l': length(x), 'v': x}}), 'DESC')[1].v END")
+
+
+def _sql_prefixed(prefix: str, x: str) -> str:
+    nw = r"[^\p{L}\p{M}\p{N}_]"
+    return f"nullif(regexp_extract({x}, '(^|{nw})({prefix}[A-Za-z0-9]+)($|{nw})', 2, 'i'), '')"
+
+
+_FIELD_COLS = ("email", "full_name", "first_name", "last_name", "active_status", "term_reason", "project_id",
+               "contributor_project_id", "contact_id")
+
+_APPLIED_SQL = f"""
+WITH chosen AS (SELECT * FROM ({CHOOSE_SHEETS_SQL})),
+heads AS (SELECT * FROM ({DETECT_HEADER_SQL})),
+mapped AS (SELECT * FROM ({MAP_COLUMNS_SQL})),
+srtc AS (SELECT * FROM ({CHOOSE_SRT_COLUMN_SQL})),
+names AS (SELECT file_id, regexp_extract(path, '[^/]*$') AS file_name FROM workbook_files),
+m AS (
+  SELECT c.file_id, c.sheet_idx, c.pick_order, c.sheet_name, h.header_row_idx,
+    {", ".join(f"(SELECT x.col_idx FROM mapped x WHERE x.file_id = c.file_id AND x.sheet_idx = c.sheet_idx AND x.field = '{f}') AS {f}_col" for f in _FIELD_COLS)},
+    (SELECT s.col_idx FROM srtc s WHERE s.file_id = c.file_id AND s.sheet_idx = c.sheet_idx) AS srt_col
+  FROM chosen c JOIN heads h ON h.file_id = c.file_id AND h.sheet_idx = c.sheet_idx
+),
+rows AS (
+  SELECT DISTINCT g.file_id, g.sheet_idx, g.row_idx, g.cells FROM sheet_rows g
+  JOIN m ON m.file_id = g.file_id AND m.sheet_idx = g.sheet_idx
+  WHERE g.row_idx > m.header_row_idx
+    AND list_bool_or(list_transform(g.cells, lambda x: {_sql_clean("x")} <> ''))
+),
+projected AS (
+  SELECT r.file_id, r.sheet_idx, r.row_idx, m.pick_order, m.sheet_name AS source_sheet, nm.file_name AS source_file,
+    CASE WHEN m.full_name_col IS NOT NULL THEN {_sql_text("full_name_col")}
+         WHEN m.first_name_col IS NOT NULL AND m.last_name_col IS NOT NULL
+         THEN nullif(trim({_sql_clean("r.cells[m.first_name_col + 1]")} || ' ' || {_sql_clean("r.cells[m.last_name_col + 1]")},
+                          {WS_SQL}), '') END AS full_name,
+    {_sql_text("first_name_col")} AS first_name, {_sql_text("last_name_col")} AS last_name,
+    lower({_sql_text("email_col")}) AS email,
+    {_sql_srt("CASE WHEN n.value IS NOT NULL AND abs(n.value) >= 1e12 THEN CAST(CAST(round_even(n.value, 0) AS HUGEINT) AS VARCHAR) ELSE coalesce(" + _sql_text("srt_col") + ", '') END")} AS srt_id,
+    coalesce({_sql_status(_sql_text("active_status_col"))},
+      CASE WHEN regexp_matches(m.sheet_name, '{SQL_REMOVED_WORDS}', 'i') THEN 'removed'
+           WHEN regexp_matches(m.sheet_name, '{SQL_HOLD_WORDS}', 'i') THEN 'on_hold'
+           WHEN regexp_matches(m.sheet_name, '{SQL_INACTIVE_WORDS}', 'i') THEN 'inactive' ELSE 'active' END)
+      AS active_status,
+    {_sql_text("term_reason_col")} AS term_reason,
+    {_sql_prefixed("a02", _sql_text("contributor_project_id_col"))} AS contributor_project_id,
+    {_sql_prefixed("a01", _sql_text("project_id_col"))} AS project_id,
+    {_sql_prefixed("003", _sql_text("contact_id_col"))} AS contact_id
+  FROM rows r
+  JOIN m ON m.file_id = r.file_id AND m.sheet_idx = r.sheet_idx
+  JOIN names nm ON nm.file_id = r.file_id
+  LEFT JOIN (SELECT DISTINCT file_id, sheet_idx, row_idx, col_idx, value FROM numeric_cells) n
+    ON n.file_id = r.file_id AND n.sheet_idx = r.sheet_idx AND n.row_idx = r.row_idx AND n.col_idx = m.srt_col
+),
+scrubbed AS (
+  SELECT * REPLACE (
+    CASE WHEN lower(trim(email, {WS_SQL})) IN ('email', 'e-mail') THEN NULL ELSE email END AS email,
+    CASE WHEN lower(trim(full_name, {WS_SQL})) IN ('name', 'full name') THEN NULL ELSE full_name END AS full_name)
+  FROM projected
+),
+applied AS (
+  SELECT * FROM scrubbed WHERE coalesce(email, srt_id, full_name, contributor_project_id) IS NOT NULL
+)
+"""
+
+_CANONICAL_SELECT = ("full_name, first_name, last_name, email, srt_id, active_status, term_reason, "
+                     "contributor_project_id, project_id, contact_id, source_file, source_sheet")
+
+CANONICAL_ROSTER_SQL = f"""{_APPLIED_SQL},
+keys AS (
+  SELECT file_id,
+    CASE WHEN count(email) > 0 THEN 'email' WHEN count(srt_id) > 0 THEN 'srt_id'
+         WHEN count(contributor_project_id) > 0 THEN 'contributor_project_id' END AS key_column
+  FROM applied GROUP BY file_id
+),
+keyed AS (
+  SELECT a.*, k.key_column,
+    CASE k.key_column WHEN 'email' THEN a.email WHEN 'srt_id' THEN a.srt_id
+         WHEN 'contributor_project_id' THEN a.contributor_project_id END AS key_value,
+    CASE a.active_status WHEN 'active' THEN 0 WHEN 'on_hold' THEN 1 WHEN 'inactive' THEN 2
+         WHEN 'removed' THEN 3 ELSE 9 END AS status_rank
+  FROM applied a JOIN keys k ON k.file_id = a.file_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_id, key_value ORDER BY status_rank, pick_order, row_idx) AS rn
+  FROM keyed
+)
+SELECT {_CANONICAL_SELECT} FROM ranked WHERE key_column IS NULL OR rn = 1
+"""
