@@ -290,7 +290,7 @@ applied AS (
 _CANONICAL_SELECT = ("full_name, first_name, last_name, email, srt_id, active_status, term_reason, "
                      "contributor_project_id, project_id, contact_id, source_file, source_sheet")
 
-CANONICAL_ROSTER_SQL = f"""{_APPLIED_SQL},
+_DEDUP_SQL = f"""{_APPLIED_SQL},
 keys AS (
   SELECT file_id,
     CASE WHEN count(email) > 0 THEN 'email' WHEN count(srt_id) > 0 THEN 'srt_id'
@@ -309,5 +309,24 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY file_id, key_value ORDER BY status_rank, pick_order, row_idx) AS rn
   FROM keyed
 )
+"""
+
+CANONICAL_ROSTER_SQL = f"""{_DEDUP_SQL}
 SELECT {_CANONICAL_SELECT} FROM ranked WHERE key_column IS NULL OR rn = 1
 """
+
+DEDUP_ROSTER_SQL = f"""{_DEDUP_SQL}
+SELECT file_id, sheet_idx, row_idx, active_status FROM ranked WHERE key_column IS NULL OR rn = 1
+"""
+
+DEDUP_KEY_SQL = f"""{_DEDUP_SQL}
+SELECT file_id, key_column FROM keys
+"""
+
+APPLY_MAPPING_SQL = f"""{_APPLIED_SQL}
+SELECT file_id, sheet_idx, row_idx, CAST(pick_order AS INTEGER) AS pick_order, {_CANONICAL_SELECT} FROM applied
+"""
+
+KEEP_IDENTIFIED_SQL = f"""{_APPLIED_SQL}
+SELECT file_id, sheet_idx, row_idx FROM applied
+"""
