@@ -330,3 +330,15 @@ SELECT file_id, sheet_idx, row_idx, CAST(pick_order AS INTEGER) AS pick_order, {
 KEEP_IDENTIFIED_SQL = f"""{_APPLIED_SQL}
 SELECT file_id, sheet_idx, row_idx FROM applied
 """
+
+RESOLVE_STATUS_SQL = f"""{_APPLIED_SQL}
+SELECT file_id, sheet_idx, row_idx, active_status FROM projected
+"""
+
+PROJECT_ID_FIELDS_SQL = f"""{_APPLIED_SQL}
+SELECT file_id, sheet_idx, row_idx, srt_id, contributor_project_id, project_id, contact_id FROM projected
+"""
+
+ROSTER_STATUS_TOTALS_SQL = f"""
+SELECT source_file, active_status, count(*) AS n FROM ({CANONICAL_ROSTER_SQL}) GROUP BY source_file, active_status
+"""
