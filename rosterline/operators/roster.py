@@ -258,6 +258,8 @@ projected AS (
          WHEN m.first_name_col IS NOT NULL AND m.last_name_col IS NOT NULL
          THEN nullif(trim({_sql_clean("r.cells[m.first_name_col + 1]")} || ' ' || {_sql_clean("r.cells[m.last_name_col + 1]")},
                           {WS_SQL}), '') END AS full_name,
+    {_sql_text("full_name_col")} AS mapped_full_name,
+    (m.full_name_col IS NULL AND m.first_name_col IS NOT NULL AND m.last_name_col IS NOT NULL) AS derived,
     {_sql_text("first_name_col")} AS first_name, {_sql_text("last_name_col")} AS last_name,
     lower({_sql_text("email_col")}) AS email,
     {_sql_srt("CASE WHEN n.value IS NOT NULL AND abs(n.value) >= 1e12 THEN CAST(CAST(round_even(n.value, 0) AS HUGEINT) AS VARCHAR) ELSE coalesce(" + _sql_text("srt_col") + ", '') END")} AS srt_id,
@@ -342,3 +344,16 @@ SELECT file_id, sheet_idx, row_idx, srt_id, contributor_project_id, project_id,
 ROSTER_STATUS_TOTALS_SQL = f"""
 SELECT source_file, active_status, count(*) AS n FROM ({CANONICAL_ROSTER_SQL}) GROUP BY source_file, active_status
 """
+
+PROJECT_TEXT_FIELDS_SQL = f"""{_APPLIED_SQL}
+SELECT file_id, sheet_idx, row_idx, mapped_full_name AS full_name, first_name, last_name, email, term_reason
+FROM projected
+"""
+
+DERIVE_FULL_NAME_SQL = f"""{_APPLIED_SQL}
+SELECT file_id, sheet_idx, row_idx, full_name FROM projected WHERE derived
+"""
+
+SCRUB_HEADER_ECHO_SQL = f"""{_APPLIED_SQL}
+SELECT file_id, sheet_idx, row_idx, full_name, email FROM scrubbed
+"""

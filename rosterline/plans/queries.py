@@ -279,8 +279,11 @@ def mapping_summary(spark, folder):
 # --- rows ------------------------------------------------------------------------------------
 
 def project_text_fields(spark, folder):
+    """Cleaned text of the mapped name, email and reason cells; full_name only from a full-name column."""
+    mapped_full_name = F.when(F.col("derived"), F.lit(None).cast("string")).otherwise(F.col("full_name"))
     return batch_for(spark, folder).projected.select(
-        "file_id", "sheet_idx", "row_idx", "full_name", "first_name", "last_name", "email", "term_reason"
+        "file_id", "sheet_idx", "row_idx", mapped_full_name.alias("full_name"), "first_name", "last_name", "email",
+        "term_reason",
     )
 
 
