@@ -298,3 +298,26 @@ SELECT file_id, sheet_idx, col_idx, name,
     '[\\t\\n\\x{{0B}}\\f\\r \\x{{85}}\\p{{Z}}\\x{{1C}}-\\x{{1F}}]+', ' ', 'g'), ' ')) AS norm_name
 FROM ({DROP_NULL_COLUMNS_SQL})
 """
+
+BLANK_HEADER_CHECK_SQL = f"""{HEADED_TABLES_SQL},
+kept AS (
+  SELECT u.* FROM uniq u
+  WHERE EXISTS (SELECT 1 FROM body b WHERE b.file_id = u.file_id AND b.sheet_idx = u.sheet_idx
+                AND {SQL_PRESENT_TEMPLATE.format(c="b.cells[u.col_idx + 1]")})
+),
+kept_counts AS (
+  SELECT file_id, sheet_idx, count(*) AS n, count(*) FILTER (WHERE starts_with(name, '__col_')) AS n_blank
+  FROM kept GROUP BY file_id, sheet_idx
+),
+with_body AS (
+  SELECT DISTINCT file_id, sheet_idx FROM body
+  WHERE list_bool_or(list_transform(cells, lambda x: {SQL_CLEAN_TEMPLATE.format(c="x")} <> ''))
+)
+SELECT h.file_id, h.sheet_idx,
+  CAST(coalesce(k.n_blank, 0) / greatest(1, coalesce(k.n, 0)) AS DOUBLE) AS blank_share,
+  coalesce(k.n_blank, 0) / greatest(1, coalesce(k.n, 0)) > 0.6 AS many_blank,
+  (wb.file_id IS NULL OR coalesce(k.n, 0) = 0) AS empty_body
+FROM h
+LEFT JOIN kept_counts k ON k.file_id = h.file_id AND k.sheet_idx = h.sheet_idx
+LEFT JOIN with_body wb ON wb.file_id = h.file_id AND wb.sheet_idx = h.sheet_idx
+"""

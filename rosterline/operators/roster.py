@@ -357,3 +357,14 @@ SELECT file_id, sheet_idx, row_idx, full_name FROM projected WHERE derived
 SCRUB_HEADER_ECHO_SQL = f"""{_APPLIED_SQL}
 SELECT file_id, sheet_idx, row_idx, full_name, email FROM scrubbed
 """
+
+EXTRACTION_STATS_SQL = f"""{_APPLIED_SQL},
+flagged AS (
+  SELECT *, coalesce(email, srt_id, full_name, contributor_project_id) IS NOT NULL AS kept FROM scrubbed
+)
+SELECT file_id, sheet_idx, count(*) AS rows_in, count(*) FILTER (WHERE kept) AS rows_out,
+  count(email) FILTER (WHERE kept) AS emails_nonnull, count(srt_id) FILTER (WHERE kept) AS srt_nonnull,
+  count(contributor_project_id) FILTER (WHERE kept) AS a02_nonnull,
+  count(project_id) FILTER (WHERE kept) AS a01_nonnull, count(contact_id) FILTER (WHERE kept) AS c003_nonnull
+FROM flagged GROUP BY file_id, sheet_idx
+"""
