@@ -8,6 +8,7 @@ is found and decoded without expanding the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -35,11 +36,16 @@ SHARD_SCHEMA = (
 class WordIds(dict):
     """Little-endian 32-bit ids of words, each encoded once; ``limit`` words are remembered."""
 
-    def __init__(self, tokenizer_json: str, limit: int = 600_000):
+    def __init__(self, tokenizer_json: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer_json), limit
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        #: Whether an id ends a word; empty if the tokenizer doesn't mark that.
+        self.closes = np.zeros(self.tokenizer.get_vocab_size() if suffix else 0, bool)
+        if suffix:
+            self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in (".", ",") and word[-2:-1].isalnum():
@@ -52,21 +58,38 @@ class WordIds(dict):
             self[word] = data
         return data
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a text, for a tokenizer that drops white space and ignores case.
+    def learn(self, words: set[str]) -> None:
+        """Encode many new words in long lines, which is much faster than one by one."""
+        plain = [word for word in words if word.isalpha() and len(word) < 64 and word not in self]
+        if len(self) + len(plain) > self.limit:
+            self.clear()
+        lines = [plain[i : i + 1000] for i in range(0, len(plain) if len(self.closes) else 0, 1000)]
+        found = self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        for line, encoding in zip(lines, found, strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(line):  # else some word was split, and all are left to be encoded alone
+                data, places = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.update((word, data[a:b]) for word, a, b in zip(line, places, places[1:], strict=False))
+
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text, for a tokenizer that drops white space and ignores case.
 
         Such a tokenizer treats words apart from each other, and a full stop or comma apart from the
         letters before it, so the ids of the pieces are those of the text.
         """
-        text = text or ""
-        if "<|" in text:  # the names of special tokens may hold stops
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        pieces = [self.pieces(text or "") for text in texts]
+        self.learn({word.rstrip(".,") for words in pieces for word in words if word not in self})
+        return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in pieces]
+
+    def pieces(self, text: str) -> list[str]:
+        if "<|" in text:  # the name of a special token may reach over spaces
+            return [text]
         if text.isascii():
             text = text.lower()
         elif not MARKS.search(text):
             text = text.encode("utf-8", "replace").lower().decode("utf-8")
-        pieces = text.replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4")
+        return text.replace("\n", " ").split(" ")
 
 
 @cache
@@ -75,7 +98,7 @@ def word_ids(tokenizer_json: str) -> WordIds:
     return WordIds(tokenizer_json)
 
 
-def compress(symbols: np.ndarray, lengths: np.ndarray, first_rule: int, least: int = 32, rounds: int = 12) -> tuple:
+def compress(symbols: np.ndarray, lengths: np.ndarray, first_rule: int, least: int = 32, rounds: int = 6) -> tuple:
     """Replace frequent pairs by rules: returns rules (n x 2), shortened symbols and new lengths.
 
     ``lengths`` are the documents' parts of ``symbols``; no pair reaches over their ends. Rule ``i`` is
@@ -203,8 +226,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         first_rule = words.tokenizer.get_vocab_size()
         part, number, ids, streams, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in slices(batches):
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                tokens = np.append(words.encode(text), np.uint32(end_id))
+            encoded = words.encode_all(batch.column("text").to_pylist())
+            for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
+                tokens = np.append(tokens, np.uint32(end_id))
                 if streams and size + len(tokens) > shard_tokens:
                     yield shard(part, number, ids, streams, first_rule)
                     number, ids, streams, size = number + 1, [], [], 0
