@@ -11,8 +11,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from rosterline.work import WorkFolder
 SHARD_TOKENS = 1 << 21
 #: Marks that can merge with a letter before them into another character.
 MARKS = re.compile(r"[\u0300-\u036f]")
+#: A stop or comma that a letter precedes and a space follows.
+STOP = re.compile("(?<=[a-z])([.,]) ")
 SHARD_SCHEMA = (
     "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, places array<long>, "
     "first_rule long, rules binary, sizes binary, symbols binary"
@@ -48,13 +52,12 @@ class WordIds(dict):
             self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isalnum():
-            data = self[word[:-1]] + self[word[-1]]
+        head = word.rstrip(string.punctuation)
+        if head != word and head[-1:].isalnum():
+            data = self[head] + self[word[len(head) :]]
         else:
             data = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) < 64:
-            if len(self) >= self.limit:
-                self.clear()
             self[word] = data
         return data
 
@@ -62,7 +65,9 @@ class WordIds(dict):
         """Encode many new words in long lines, which is much faster than one by one."""
         plain = [word for word in words if word.isalpha() and len(word) < 64 and word not in self]
         if len(self) + len(plain) > self.limit:
-            self.clear()
+            for word in [*islice(reversed(self), len(self) // 2)]:  # frequent words came early and stay
+                del self[word]
+            plain = [word for word in words if word.isalpha() and len(word) < 64 and word not in self]
         lines = [plain[i : i + 1000] for i in range(0, len(plain) if len(self.closes) else 0, 1000)]
         found = self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
         for line, encoding in zip(lines, found, strict=True):
@@ -75,11 +80,11 @@ class WordIds(dict):
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, for a tokenizer that drops white space and ignores case.
 
-        Such a tokenizer treats words apart from each other, and a full stop or comma apart from the
-        letters before it, so the ids of the pieces are those of the text.
+        Such a tokenizer treats words apart from each other, and marks apart from the letters before
+        them, so the ids of the pieces are those of the text.
         """
         pieces = [self.pieces(text or "") for text in texts]
-        self.learn({word.rstrip(".,") for words in pieces for word in words if word not in self})
+        self.learn({word.rstrip(string.punctuation) for words in pieces for word in words if word not in self})
         return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in pieces]
 
     def pieces(self, text: str) -> list[str]:
@@ -89,7 +94,7 @@ class WordIds(dict):
             text = text.lower()
         elif not MARKS.search(text):
             text = text.encode("utf-8", "replace").lower().decode("utf-8")
-        return text.replace("\n", " ").split(" ")
+        return STOP.sub(r" \1 ", text.replace("\n", " ")).split(" ")
 
 
 @cache
@@ -118,15 +123,19 @@ def compress(symbols: np.ndarray, lengths: np.ndarray, first_rule: int, least: i
         if wanted <= 0:
             break
         chosen = np.sort(found[np.argpartition(-counts, wanted - 1)[:wanted]])
-        every = symbols[:-1] << 32 | symbols[1:]
-        rule = np.minimum(np.searchsorted(chosen, every), wanted - 1)
-        hit = (chosen[rule] == every) & ~ends[:-1]
+        left_part, right_part = np.zeros((2, int(symbols.max()) + 1), bool)
+        left_part[chosen >> 32] = right_part[chosen & 0xFFFFFFFF] = True
+        spots = np.flatnonzero(left_part[symbols[:-1]] & right_part[symbols[1:]] & ~ends[:-1])
+        pairs = symbols[spots] << 32 | symbols[spots + 1]
+        rule = np.minimum(np.searchsorted(chosen, pairs), wanted - 1)
+        hit = chosen[rule] == pairs
+        spots, rule = spots[hit], rule[hit]
         # Of overlapping pairs in a row, every second one is replaced.
-        spots = np.flatnonzero(hit)
         runs = np.cumsum(np.diff(spots, prepend=-2) > 1) - 1
         starts = spots[np.flatnonzero(np.diff(spots, prepend=-2) > 1)]
-        spots = spots[(spots - starts[runs]) % 2 == 0]
-        symbols[spots] = first_rule + n_rules + rule[spots]
+        even = (spots - starts[runs]) % 2 == 0
+        spots = spots[even]
+        symbols[spots] = first_rule + n_rules + rule[even]
         ends[spots] = ends[spots + 1]
         keep = np.ones(len(symbols), bool)
         keep[spots + 1] = False
