@@ -59,13 +59,18 @@ def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
     return np.unique(total)
 
 
+def identity(found: np.ndarray) -> int:
+    """A number for a set of shingles; documents with equal sets share it and are one node."""
+    return int.from_bytes(xxhash.xxh3_64_digest(found.tobytes()), "little", signed=True)
+
+
 def _needed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The least number of common shingles of two similar sets of these sizes."""
     return -(-SIMILAR * (a + b) // (100 + SIMILAR))
 
 
 def profile(docs: DataFrame) -> DataFrame:
-    """Number of shingles and identity of each document's set, and parts of the counting sketch.
+    """Number of shingles, identity and point of each document's set, and parts of the counting sketch.
 
     Rows with a ``chunk`` hold counters of one task, all others a document.
     """
@@ -75,19 +80,20 @@ def profile(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             sets = [shingles(text, hashes) for text in batch.column("text").to_pylist()]
             counts += np.bincount(np.concatenate(sets) >> np.uint64(44), minlength=COUNTERS)
-            nodes = [int.from_bytes(xxhash.xxh3_64_digest(s.tobytes()), "little", signed=True) for s in sets]
+            points = [np.bincount(s & np.uint64(GROUPS - 1), minlength=GROUPS).clip(max=65535) for s in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
-                "node": pa.array(nodes, pa.int64()), "chunk": pa.nulls(len(sets), pa.int32()),
-                "counts": pa.nulls(len(sets), pa.binary()),
+                "node": pa.array([identity(s) for s in sets], pa.int64()),
+                "point": pa.array([p.astype("<u2").tobytes() for p in points], pa.binary()),
+                "chunk": pa.nulls(len(sets), pa.int32()), "counts": pa.nulls(len(sets), pa.binary()),
             })
         parts = counts.astype("<u4").reshape(64, -1)
         yield pa.RecordBatch.from_pydict({
             "doc_id": pa.nulls(64, pa.int64()), "n": pa.nulls(64, pa.int64()), "node": pa.nulls(64, pa.int64()),
-            "chunk": pa.array(range(64), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary()),
+            "point": pa.nulls(64, pa.binary()), "chunk": pa.array(range(64), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary()),
         })
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, node long, chunk int, counts binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, node long, point binary, chunk int, counts binary")
 
 
 def frequency_levels(profiles: DataFrame) -> np.ndarray:
@@ -125,7 +131,7 @@ def rare_shingles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 if n:
                     order = np.argsort(level[found >> np.uint64(44)], kind="stable")
                     keys.append(found[order[: n - -(-SIMILAR * n // 100) + 1]])
-                    nodes.append(int.from_bytes(xxhash.xxh3_64_digest(found.tobytes()), "little", signed=True))
+                    nodes.append(identity(found))
                     sizes.append(n)
             if keys:
                 times = [len(k) for k in keys]
@@ -168,17 +174,35 @@ def common_shingles(keys: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "key long, node long, n int, leader long")
 
 
-def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node, n, point, hashes`` for one document of each node in ``wanted`` (``doc_id, node``).
+def possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose points don't rule out that they are similar."""
+    first, second = (nodes.select(F.col("node").alias(x), F.struct("n", "point").alias(f"{x}_")) for x in ("a", "b"))
+    full = pairs.join(first, "a").join(second, "b").select("a", "b", "a_.n", "a_.point", F.col("b_.n").alias("m"), F.col("b_.point").alias("other"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (
+                np.frombuffer(b"".join(batch.column(name).to_pylist()), "<u2").reshape(-1, GROUPS) for name in ("point", "other")
+            )
+            sizes = [batch.column(name).to_numpy() for name in ("n", "m")]
+            keep = np.minimum(one, two).sum(axis=1, dtype=np.int64) >= _needed(*sizes)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return full.mapInArrow(run, "a long, b long")
+
+
+def shingle_sets(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, hashes`` for every node of the pairs, from one document of each.
 
-    A bitmap of a fixed size spares the other documents; the few that it lets through do no harm.
+    A bitmap of a fixed size tells which documents to read; the few others that it lets through do no harm.
     """
+    wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
     rows = wanted.select(F.floor(spot / 4096).alias("block"), (spot % 4096).alias("bit")).groupBy("block").agg(
         F.collect_set("bit").alias("bits")
     )
     bitmap = np.zeros(1 << 24, bool)
-    for row in rows.toLocalIterator():
+    for row in rows.collect():  # 4,096 rows of 4,096 numbers at most
         bitmap[row.block * 4096 + np.array(row.bits)] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
 
@@ -187,19 +211,12 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in slices(batches):
             batch = batch.filter(pa.array(bits[batch.column("spot").to_numpy()]))
             sets = [shingles(text, hashes) for text in batch.column("text").to_pylist()]
-            points = [np.bincount(s & np.uint64(GROUPS - 1), minlength=GROUPS).clip(max=65535).astype("<u2") for s in sets]
-            nodes = [int.from_bytes(xxhash.xxh3_64_digest(s.tobytes()), "little", signed=True) for s in sets]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "node": pa.array(nodes, pa.int64()),
-                "n": pa.array([len(s) for s in sets], pa.int32()),
-                "point": pa.array([p.tobytes() for p in points], pa.binary()),
+                "node": pa.array([identity(s) for s in sets], pa.int64()),
                 "hashes": pa.array([s.tobytes() for s in sets], pa.binary()),
             })
 
-    found = docs.select("doc_id", "text", spot.alias("spot")).mapInArrow(
-        run, "doc_id long, node long, n int, point binary, hashes binary"
-    )
-    return found.join(wanted, ["doc_id", "node"], "left_semi").drop("doc_id")
+    return docs.select("text", spot.alias("spot")).mapInArrow(run, "node long, hashes binary")
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -279,7 +296,7 @@ class Tree:
         return query, box
 
 
-def open_pairs(common: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+def open_pairs(common: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs of nodes with different labels that share a rare shingle and that no tree rules out."""
     named = common.select("key", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     split = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
@@ -291,7 +308,7 @@ def open_pairs(common: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFra
     dealt = blocks.join(counts, "key").withColumn("other", other).select(
         "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "label", "node"
     )
-    full = dealt.join(sets.select("node", "n", "point"), "node")
+    full = dealt.join(nodes.select("node", "n", "point"), "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -337,16 +354,19 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     known = profiles.where("chunk is null").select("doc_id", "n", "node")
     common = work.stage(common_shingles(rare_shingles(docs, frequency_levels(profiles))), "common")
 
-    first = known.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(common.select("node").distinct(), "node").select("doc_id", "node")
-    sets = work.stage(shingle_sets(docs, work.stage(wanted, "wanted")), "sets")
+    nodes = work.stage(
+        profiles.where("n > 0").groupBy("node").agg(
+            F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("point").alias("point")
+        ), "nodes",
+    )
     # First each node is compared with the one that leads most of its shingles, then what is left.
     leaders = common.where("node != leader").groupBy("node", "leader").count()
-    nearest = leaders.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("a"))
-    stars = work.stage(linked(nearest.select("a", F.col("node").alias("b")), sets), "stars")
+    nearest = leaders.groupBy(F.col("node").alias("b")).agg(F.max_by("leader", F.struct("count", "leader")).alias("a"))
+    near = work.stage(possible(nearest, nodes), "near")
+    stars = work.stage(linked(near, shingle_sets(docs, near, nodes)), "stars")
     labels = work.stage(components(stars, work), "labels")
-    rest = work.stage(open_pairs(common, labels, sets), "open-pairs")
-    links = stars.union(linked(rest, sets))
+    rest = work.stage(open_pairs(common, labels, nodes), "open-pairs")
+    links = stars.union(linked(rest, shingle_sets(docs, rest, nodes)))
     groups = components(links, work)
 
     labelled = known.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
