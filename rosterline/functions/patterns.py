@@ -36,13 +36,25 @@ def is_srt_like(t: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return _valid_srt(digits_only(t), rules)
 
 
+def _whole_number(value: Column) -> Column:
+    """All digits of a whole double of less than 2^95 in size, as text; null for larger ones.
+
+    A plain cast to decimal keeps 17 digits only, so values are split at a power of two, where
+    both parts are exact.
+    """
+    high = F.floor(value / F.lit(2.0**32))
+    low = value - high * F.lit(2.0**32)
+    wide = high.cast("decimal(28,0)") * F.lit(2**32).cast("decimal(10,0)") + low.cast("bigint").cast("decimal(10,0)")
+    return F.when(F.abs(value) < F.lit(2.0**95), wide.cast("decimal(38,0)").cast("string"))
+
+
 def srt_source_text(t: Column, value: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Text an SRT ID is read from: a large stored number as a whole number, else the text.
 
     Spreadsheets store long IDs as floating-point numbers, so a number of at least
     1e12 is rounded half to even and written without a fraction or exponent.
     """
-    whole = F.bround(value, 0).try_cast("decimal(38,0)").cast("string")
+    whole = _whole_number(F.bround(value, 0))
     return F.when(
         value.isNotNull() & (F.abs(value) >= F.lit(rules.srt_float_min)) & whole.isNotNull(), whole
     ).otherwise(t)
@@ -67,10 +79,8 @@ def extract_srt(t: Column, rules: Rules = DEFAULT_RULES) -> Column:
 def is_person_name(t: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The text could be a person's name: letters, length >= 3, few digits, no 'project'."""
     n_digits = F.length(F.regexp_replace(t, "[^0-9]", ""))
-    # Cheap tests first; the word tests only run when 'project' occurs at all.
-    mentions_project = F.lower(t).contains("project") & (
-        t.rlike(rules.name_project_guard) | t.rlike(rules.name_project_word)
-    )
+    # The cheap test first; the word test only runs when 'project' occurs at all.
+    mentions_project = F.lower(t).contains("project") & t.rlike(rules.name_project_word)
     return (
         (F.length(t) >= rules.name_min_length)
         & (n_digits / F.greatest(F.lit(1), F.length(t)) <= F.lit(rules.name_max_digit_share))

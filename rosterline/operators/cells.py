@@ -89,12 +89,13 @@ def normalize_status_cells(grid: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 def large_numbers(numbers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stored numbers large enough to be read as whole-number IDs (|value| >= 1e12).
 
-    The filter is a plain comparison, so it reaches the Parquet scan.
+    The filter is a plain comparison, so it reaches the Parquet scan; repeated copies of a cell's
+    number are removed from what is left.
     """
     v = F.col("value")
     return numbers.filter((v >= rules.srt_float_min) | (v <= -rules.srt_float_min)).select(
         *CELL_KEY, "value"
-    )
+    ).dropDuplicates(list(CELL_KEY))
 
 
 def extract_srt_ids(grid: DataFrame, numbers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
