@@ -64,7 +64,6 @@ class Rules:
     srt_float_min: float = 1e12
     name_letter: str = r"(?iu)[A-ZÀ-ÖØ-öø-ÿ]"
     name_project_word: str = words("project")
-    name_project_guard: str = r"(?iU)\bproject\b.*\bname\b|\bname\b.*\bproject\b"
     name_min_length: int = 3
     name_max_digit_share: float = 0.30
     status_word: str = words(
@@ -152,7 +151,6 @@ class Rules:
     header_term_reason: str = (
         r"(?iU)(term|terminat|offboard|off.?board|remov|deactivat|exit|separat)\w*\s*reason"
         r"|reason\s*(for\s*)?(term|terminat|offboard|remov|deactivat|exit|separat)\w*"
-        r"|\bterm\s*reason\b"
     )
     header_project_id: str = r"(?iU)\b(project\s*id|projectid)\b"
     header_contributor_id: str = (
@@ -160,7 +158,7 @@ class Rules:
     )
     header_contact_id_terms: tuple[str, ...] = (r"contact\s*id", "contactid")
     # Site vocabulary: further header names that mean a contact id.
-    header_contact_id_aliases: tuple[str, ...] = (r"sfdc\s*id", r"salesforce\s*id")
+    header_contact_id_aliases: tuple[str, ...] = ()
 
     # --- column mapping: value routes ----------------------------------------
     value_route_id_share: float = 0.20
