@@ -32,8 +32,11 @@ def _issue(df: DataFrame, stage: int, pick: Column, step: int, seq: Column, mess
     )
 
 
-def _fmt2(c: Column) -> Column:
-    return F.format_number(c, 2)
+def _text(code: str | Column, *details: Column) -> Column:
+    """Every message has one form: the code of what was found, then what it concerns, if anything."""
+    code = F.lit(code) if isinstance(code, str) else code
+    about = F.concat_ws("; ", *details) if details else F.lit("")
+    return F.when(about == "", code).otherwise(F.concat(code, F.lit(": "), about))
 
 
 def issues(
@@ -55,63 +58,35 @@ def issues(
     and extraction notes.
     Columns: file_id, stage, pick_order, step, seq, severity, message.
     """
-    zero = F.lit(0)
-    wb = discovered
+    legacy = F.col("extension") == LEGACY_EXTENSION
+    unreadable = ~legacy & F.col("read_error").isNotNull()
+    pair_used = F.col("strategy").isin(STRATEGY_ROSTER_UNION, STRATEGY_UNION)
+    placed = headers.select(*SHEET_KEY, "pick_order", "sheet_name")
+    order = body_sheets.select(*SHEET_KEY, "pick_order")
+    bodies = blank_check.join(placed, SHEET_KEY)
+    fields = ambiguity.join(order, SHEET_KEY)
+    extracted = stats.join(order, SHEET_KEY)
+    joined_name = F.col("full_name_col").isNull() & F.col("first_name_col").isNotNull() & F.col("last_name_col").isNotNull()
+    is_srt, field = F.col("field") == "srt_id", F.col("field")
+    place = F.when(field == "email", 0).when(field == "full_name", 2).otherwise(4)
+    none, pick = F.lit(0), F.col("pick_order")
     parts = [
-        _issue(wb.filter(F.col("extension") == LEGACY_EXTENSION), 0, zero, 0, zero,
-               F.lit("Skipping .xls: the legacy format cannot be read; convert it to .xlsx.")),
-        _issue(wb.filter((F.col("extension") != LEGACY_EXTENSION) & F.col("read_error").isNotNull()),
-               0, zero, 0, zero, F.concat(F.lit("Failed to open workbook: "), F.col("read_error"))),
-        _issue(wb_choices.filter(F.col("strategy") == STRATEGY_ROSTER_UNION), 1, zero, 0, zero,
-               F.lit("No 'complete' roster sheet found; using union of active + removed-like sheets.")),
-        _issue(wb_choices.filter(F.col("strategy") == STRATEGY_UNION), 1, zero, 0, zero,
-               F.lit("No sheet name contains 'roster'; using union of active + removed-like sheets.")),
-        _issue(headers.filter(F.col("fallback")), 2, F.col("pick_order"), 3, zero,
-               F.lit("No header candidates found; using first non-empty row as header.")),
+        _issue(discovered.where(legacy), 0, none, 0, none, _text("legacy_format")),
+        _issue(discovered.where(unreadable), 0, none, 0, none, _text("unreadable_workbook", F.col("read_error"))),
+        _issue(wb_choices.where(pair_used), 1, none, 0, none, _text("sheet_pair_used", F.col("strategy"))),
+        _issue(headers.where("fallback"), 2, pick, 3, none, _text("header_guessed", F.col("sheet_name"))),
+        _issue(bodies.where("many_blank"), 2, pick, 3, F.lit(1), _text("header_mostly_blank", F.col("sheet_name"))),
+        _issue(bodies.where("empty_body"), 2, pick, 4, none, _text("sheet_without_rows", F.col("sheet_name"))),
+        _issue(fields.where(is_srt & ~F.col("mapped")), 2, pick, 5, none, _text("field_unmapped", field)),
+        _issue(fields.where("ambiguous"), 2, pick, 6, place,
+               _text("several_columns", field, F.array_join("candidates", ", "))),
+        _issue(fields.where(~is_srt & ~F.col("mapped")), 2, pick, 6, place + 1, _text("field_unmapped", field)),
+        _issue(validation.join(order, SHEET_KEY), 2, pick, 7, F.col("seq"),
+               _text(F.col("check"), F.format_number("value", 2))),
+        _issue(context.where(joined_name).join(order, SHEET_KEY), 2, pick, 8, none, _text("full_name_joined")),
+        _issue(extracted.where("rows_out = 0"), 2, pick, 8, F.lit(1), _text("no_rows_kept")),
+        _issue(extracted.where("srt_nonnull = 0"), 2, pick, 8, F.lit(2), _text("no_srt_ids")),
     ]
-    bc = blank_check.join(headers.select(*SHEET_KEY, "pick_order", "sheet_name"), SHEET_KEY, "inner")
-    parts.append(_issue(bc.filter(F.col("many_blank")), 2, F.col("pick_order"), 3, F.lit(1),
-                        F.lit("Many blank header cells; mapping may be less reliable.")))
-    parts.append(_issue(
-        bc.filter(F.col("empty_body")), 2, F.col("pick_order"), 4, zero,
-        F.concat(F.lit("Sheet '"), F.col("sheet_name"), F.lit("' produced empty dataframe after header parsing.")),
-    ))
-    bs = body_sheets.select(*SHEET_KEY, "pick_order")
-    amb = ambiguity.join(bs, SHEET_KEY, "inner")
-    parts.append(_issue(amb.filter((F.col("field") == "srt_id") & ~F.col("mapped")), 2, F.col("pick_order"),
-                        5, zero, F.lit("srt_id not mapped by golden set.")))
-    field_seq = F.when(F.col("field") == "email", 0).when(F.col("field") == "full_name", 1).otherwise(2)
-    names = F.concat(F.lit("['"), F.array_join(F.col("candidates"), "', '"), F.lit("']"))
-    parts.append(_issue(amb.filter(F.col("ambiguous")), 2, F.col("pick_order"), 6, field_seq * 2,
-                        F.concat(F.lit("Ambiguous candidates for "), F.col("field"), F.lit(": "), names)))
-    parts.append(_issue(amb.filter((F.col("field") != "srt_id") & ~F.col("mapped")), 2, F.col("pick_order"),
-                        6, field_seq * 2 + 1,
-                        F.concat(F.col("field"), F.lit(" not mapped by golden set."))))
-    v = validation.join(bs, SHEET_KEY, "inner")
-    check_text = (
-        F.when(F.col("check") == "email_weak",
-               F.concat(F.lit("Email mapping weak (looks_like_email="), _fmt2(F.col("value")), F.lit(").")))
-        .when(F.col("check") == "email_missing", F.lit("Missing email mapping."))
-        .when(F.col("check") == "name_weak",
-              F.concat(F.lit("Full name mapping weak (looks_like_name="), _fmt2(F.col("value")), F.lit(").")))
-        .when(F.col("check") == "name_constant", F.lit("Full name column appears mostly constant (suspicious)."))
-        .when(F.col("check") == "name_missing",
-              F.lit("Missing full_name mapping and cannot derive from first_name + last_name."))
-        .when(F.col("check") == "srt_weak",
-              F.concat(F.lit("SRT mapping weak (srt_like="), _fmt2(F.col("value")), F.lit(").")))
-        .otherwise(F.lit("Missing srt_id mapping."))
-    )
-    parts.append(_issue(v, 2, F.col("pick_order"), 7, F.col("seq"), check_text))
-    derived = context.filter(
-        F.col("full_name_col").isNull() & F.col("first_name_col").isNotNull() & F.col("last_name_col").isNotNull()
-    ).join(bs, SHEET_KEY, "inner")
-    parts.append(_issue(derived, 2, F.col("pick_order"), 8, zero,
-                        F.lit("Derived full_name from first_name + last_name.")))
-    st = stats.join(bs, SHEET_KEY, "inner")
-    parts.append(_issue(st.filter(F.col("rows_out") == 0), 2, F.col("pick_order"), 8, F.lit(1),
-                        F.lit("Extracted 0 rows after filtering.")))
-    parts.append(_issue(st.filter(F.col("srt_nonnull") == 0), 2, F.col("pick_order"), 8, F.lit(2),
-                        F.lit("No valid SRT IDs extracted.")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
