@@ -11,11 +11,9 @@ partitions.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 from typing import Optional
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from rosterline.operators.cells import large_numbers
 from rosterline.rules import DEFAULT_RULES, Rules
 from rosterline.sources.tables import RosterTables
 from rosterline.sources.workbooks import DEFAULT_FOLDER, discover_workbooks, list_sheets
+from rosterline.work import WorkFolder
 
 SHEET_KEY = ["file_id", "sheet_idx"]
 
@@ -60,41 +59,26 @@ class RosterBatch:
         self.rules = rules
         self._workbooks = workbooks
         self.persist = persist
-        self._kept: list[DataFrame] = []
-        self._run = uuid.uuid4().hex
-        self._stage_no = 0
+        self._work: Optional[WorkFolder] = None
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialise a stage that several later stages read, so it is computed once.
-
-        With a checkpoint folder configured on the session (``spark.checkpoint.dir``,
-        a shared folder on a cluster) the stage is written there as a Parquet
-        table and read back.  That computes it exactly once (an eager
-        ``checkpoint()`` computes it twice: once to count, once to write), cuts
-        the lineage so later plans stay small, gives AQE real sizes for the
-        joins that follow, and lets a lost executor cost nothing: the stage is
-        on shared storage, not in executor memory.  Without a checkpoint folder
-        the stage is persisted (memory, spilling to disk) and rebuilt from
-        lineage if blocks are lost.
+        """Write a stage that several later stages read, so it is computed once.
+
+        The stage is a Parquet table in the session's shared work folder. That cuts the lineage, so
+        later plans stay small, gives AQE real sizes for the joins that follow, and lets a lost
+        executor cost nothing.
         """
         if not self.persist:
             return df
-        spark = df.sparkSession
-        base = spark.sparkContext.getCheckpointDir()
-        if base:
-            self._stage_no += 1
-            path = f"{base.rstrip('/')}/rosterline-stages/{self._run}/{self._stage_no:03d}"
-            df.write.parquet(path)
-            return spark.read.parquet(path)
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(df)
-        return df
+        if self._work is None:
+            self._work = WorkFolder(df.sparkSession)
+        return self._work.stage(df, "stage")
 
     def release(self) -> None:
-        """Drop every persisted stage of this batch."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        """Delete this batch's stages; its frames can no longer be read."""
+        if self._work is not None:
+            self._work.release()
+            self._work = None
 
     # --- workbooks and sheets -------------------------------------------------
     @cached_property
@@ -150,8 +134,8 @@ class RosterBatch:
     @cached_property
     def body(self) -> DataFrame:
         """promote_header rows (pick_order carried), with large stored numbers attached."""
-        body = H.promote_header(self.tables.grid, self.headers)
-        return H.attach_numbers(body, large_numbers(self.tables.numbers, self.rules))
+        body = H.promote_header(self.tables.chosen_rows(self.headers), self.headers)
+        return self._keep(H.attach_numbers(body, large_numbers(self.tables.numbers, self.rules)))
 
     @cached_property
     def body_rows(self) -> DataFrame:

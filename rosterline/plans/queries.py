@@ -13,7 +13,6 @@ storage; each call takes a fresh sub-folder.
 from __future__ import annotations
 
 import dataclasses
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,7 @@ from rosterline.sources import csv_texts as CSV
 from rosterline.sources.tables import RosterTables, load_tables
 from rosterline.sources.workbooks import DEFAULT_FOLDER, discover_workbooks, skip_processed
 from rosterline.streaming import incremental as ST
+from rosterline.work import shared_root
 
 EMPTY_FOLDER = "s3://roster-inbox.example/empty/"
 
@@ -43,30 +43,8 @@ def tables_for(spark: SparkSession, folder: str) -> RosterTables:
     return load_tables(spark, folder)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, where reused stages and job outputs go.
-
-    Read from the running context or from ``spark.checkpoint.dir``.  Only a
-    local session without one gets a temporary folder; on a cluster the
-    folder must be shared storage, so an unset one is an error.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rosterline-"))
-        return sc.getCheckpointDir()
-    raise ValueError("Set spark.checkpoint.dir to a shared folder")
-
-
 def batch_for(spark: SparkSession, folder: str, include_xls: bool = False) -> RosterBatch:
     """The shared batch of a session and input folder (built on first use)."""
-    checkpoint_root(spark)
     key = (id(spark), folder.rstrip("/"), include_xls)
     b = _BATCHES.get(key)
     if b is None:
@@ -84,8 +62,7 @@ def clear_batches() -> None:
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for a writing job, below the session's checkpoint folder."""
-    base = checkpoint_root(spark)
-    return f"{base.rstrip('/')}/rosterline/{name}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark).rstrip('/')}/rosterline-{name}-{uuid.uuid4().hex}"
 
 
 # --- cell-level -------------------------------------------------------------------

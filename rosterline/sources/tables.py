@@ -39,6 +39,15 @@ class RosterTables:
     numbers: DataFrame
     csvs: Optional[DataFrame] = None
     ledger: Optional[DataFrame] = None
+    #: The grid before copies were removed, where they were.
+    stored_grid: Optional[DataFrame] = None
+
+    def chosen_rows(self, sheets: DataFrame) -> DataFrame:
+        """Grid rows of some sheets only; others are left out before copies are removed."""
+        if self.stored_grid is None:
+            return self.grid
+        keys = sheets.select("file_id", "sheet_idx")
+        return self.stored_grid.join(keys, ["file_id", "sheet_idx"], "left_semi").dropDuplicates(list(COPY_KEYS["grid"]))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,16 +56,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 # Key of each table whose repeated rows are exact copies (retried appends of the
-# decoder): sheets per workbook position, grid rows per sheet row, stored numbers per cell.
+# decoder): sheets per workbook position, grid rows per sheet row. Stored numbers are filtered by
+# size first, so their copies are removed where they are read (``operators.cells.large_numbers``).
 COPY_KEYS = {
     "sheets": ("file_id", "sheet_idx"),
     "grid": ("file_id", "sheet_idx", "row_idx"),
-    "numbers": ("file_id", "sheet_idx", "row_idx", "col_idx"),
 }
 
 
 def without_copies(tables: RosterTables) -> RosterTables:
-    """The same tables with repeated copies of a sheet, grid row or stored number kept once.
+    """The same tables with repeated copies of a sheet or grid row kept once.
 
     Each is one aggregation on the table's key.  Filters on key columns (such
     as ``row_idx < 200``) still reach the Parquet scan, so bounded previews
@@ -66,7 +75,7 @@ def without_copies(tables: RosterTables) -> RosterTables:
         tables,
         sheets=tables.sheets.dropDuplicates(list(COPY_KEYS["sheets"])),
         grid=tables.grid.dropDuplicates(list(COPY_KEYS["grid"])),
-        numbers=tables.numbers.dropDuplicates(list(COPY_KEYS["numbers"])),
+        stored_grid=tables.grid,
     )
 
 

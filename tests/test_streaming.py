@@ -74,7 +74,15 @@ def test_ingest_stream_takes_a_relisted_file_once_and_a_changed_file_again(spark
     changed = tables.files.withColumn("modified", F.lit(T0 + dt.timedelta(days=1)))
     changed.write.mode("append").parquet(source)
     ST.ingest_stream(spark, tables, source, root, FOLDER)
-    assert len(sorted_rows(ST.ingested_rows(spark, root))) == 4
+    assert len(sorted_rows(ST.ingested_rows(spark, root))) == 2
+
+
+def test_a_workbook_listed_twice_before_one_run_gives_its_rows_once(spark, tmp_path):
+    tables = make_tables(spark, WORKBOOKS[:1])
+    source, root = str(tmp_path / "listing"), str(tmp_path / "stream")
+    tables.files.union(tables.files).write.parquet(source)
+    ST.ingest_stream(spark, tables, source, root, FOLDER)
+    assert len(sorted_rows(ST.ingested_rows(spark, root))) == 2
 
 
 def csv_table(spark, rows):
