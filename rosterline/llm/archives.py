@@ -118,7 +118,6 @@ def index_archives(spark: SparkSession, archives: str, path: str) -> None:
     names = [field.split()[0] for field in CAPTURE.split(", ")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = None
         for batch in slices(batches, 1):
             file, data, offset, rows = batch.column(0)[0].as_py(), batch.column(1)[0].as_py(), 0, []
             while offset < len(data):
@@ -199,26 +198,22 @@ def read_captures(spark: SparkSession, archives: str, index: str) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            data, places, rows = batch.column("content")[0].as_py(), batch.column("places")[0].as_py(), []
-            for offset in places:
+            file, data, offset, rows = batch.column(0)[0].as_py(), batch.column(1)[0].as_py(), 0, []
+            while offset < len(data):
                 row = parse_record(data, offset)
                 if row["record_type"] == "response":
                     payload = data[row["http"] : row["end"]]
                     if (hashlib.sha1(payload).hexdigest(), len(payload)) != (row["payload_digest"], row["payload_bytes"]):
-                        raise ValueError(f"damaged record at {offset} of {batch.column('file')[0]}")
-                rows.append({name: row[name] for name in kept.names})
-            yield pa.RecordBatch.from_pylist(rows, schema=kept)
-
-    kept = pa.schema([
-        ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-        ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()),
-    ])
+                        raise ValueError(f"damaged record at {offset} of {file}")
+                rows.append({"file": file, "offset": offset, "length": row["length"]})
+                offset += row["length"]
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]))
+
     captures = spark.read.parquet(index).select("block").mapInArrow(lines, CAPTURE)
-    # A file is of a bounded size, and so is the list of its records.
-    places = captures.groupBy("file").agg(F.collect_list("offset").alias("places"))
-    joined = places.join(_files(spark, archives).withColumnRenamed("path", "file"), "file")
-    return joined.mapInArrow(
-        check, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
+    # Payloads are checked where they are read; only the places of sound records move.
+    sound = _files(spark, archives).mapInArrow(check, "file string, offset long, length long")
+    return captures.join(sound, ["file", "offset", "length"]).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
 
 
