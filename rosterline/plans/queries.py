@@ -29,7 +29,8 @@ from rosterline.plans.batch import RosterBatch
 from rosterline.rules import CANONICAL_COLUMNS, REPORT_COLUMNS
 from rosterline.sinks import outputs as O
 from rosterline.sources import csv_texts as CSV
-from rosterline.sources.tables import RosterTables, load_tables
+from rosterline.sources.tables import RosterTables, load_tables, read_table
+from rosterline.sources.xlsx import decode_workbooks
 from rosterline.sources.workbooks import DEFAULT_FOLDER, discover_workbooks, skip_processed
 from rosterline.streaming import incremental as ST
 from rosterline.work import shared_root
@@ -422,3 +423,8 @@ def incremental_merge_stream(spark, folder):
 
 def with_files(tables: RosterTables, files: DataFrame) -> RosterTables:
     return dataclasses.replace(tables, files=files)
+
+
+def scan_workbooks(spark, folder):
+    """Cell rows of every uploaded workbook, with an error row for each file or sheet that can't be read."""
+    return decode_workbooks(read_table(spark, folder, "workbook_bytes"))

@@ -198,8 +198,11 @@ def decode_workbook(file_id: int, content: bytes) -> Iterator[tuple]:
         yield (file_id, idx, name, hidden, -1, [], [], None)
         if member not in zf.namelist():
             continue
-        for r, cells, numbers in _sheet_rows(zf, member, strings, dates):
-            yield (file_id, idx, name, hidden, r, cells, [{"col_idx": c, "value": v} for c, v in numbers], None)
+        try:
+            for r, cells, numbers in _sheet_rows(zf, member, strings, dates):
+                yield (file_id, idx, name, hidden, r, cells, [{"col_idx": c, "value": v} for c, v in numbers], None)
+        except Exception as exc:  # the rows before the damage and the other sheets stay
+            yield (file_id, idx, name, hidden, None, None, None, f"{type(exc).__name__}: {exc}")
 
 
 COLUMNS = ["file_id", "sheet_idx", "sheet_name", "hidden", "row_idx", "cells", "numbers", "error"]
@@ -230,7 +233,7 @@ def as_tables(listing: DataFrame, decoded: DataFrame) -> RosterTables:
     decoder become its ``read_error``.  ``decoded`` is read once per derived
     table, so stage it (for example with ``checkpoint()``) when it is large.
     """
-    errors = decoded.filter(F.col("error").isNotNull()).select("file_id", F.col("error").alias("read_error"))
+    errors = decoded.filter(F.col("error").isNotNull() & F.col("sheet_idx").isNull()).select("file_id", F.col("error").alias("read_error"))
     files = listing.select("file_id", "path", "size_bytes", "modified").join(errors, "file_id", "left")
     rows = decoded.filter(F.col("error").isNull())
     sheets = rows.groupBy("file_id", "sheet_idx").agg(
