@@ -72,19 +72,21 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0] / width), float(weights[1] - weights[0] * middle / width)
 
 
-def train(labelled: DataFrame, docs_per_label: int = 2000, dictionary_bytes: int = 500_000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2000, dictionary_bytes: int = 500_000) -> Model:
     """Build both dictionaries and the curve from about ``docs_per_label`` texts of each quality.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``quality`` (0 or 1). Half of the texts fill the
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1), ``docs`` the texts. Half of the texts fill the
     dictionaries, up to ``dictionary_bytes`` each, the others fit the curve.
     """
-    usable = labelled.where("quality in (0, 1) and length(text) > 0").select("doc_id", "quality", "text")
+    usable = labels.where("quality in (0, 1)").select("doc_id", "quality")
     sizes = {row.quality: row["count"] for row in usable.groupBy("quality").count().collect()}
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
     limit = F.when(F.col("quality") == 1, 1_000_003 * min(1.0, docs_per_label / sizes.get(1, 1))).otherwise(
         1_000_003 * min(1.0, docs_per_label / sizes.get(0, 1))
     )
-    rows = usable.where(spot < limit).withColumn("spot", spot).collect()
+    # About docs_per_label ids of each quality, whatever the size of the tables, so they go to the texts.
+    picked = F.broadcast(usable.where(spot < limit).withColumn("spot", spot))
+    rows = docs.select("doc_id", "text").where("length(text) > 0").join(picked, "doc_id").collect()
     rows.sort(key=lambda row: (row.spot, row.doc_id))
     content = {}
     for quality in (1, 0):
@@ -132,8 +134,7 @@ def is_held_out() -> Column:
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on the labelled rows that are not held out and score every row by its text alone."""
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id").where(~is_held_out())
-    scored = score(docs.select("doc_id", "text"), train(known))
+    scored = score(docs.select("doc_id", "text"), train(docs, labels.where(~is_held_out())))
     return scored.select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

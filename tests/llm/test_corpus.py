@@ -148,7 +148,8 @@ def test_languages_and_mixed_spans(spark):
 
 def test_quality_tells_noise_from_prose(spark):
     rows = [(i, words(i % 7, 40) if i % 2 else "### %% " * 40, i % 2) for i in range(60)]
-    model = quality.train(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(table, table.drop("text"))
     scored = {r.doc_id: r.score for r in quality.score(docs(spark, [words(3, 40), "### %% " * 30, *ODD]), model).collect()}
     assert scored[0] > 0.5 > scored[1] and all(0 <= s <= 1 for s in scored.values())
 
