@@ -4,10 +4,11 @@ A document's shingles are hashed into groups, and the numbers per group make it
 points' numbers, summed over all groups, bounds the shingles that the documents share. An R-tree over the
 points applies this bound to whole boxes of documents at once; pairs that survive are compared exactly.
 
-One tree over a whole corpus would have to compare almost everything with everything, because long texts
-of like size have like points. So there is one small tree for each rare shingle: of two similar documents,
-each must have one of the other's rarest quarter of shingles. Documents that are already known to be in
-one group are not compared again, which keeps large families of copies cheap.
+One tree over a whole corpus would have to compare almost everything with everything, because texts of like
+size have like points. So there is one small tree for each of the shingles with a document's smallest
+hashes. Two similar documents have one of these in common: always if they are short, else but for a chance
+of one in 2^64, that of two texts with the same hash. Documents that are already known to be in one group
+are not compared again, which keeps large families of copies cheap.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.llm.common import slices
@@ -26,12 +28,13 @@ from rosterline.work import WorkFolder
 SHINGLE = 5
 #: Two documents are linked if they share at least so many hundredths of their shingles.
 SIMILAR = 75
-#: Counters of the sketch that tells frequent shingles from rare ones.
-COUNTERS = 1 << 20
-#: Groups of shingles, and so dimensions of a point.
-GROUPS = 64
-#: Documents of one shingle that are compared in one piece; more are dealt out in such blocks.
-BLOCK = 1024
+#: Shingles by which a document is found. Each of the smallest in two similar sets is common to both with a
+#: chance of three quarters or more, so all of them fail with one of 4^-32 at most.
+KEYS = 32
+#: Documents of one shingle that are compared in one piece; more are dealt out by size and in parts.
+BLOCK = 2048
+#: Partners that one task compares with a document.
+PARTNERS = 256
 FANOUT = 8
 
 
@@ -69,130 +72,64 @@ def _needed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return -(-SIMILAR * (a + b) // (100 + SIMILAR))
 
 
-def profile(docs: DataFrame) -> DataFrame:
-    """Number of shingles, identity and point of each document's set, and parts of the counting sketch.
+def point(found: np.ndarray) -> bytes:
+    """Numbers of shingles per group, a byte each; long sets have more groups, about one for three shingles."""
+    groups = 1 << max(4, int(len(found) - 1).bit_length() - 2)
+    return np.bincount(found & np.uint64(groups - 1), minlength=groups).clip(max=255).astype(np.uint8).tobytes()
+
+
+def points(data: list[bytes], groups: int) -> np.ndarray:
+    """Points as rows of so many groups; those with twice as many are folded."""
+    out = np.empty((len(data), groups), np.int16)
+    for i, row in enumerate(data):
+        out[i] = np.frombuffer(row, np.uint8).reshape(-1, groups).sum(axis=0)
+    return out
 
-    Rows with a ``chunk`` hold counters of one task, all others a document.
-    """
+
+def profile(docs: DataFrame) -> DataFrame:
+    """Number of shingles, identity, point and keys of each document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
+        hashes = WordHashes()
         for batch in slices(batches):
             sets = [shingles(text, hashes) for text in batch.column("text").to_pylist()]
-            counts += np.bincount(np.concatenate(sets) >> np.uint64(44), minlength=COUNTERS)
-            points = [np.bincount(s & np.uint64(GROUPS - 1), minlength=GROUPS).clip(max=65535) for s in sets]
+            keys = [s[: min(KEYS, len(s) - -(-SIMILAR * len(s) // 100) + 1)].view(np.int64) for s in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([identity(s) for s in sets], pa.int64()),
-                "point": pa.array([p.astype("<u2").tobytes() for p in points], pa.binary()),
-                "chunk": pa.nulls(len(sets), pa.int32()), "counts": pa.nulls(len(sets), pa.binary()),
+                "point": pa.array([point(s) for s in sets], pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64())),
             })
-        parts = counts.astype("<u4").reshape(64, -1)
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": pa.nulls(64, pa.int64()), "n": pa.nulls(64, pa.int64()), "node": pa.nulls(64, pa.int64()),
-            "point": pa.nulls(64, pa.binary()), "chunk": pa.array(range(64), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary()),
-        })
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, node long, point binary, chunk int, counts binary")
-
 
-def frequency_levels(profiles: DataFrame) -> np.ndarray:
-    """For each counter, 0 if its shingles are rare, else more the more frequent they are."""
-
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS // 64, np.int64)
-        for batch in batches:
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_py(), "<u4")
-        yield pa.RecordBatch.from_pydict({"chunk": pa.array([key[0].as_py()], pa.int32()), "counts": [total.astype("<i8").tobytes()]})
-
-    rows = profiles.where("chunk is not null").select("chunk", "counts").groupBy("chunk").applyInArrow(
-        add, "chunk int, counts binary"
-    ).collect()  # always 64 rows, 8 MB in all
-    counts = np.zeros((64, COUNTERS // 64), np.int64)
-    for row in rows:
-        counts[row.chunk] = np.frombuffer(row.counts, "<i8")
-    counts = counts.ravel()
-    usual = max(16.0, 2 * counts.mean())
-    return np.ceil(np.log2(np.maximum(1, counts / usual))).astype(np.uint8)
-
-
-def rare_shingles(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``key, node, n``: each document's rarest shingles, enough to meet every similar document."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, level = WordHashes(), shared.value
-        for batch in slices(batches):
-            keys, nodes, sizes = [], [], []
-            for text in batch.column("text").to_pylist():
-                found = shingles(text, hashes)
-                n = len(found)
-                if n:
-                    order = np.argsort(level[found >> np.uint64(44)], kind="stable")
-                    keys.append(found[order[: n - -(-SIMILAR * n // 100) + 1]])
-                    nodes.append(identity(found))
-                    sizes.append(n)
-            if keys:
-                times = [len(k) for k in keys]
-                yield pa.RecordBatch.from_pydict({
-                    "key": np.concatenate(keys).view(np.int64), "node": np.repeat(np.array(nodes, np.int64), times),
-                    "n": np.repeat(np.array(sizes, np.int32), times),
-                })
-
-    return docs.select("text").mapInArrow(run, "key long, node long, n int")
-
-
-def common_shingles(keys: DataFrame) -> DataFrame:
-    """The rows whose key at least two different nodes have, with ``leader``, the first of them."""
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, node long, point binary, keys array<long>")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last row so far: key, node, n, leader, and whether its key has had rows before it
-        for batch in batches:
-            key, node, n = (batch.column(name).to_numpy() for name in ("key", "node", "n"))
-            if held:
-                key, node, n = np.append(held[0], key), np.append(held[1], node), np.append(held[2], n)
-            fresh = np.ones(len(key), bool)
-            fresh[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-            key, node, n = key[fresh], node[fresh], n[fresh]
-            if not len(key):
-                continue
-            as_before = np.append(bool(held and held[4]), key[1:] == key[:-1])
-            start = np.maximum.accumulate(np.where(np.append(True, key[1:] != key[:-1]), np.arange(len(key)), 0))
-            leader = node[start]
-            if held:
-                leader[start == 0] = held[3]
-            common = as_before[:-1] | (key[1:] == key[:-1])
-            held = (key[-1], node[-1], n[-1], leader[-1], bool(as_before[-1]))
-            yield pa.RecordBatch.from_pydict({
-                "key": key[:-1][common], "node": node[:-1][common], "n": n[:-1][common], "leader": leader[:-1][common]
-            })
-        if held and held[4]:
-            yield pa.RecordBatch.from_pydict(dict(zip(("key", "node", "n", "leader"), ([x] for x in held[:4]), strict=True)))
 
-    ordered = keys.repartition("key").sortWithinPartitions("key", "n", "node")
-    return ordered.mapInArrow(run, "key long, node long, n int, leader long")
+def common_keys(nodes: DataFrame) -> DataFrame:
+    """``key, node, n`` for the keys that at least two nodes have, with ``leader``, the first of them."""
+    keys = nodes.select(F.explode("keys").alias("key"), "node", "n")
+    shared = keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader != last")
+    return keys.join(shared.drop("last"), "key")
 
 
 def possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose points don't rule out that they are similar."""
     first, second = (nodes.select(F.col("node").alias(x), F.struct("n", "point").alias(f"{x}_")) for x in ("a", "b"))
-    full = pairs.join(first, "a").join(second, "b").select("a", "b", "a_.n", "a_.point", F.col("b_.n").alias("m"), F.col("b_.point").alias("other"))
+    full = pairs.join(first, "a").join(second, "b").where(
+        f"100 * least(a_.n, b_.n) >= {SIMILAR} * greatest(a_.n, b_.n)"
+    ).select("a", "b", "a_.n", "a_.point", F.col("b_.n").alias("m"), F.col("b_.point").alias("other"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (
-                np.frombuffer(b"".join(batch.column(name).to_pylist()), "<u2").reshape(-1, GROUPS) for name in ("point", "other")
-            )
-            sizes = [batch.column(name).to_numpy() for name in ("n", "m")]
-            keep = np.minimum(one, two).sum(axis=1, dtype=np.int64) >= _needed(*sizes)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            keep = []
+            for n, one, m, two in zip(*(batch.column(name).to_pylist() for name in ("n", "point", "m", "other")), strict=True):
+                both = points([one, two], min(len(one), len(two)))
+                keep.append(bool(both.min(axis=0).sum() >= _needed(n, m)))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return full.mapInArrow(run, "a long, b long")
 
 
-def shingle_sets(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, hashes`` for every node of the pairs, from one document of each.
+def packed_texts(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, packed`` for every node of the pairs: the compressed text of one of its documents.
 
     A bitmap of a fixed size tells which documents to read; the few others that it lets through do no harm.
     """
@@ -202,47 +139,50 @@ def shingle_sets(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFra
         F.collect_set("bit").alias("bits")
     )
     bitmap = np.zeros(1 << 24, bool)
-    for row in rows.collect():  # 4,096 rows of 4,096 numbers at most
+    for row in rows.toLocalIterator():  # 4,096 rows of 4,096 numbers at most
         bitmap[row.block * 4096 + np.array(row.bits)] = True
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bits = WordHashes(), np.unpackbits(shared.value).view(bool)
+        hashes, bits, packer = WordHashes(), np.unpackbits(shared.value).view(bool), zstandard.ZstdCompressor(1)
         for batch in slices(batches):
-            batch = batch.filter(pa.array(bits[batch.column("spot").to_numpy()]))
-            sets = [shingles(text, hashes) for text in batch.column("text").to_pylist()]
+            texts = batch.filter(pa.array(bits[batch.column("spot").to_numpy()])).column("text").to_pylist()
             yield pa.RecordBatch.from_pydict({
-                "node": pa.array([identity(s) for s in sets], pa.int64()),
-                "hashes": pa.array([s.tobytes() for s in sets], pa.binary()),
+                "node": pa.array([identity(shingles(text, hashes)) for text in texts], pa.int64()),
+                "packed": pa.array([packer.compress((text or "").encode("utf-8", "replace")) for text in texts], pa.binary()),
             })
 
-    return docs.select("text", spot.alias("spot")).mapInArrow(run, "node long, hashes binary")
+    found = docs.select("text", spot.alias("spot")).mapInArrow(run, "node long, packed binary")
+    return found.groupBy("node").agg(F.first("packed").alias("packed"))
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of nodes that are similar enough, by an exact comparison.
 
-    The sets of all partners of ``a`` follow its own, so that each set moves once for each pair at most.
+    The texts of all partners of ``a`` follow its own; a node with very many partners meets them in parts.
     """
-    own = pairs.select("a").distinct().join(sets, F.col("a") == F.col("node")).select("a", F.lit(0).alias("role"), "node", "hashes")
-    others = pairs.join(sets, F.col("b") == F.col("node")).select("a", F.lit(1).alias("role"), "node", "hashes")
+    counts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
+    dealt = pairs.join(counts, "a").select("a", "b", F.expr("pmod(xxhash64(b), parts)").alias("part"))
+    own = dealt.select("a", "part").distinct().withColumn("b", F.col("a"))
+    rows = own.withColumn("role", F.lit(0)).union(dealt.select("a", "part", "b", F.lit(1)))
+    full = rows.join(texts, F.col("b") == F.col("node")).select("a", "part", "role", "b", "packed")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, mine = None, np.zeros(0, np.uint64)
+        mine, hashes, packer = np.zeros(0, np.uint64), WordHashes(), zstandard.ZstdDecompressor()
         for batch in slices(batches):
             a, b = [], []
-            for group, role, node, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                theirs = np.frombuffer(data, np.uint64)
+            for first, _, role, node, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                theirs = shingles(packer.decompress(data).decode("utf-8"), hashes)
                 if role == 0:
-                    first, mine = group, theirs
+                    mine = theirs
                     continue
-                both = len(np.intersect1d(mine, theirs, assume_unique=True)) if group == first else 0
+                both = len(np.intersect1d(mine, theirs, assume_unique=True))
                 if 100 * both >= SIMILAR * (len(mine) + len(theirs) - both):
-                    a.append(group)
+                    a.append(first)
                     b.append(node)
             yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    together = own.union(others).repartition("a").sortWithinPartitions("a", "role")
+    together = full.repartition("a", "part").sortWithinPartitions("a", "part", "role")
     return together.mapInArrow(run, "a long, b long")
 
 
@@ -281,13 +221,18 @@ class Tree:
 
     def search(self, points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and an indexed point that may be similar."""
-        top = len(self.levels[-1][0])
-        query, box = (x.ravel() for x in np.indices((len(points), top)))
+        found = [self._search(points, sizes, i, i + 256) for i in range(0, len(points), 256)]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
+
+    def _search(self, points: np.ndarray, sizes: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        top, step = len(self.levels[-1][0]), max(1, (1 << 20) // points.shape[1])
+        query, box = (x.ravel() for x in np.indices((len(points[start:stop]), top)))
+        query += start
         for level, (tops, least) in reversed([*enumerate(self.levels)]):
             keep = np.zeros(len(query), bool)
-            for i in range(0, len(query), 1 << 15):
-                q, b = query[i : i + (1 << 15)], box[i : i + (1 << 15)]
-                keep[i : i + (1 << 15)] = np.minimum(points[q], tops[b]).sum(axis=1) >= _needed(sizes[q], least[b])
+            for i in range(0, len(query), step):
+                q, b = query[i : i + step], box[i : i + step]
+                keep[i : i + step] = np.minimum(points[q], tops[b]).sum(axis=1, dtype=np.int32) >= _needed(sizes[q], least[b])
             query, box = query[keep], box[keep]
             if level:
                 below = len(self.levels[level - 1][0])
@@ -296,49 +241,62 @@ class Tree:
         return query, box
 
 
+def compare(label: np.ndarray, node: np.ndarray, n: np.ndarray, side: np.ndarray, data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of nodes with different labels that no tree rules out; rows of sides 0 and 1 only meet each other.
+
+    Similar sets have equally many groups, or one has twice as many.
+    """
+    a, b, groups = [], [], np.array([len(row) for row in data])
+    for width in np.unique(groups):
+        small, large = np.flatnonzero(groups == width), np.flatnonzero((groups == width) | (groups == 2 * width))
+        if len(large) < 2 or (label[large] == label[large[0]]).all():
+            continue
+        large = large[np.argsort(n[large], kind="stable")]
+        tree = Tree(points([data[i] for i in large], width), n[large])
+        q, p = tree.search(points([data[i] for i in small], width), n[small])
+        q, p = small[q], large[p]
+        keep = (label[q] != label[p]) & ((side[q] == 2) | (side[q] != side[p])) & ((q < p) | (groups[p] != width))
+        a.append(np.minimum(node[q[keep]], node[p[keep]]))
+        b.append(np.maximum(node[q[keep]], node[p[keep]]))
+    return (np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, np.int64),) * 2
+
+
 def open_pairs(common: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes with different labels that share a rare shingle and that no tree rules out."""
+    """Pairs of nodes with different labels that share a key and that no tree rules out."""
     named = common.select("key", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    split = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    rows = named.join(split.select("key"), "key")
-    order = Window.partitionBy("key").orderBy("label", "node")
-    blocks = rows.withColumn("block", F.floor((F.row_number().over(order) - 1) / BLOCK))
-    counts = blocks.groupBy("key").agg(F.max("block").alias("last"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), "last"))
-    dealt = blocks.join(counts, "key").withColumn("other", other).select(
-        "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "label", "node"
-    )
-    full = dealt.join(nodes.select("node", "n", "point"), "node")
+    split = named.groupBy("key").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size")
+    ).where("low != high").select("key", F.when(F.col("size") > BLOCK, F.ceil(F.col("size") / (4 * BLOCK))).otherwise(0).alias("parts"))
+    rows = named.join(split, "key").join(nodes.select("node", "n", "point"), "node")
+    # A frequent key's nodes meet those of their own and the next width, part by part.
+    meetings = F.expr("""
+        if(parts = 0, array(named_struct('width', 0, 'i', 0L, 'j', 0L, 'side', 2)), flatten(transform(sequence(0L, parts - 1), o -> array(
+            named_struct('width', width, 'i', least(part, o), 'j', greatest(part, o), 'side', if(part = o, 2, int(part > o))),
+            named_struct('width', width + 1, 'i', part, 'j', o, 'side', 0),
+            named_struct('width', width div 2 + 1, 'i', o, 'j', part, 'side', 1)))))
+    """)
+    placed = rows.withColumns({"width": F.length("point"), "part": F.expr("if(parts = 0, 0L, pmod(xxhash64(node), parts))")})
+    dealt = placed.withColumn("at", F.explode(meetings)).select("key", "at.width", "at.i", "at.j", "at.side", "label", "node", "n", "point")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held = None
         for batch in batches:
-            ids = np.stack([batch.column(name).to_numpy() for name in ("key", "i", "j")])
-            cuts = [0, *(np.flatnonzero((np.diff(ids) != 0).any(axis=0)) + 1), batch.num_rows]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                part = batch.slice(a, b - a)
-                if held and any(held[0].column(k)[0] != part.column(k)[0] for k in range(3)):
-                    yield compare(pa.Table.from_batches(held))
-                    held = []
-                held.append(part)
+            table = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks()
+            ids = np.stack([table.column(name).to_numpy() for name in ("key", "width", "i", "j")])
+            cuts = [0, *(np.flatnonzero((np.diff(ids) != 0).any(axis=0)) + 1)]
+            yield found(table, [*cuts])
+            held = table.slice(cuts[-1]).combine_chunks().to_batches()[0]
         if held:
-            yield compare(pa.Table.from_batches(held))
-
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        block, label, node, n = (table.column(name).to_numpy() for name in ("block", "label", "node", "n"))
-        points = np.frombuffer(b"".join(table.column("point").to_pylist()), "<u2").reshape(-1, GROUPS).astype(np.int32)
-        n = n.astype(np.int64)
-        order = np.lexsort((n, block))
-        left = order[block[order] == block.min()]
-        right = order[block[order] == block.max()]
-        q, p = Tree(points[right], n[right]).search(points[left], n[left])
-        q, p = left[q], right[p]
-        keep = (label[q] != label[p]) & ((node[q] < node[p]) | (block[q] != block[p]))
-        a, b = np.minimum(node[q[keep]], node[p[keep]]), np.maximum(node[q[keep]], node[p[keep]])
+            yield found(pa.Table.from_batches([held]), [0, held.num_rows])
+
+    def found(table: pa.Table, cuts: list[int]) -> pa.RecordBatch:
+        columns = [table.column(name).to_numpy() for name in ("label", "node", "n", "side")]
+        data = table.column("point").slice(0, cuts[-1]).to_pylist()
+        pairs = [compare(*(c[i:j] for c in columns), data[i:j]) for i, j in zip(cuts, cuts[1:], strict=False) if j - i > 1]
+        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*pairs, strict=True) if pairs else ([], [])))
         return pa.RecordBatch.from_pydict({"a": a, "b": b})
 
-    columns = full.select("key", "i", "j", "block", "label", "node", "n", "point")
-    ordered = columns.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    ordered = dealt.repartition("key", "width", "i", "j").sortWithinPartitions("key", "width", "i", "j")
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -351,22 +309,21 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     work = WorkFolder(docs.sparkSession)
     profiles = work.stage(profile(docs), "profiles")
-    known = profiles.where("chunk is null").select("doc_id", "n", "node")
-    common = work.stage(common_shingles(rare_shingles(docs, frequency_levels(profiles))), "common")
-
+    known = profiles.select("doc_id", "n", "node")
     nodes = work.stage(
         profiles.where("n > 0").groupBy("node").agg(
-            F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("point").alias("point")
-        ), "nodes",
+            F.min("doc_id").alias("doc_id"), F.first(F.struct("n", "point", "keys")).alias("set")
+        ).select("node", "doc_id", "set.*"), "nodes",
     )
-    # First each node is compared with the one that leads most of its shingles, then what is left.
+    common = work.stage(common_keys(nodes), "common")
+    # First each node is compared with the one that leads most of its keys, then what is left.
     leaders = common.where("node != leader").groupBy("node", "leader").count()
     nearest = leaders.groupBy(F.col("node").alias("b")).agg(F.max_by("leader", F.struct("count", "leader")).alias("a"))
     near = work.stage(possible(nearest, nodes), "near")
-    stars = work.stage(linked(near, shingle_sets(docs, near, nodes)), "stars")
+    stars = work.stage(linked(near, packed_texts(docs, near, nodes)), "stars")
     labels = work.stage(components(stars, work), "labels")
     rest = work.stage(open_pairs(common, labels, nodes), "open-pairs")
-    links = stars.union(linked(rest, shingle_sets(docs, rest, nodes)))
+    links = stars.union(linked(rest, packed_texts(docs, rest, nodes)))
     groups = components(links, work)
 
     labelled = known.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))

@@ -39,8 +39,8 @@ def test_near_duplicates_link_through_a_third_text(spark):
 
 def test_tree_loses_no_similar_pair():
     rng = np.random.default_rng(3)
-    points = rng.integers(0, 5, (200, similar.GROUPS))
-    points[100:] = points[:100] + rng.integers(0, 2, (100, similar.GROUPS)) * (rng.random((100, 1)) < 0.5)
+    points = rng.integers(0, 5, (200, 64))
+    points[100:] = points[:100] + rng.integers(0, 2, (100, 64)) * (rng.random((100, 1)) < 0.5)
     sizes = points.sum(axis=1)
     q, p = similar.Tree(points, sizes).search(points, sizes)
     shared = np.minimum(points[:, None], points[None]).sum(axis=2)
@@ -183,3 +183,23 @@ def test_empty_tables(spark):
         archives.archived_pages(spark.createDataFrame([], "page_id long, url string, html string")),
     ]
     assert [frame.count() for frame in frames] == [0] * len(frames)
+
+
+def test_frequent_passages_and_large_families_keep_every_link(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 8)
+    monkeypatch.setattr(similar, "PARTNERS", 4)
+    passage, rng, texts = words(50, 60), random.Random(6), []
+    for i in range(40):
+        texts.append(passage + " " + words(100 + i, 30 + 5 * i))  # all share a passage, none is a copy
+    for i in range(60):  # one family, whose members differ from each other in a few words
+        text = words(51, 150).split()
+        for place in rng.sample(range(150), i % 4):
+            text[place] = f"new{i}"
+        texts.append(" ".join(text))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    want = [*range(len(texts))]
+    for _ in range(4):
+        for i, a in enumerate(sets):
+            want[i] = min(want[j] for j, b in enumerate(sets) if 100 * len(a & b) >= 75 * len(a | b))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.duplicate_groups(docs(spark, texts)).collect()}
+    assert got == {i: (len(s), want[i]) for i, s in enumerate(sets)}
