@@ -33,6 +33,8 @@ SIMILAR = 75
 KEYS = 32
 #: Documents of one shingle that are compared in one piece; more are dealt out by size and in parts.
 BLOCK = 2048
+#: Times that each node is compared with a leader before all open pairs are.
+TURNS = 3
 #: Partners that one task compares with a document.
 PARTNERS = 256
 FANOUT = 8
@@ -73,19 +75,35 @@ def _needed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def point(found: np.ndarray) -> bytes:
-    """Numbers of shingles per group, a byte each; long sets have more groups, about one for three shingles."""
-    groups = 1 << max(4, int(len(found) - 1).bit_length() - 2)
-    return np.bincount(found & np.uint64(groups - 1), minlength=groups).clip(max=255).astype(np.uint8).tobytes()
+    """Numbers of shingles per group, two bits each, with two to four groups for each shingle.
 
+    Byte ``i`` of ``w`` has the groups ``i``, ``i + w``, ``i + 2 w`` and ``i + 3 w``, of which 3 means 3 or more.
+    """
+    groups = 1 << max(6, int(len(found) - 1).bit_length() + 1)
+    counts = np.bincount(found & np.uint64(groups - 1), minlength=groups).clip(max=3).reshape(4, -1)
+    return (counts << np.array([[0], [2], [4], [6]])).sum(axis=0).astype(np.uint8).tobytes()
+
+
+def points(data: list[bytes], sizes: np.ndarray, width: int) -> np.ndarray:
+    """Points as rows of four groups for each byte of ``width``; those of twice the width are folded.
 
-def points(data: list[bytes], groups: int) -> np.ndarray:
-    """Points as rows of so many groups; those with twice as many are folded."""
-    out = np.empty((len(data), groups), np.int16)
+    One more number counts the shingles that two bits per group left out, so that the smaller numbers
+    of two points never add up to less than what the sets share.
+    """
+    out = np.empty((len(data), 4 * width + 1), np.uint16)
     for i, row in enumerate(data):
-        out[i] = np.frombuffer(row, np.uint8).reshape(-1, groups).sum(axis=0)
+        packed = np.frombuffer(row, np.uint8)
+        groups = np.concatenate([packed & 3, packed >> 2 & 3, packed >> 4 & 3, packed >> 6])
+        out[i, :-1] = groups.reshape(-1, 4 * width).sum(axis=0)
+    out[:, -1] = np.minimum(sizes - out[:, :-1].sum(axis=1, dtype=np.int64), 65535)
     return out
 
 
+def coarse(fine: np.ndarray) -> np.ndarray:
+    """The same points with a quarter of the groups."""
+    return np.column_stack([fine[:, :-1].reshape(len(fine), 4, -1).sum(axis=1, dtype=np.uint16), fine[:, -1]])
+
+
 def profile(docs: DataFrame) -> DataFrame:
     """Number of shingles, identity, point and keys of each document's set."""
 
@@ -104,28 +122,50 @@ def profile(docs: DataFrame) -> DataFrame:
 
 
 def common_keys(nodes: DataFrame) -> DataFrame:
-    """``key, node, n`` for the keys that at least two nodes have, with ``leader``, the first of them."""
-    keys = nodes.select(F.explode("keys").alias("key"), "node", "n")
-    shared = keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader != last")
-    return keys.join(shared.drop("last"), "key")
+    """``key, node`` for the keys that at least two nodes have."""
+    keys = nodes.select(F.explode("keys").alias("key"), "node")
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
+    return keys.join(shared.select("key"), "key")
+
+
+def labelled_keys(common: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The keys with the ``label`` of each node; a node that is in no group yet is its own label."""
+    if labels is None:
+        return common.withColumn("label", F.col("node"))
+    return common.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def nearest_leaders(common: DataFrame, labels: DataFrame | None, nodes: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``a, b``: for each node ``b`` the node of another group that leads most of their common keys.
+
+    A key is led by some node of its first group, another one each turn. Large groups tend to be first.
+    """
+    named = labelled_keys(common, labels)
+    first = named.groupBy("key").agg(
+        F.min(F.struct("label", F.xxhash64("node", F.lit(turn)).alias("order"), "node")).alias("lead"), F.max("label").alias("last")
+    ).where("lead.label != last")
+    led = named.join(first, "key").where("label != lead.label")
+    counts = led.groupBy(F.col("lead.node").alias("a"), F.col("node").alias("b")).count()
+    open_leaders = possible(counts.select("a", "b", "count"), nodes)
+    return open_leaders.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
 
 
 def possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose points don't rule out that they are similar."""
+    """The pairs ``a, b``, with their ``count``, whose points don't rule out that they are similar."""
     first, second = (nodes.select(F.col("node").alias(x), F.struct("n", "point").alias(f"{x}_")) for x in ("a", "b"))
     full = pairs.join(first, "a").join(second, "b").where(
         f"100 * least(a_.n, b_.n) >= {SIMILAR} * greatest(a_.n, b_.n)"
-    ).select("a", "b", "a_.n", "a_.point", F.col("b_.n").alias("m"), F.col("b_.point").alias("other"))
+    ).select("a", "b", "count", "a_.n", "a_.point", F.col("b_.n").alias("m"), F.col("b_.point").alias("other"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for n, one, m, two in zip(*(batch.column(name).to_pylist() for name in ("n", "point", "m", "other")), strict=True):
-                both = points([one, two], min(len(one), len(two)))
+                both = points([one, two], np.array([n, m]), min(len(one), len(two)))
                 keep.append(bool(both.min(axis=0).sum() >= _needed(n, m)))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["a", "b", "count"]).filter(pa.array(keep, pa.bool_()))
 
-    return full.mapInArrow(run, "a long, b long")
+    return full.mapInArrow(run, "a long, b long, count long")
 
 
 def packed_texts(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -241,33 +281,50 @@ class Tree:
         return query, box
 
 
-def compare(label: np.ndarray, node: np.ndarray, n: np.ndarray, side: np.ndarray, data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of nodes with different labels that no tree rules out; rows of sides 0 and 1 only meet each other.
+def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of nodes with different labels that share a key and that no tree rules out.
 
-    Similar sets have equally many groups, or one has twice as many.
+    Rows of sides 0 and 1 only meet each other. Similar sets have points of one width, or one has twice
+    the other's. Each pair is found at the first key that it shares.
     """
-    a, b, groups = [], [], np.array([len(row) for row in data])
-    for width in np.unique(groups):
-        small, large = np.flatnonzero(groups == width), np.flatnonzero((groups == width) | (groups == 2 * width))
-        if len(large) < 2 or (label[large] == label[large[0]]).all():
-            continue
-        large = large[np.argsort(n[large], kind="stable")]
-        tree = Tree(points([data[i] for i in large], width), n[large])
-        q, p = tree.search(points([data[i] for i in small], width), n[small])
-        q, p = small[q], large[p]
-        keep = (label[q] != label[p]) & ((side[q] == 2) | (side[q] != side[p])) & ((q < p) | (groups[p] != width))
-        a.append(np.minimum(node[q[keep]], node[p[keep]]))
-        b.append(np.maximum(node[q[keep]], node[p[keep]]))
+    label, node, n, side = (table.column(name).to_numpy() for name in ("label", "node", "n", "side"))
+    if (label == label[0]).all():
+        return (np.zeros(0, np.int64),) * 2
+    data, key = table.column("point").to_pylist(), table.column("key")[0].as_py()
+    widths, lists = np.array([len(row) for row in data]), table.column("keys").to_pylist()
+    earlier = np.full((len(data), KEYS), key)
+    for i, keys in enumerate(lists):
+        earlier[i, : len(keys)] = np.minimum(keys, key)
+    a, b = [], []
+    for width in np.unique(widths):
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
+        rows = rows[np.argsort(n[rows], kind="stable")]
+        fine = points([data[i] for i in rows], n[rows], width)
+        rough, small = coarse(fine), np.flatnonzero(widths[rows] == width)
+        q, p = Tree(rough, n[rows]).search(rough[small], n[rows][small])
+        q = small[q]
+        i, j = rows[q], rows[p]
+        keep = (label[i] != label[j]) & ((side[i] == 2) | (side[i] != side[j])) & ((q < p) | (widths[j] != width))
+        q, p = q[keep], p[keep]
+        step = max(1, (1 << 21) // max(fine.shape[1], KEYS * KEYS))
+        for start in range(0, len(q), step):
+            x, y = q[start : start + step], p[start : start + step]
+            i, j = rows[x], rows[y]
+            near = np.minimum(fine[x], fine[y]).sum(axis=1, dtype=np.int64) >= _needed(n[i], n[j])
+            i, j = i[near], j[near]
+            met = ((earlier[i][:, :, None] == earlier[j][:, None]) & (earlier[i] < key)[:, :, None]).any(axis=(1, 2))
+            a.append(np.minimum(node[i], node[j])[~met])
+            b.append(np.maximum(node[i], node[j])[~met])
     return (np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, np.int64),) * 2
 
 
 def open_pairs(common: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs of nodes with different labels that share a key and that no tree rules out."""
-    named = common.select("key", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    named = labelled_keys(common, labels)
     split = named.groupBy("key").agg(
         F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size")
     ).where("low != high").select("key", F.when(F.col("size") > BLOCK, F.ceil(F.col("size") / (4 * BLOCK))).otherwise(0).alias("parts"))
-    rows = named.join(split, "key").join(nodes.select("node", "n", "point"), "node")
+    rows = named.join(split, "key").join(nodes.select("node", "n", "point", "keys"), "node")
     # A frequent key's nodes meet those of their own and the next width, part by part.
     meetings = F.expr("""
         if(parts = 0, array(named_struct('width', 0, 'i', 0L, 'j', 0L, 'side', 2)), flatten(transform(sequence(0L, parts - 1), o -> array(
@@ -276,7 +333,7 @@ def open_pairs(common: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFr
             named_struct('width', width div 2 + 1, 'i', o, 'j', part, 'side', 1)))))
     """)
     placed = rows.withColumns({"width": F.length("point"), "part": F.expr("if(parts = 0, 0L, pmod(xxhash64(node), parts))")})
-    dealt = placed.withColumn("at", F.explode(meetings)).select("key", "at.width", "at.i", "at.j", "at.side", "label", "node", "n", "point")
+    dealt = placed.withColumn("at", F.explode(meetings)).select("key", "at.width", "at.i", "at.j", "at.side", "label", "node", "n", "point", "keys")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -290,14 +347,12 @@ def open_pairs(common: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFr
             yield found(pa.Table.from_batches([held]), [0, held.num_rows])
 
     def found(table: pa.Table, cuts: list[int]) -> pa.RecordBatch:
-        columns = [table.column(name).to_numpy() for name in ("label", "node", "n", "side")]
-        data = table.column("point").slice(0, cuts[-1]).to_pylist()
-        pairs = [compare(*(c[i:j] for c in columns), data[i:j]) for i, j in zip(cuts, cuts[1:], strict=False) if j - i > 1]
+        pairs = [compare(table.slice(i, j - i)) for i, j in zip(cuts, cuts[1:], strict=False) if j - i > 1]
         a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*pairs, strict=True) if pairs else ([], [])))
         return pa.RecordBatch.from_pydict({"a": a, "b": b})
 
     ordered = dealt.repartition("key", "width", "i", "j").sortWithinPartitions("key", "width", "i", "j")
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+    return ordered.mapInArrow(run, "a long, b long")
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -316,14 +371,15 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         ).select("node", "doc_id", "set.*"), "nodes",
     )
     common = work.stage(common_keys(nodes), "common")
-    # First each node is compared with the one that leads most of its keys, then what is left.
-    leaders = common.where("node != leader").groupBy("node", "leader").count()
-    nearest = leaders.groupBy(F.col("node").alias("b")).agg(F.max_by("leader", F.struct("count", "leader")).alias("a"))
-    near = work.stage(possible(nearest, nodes), "near")
-    stars = work.stage(linked(near, packed_texts(docs, near, nodes)), "stars")
-    labels = work.stage(components(stars, work), "labels")
+    # First each node is compared with one that leads its keys, a few times over, then with all that are left.
+    links, labels = None, None
+    for turn in range(TURNS):
+        near = work.stage(nearest_leaders(common, labels, nodes, turn), "near")
+        stars = work.stage(linked(near, packed_texts(docs, near, nodes)), "stars")
+        links = links.union(stars) if links else stars
+        labels = work.stage(components(links, work), "labels")
     rest = work.stage(open_pairs(common, labels, nodes), "open-pairs")
-    links = stars.union(linked(rest, packed_texts(docs, rest, nodes)))
+    links = links.union(linked(rest, packed_texts(docs, rest, nodes)))
     groups = components(links, work)
 
     labelled = known.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
