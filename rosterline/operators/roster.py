@@ -118,17 +118,21 @@ def _key_value() -> Column:
     )
 
 
-def dedup_roster(applied: DataFrame, keys: DataFrame) -> DataFrame:
+def dedup_roster(applied: DataFrame, keys: DataFrame, null_keys: str = "merge") -> DataFrame:
     """One row per person within each workbook, the best status first.
 
     Rows with equal key values (exact, case-sensitive) form a group; rows with
-    no value in the key column form one group too.  Each group keeps the row
+    no value in the key column form one group too, or all stay if ``null_keys``
+    is "keep".  Each group keeps the row
     with the lowest (status rank, pick_order, row_idx).  Workbooks without any
     key keep all rows.  Whole rows are kept, never merged.
     """
     rows = applied.join(keys, "file_id", "inner").withColumn("status_rank", status_rank(F.col("active_status")))
-    passthrough = rows.filter(F.col("key_column").isNull()).drop("key_column")
-    keyed = rows.filter(F.col("key_column").isNotNull()).withColumn("key_value", _key_value())
+    if null_keys not in ("merge", "keep"):
+        raise ValueError(f"null_keys must be 'merge' or 'keep', not {null_keys!r}")
+    apart = F.col("key_column").isNull() if null_keys == "merge" else _key_value().isNull()
+    passthrough = rows.filter(apart).drop("key_column")
+    keyed = rows.filter(~apart).withColumn("key_value", _key_value())
     payload = [c for c in applied.columns if c not in ("file_id",)]
     order = F.struct(
         F.col("status_rank").alias("status_rank"), F.col("pick_order").alias("o_pick"),

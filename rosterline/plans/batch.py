@@ -239,7 +239,7 @@ class RosterBatch:
 
     @cached_property
     def survivors(self) -> DataFrame:
-        return self._keep(R.dedup_roster(self.applied, self.dedup_keys))
+        return self._keep(R.dedup_roster(self.applied, self.dedup_keys, self.rules.null_keys))
 
     @cached_property
     def roster(self) -> DataFrame:

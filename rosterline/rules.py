@@ -56,6 +56,9 @@ OTHER_STATUS_RANK = 9
 class Rules:
     """Tunable roster-ingest rules.  The defaults reproduce the standard behaviour."""
 
+    # --- people without a value in their workbook's key column: "merge" or "keep" them
+    null_keys: str = "merge"
+
     # --- value tests -------------------------------------------------------
     email: str = r"(?i)^[A-Z0-9._%+\-]+@[A-Z0-9.\-]+\.[A-Z]{2,}$"
     srt_min_digits: int = 13
