@@ -7,7 +7,7 @@ points applies this bound to whole boxes of documents at once; pairs that surviv
 One tree over a whole corpus would have to compare almost everything with everything, because texts of like
 size have like points. So there is one small tree for each of the shingles with a document's smallest
 hashes. Two similar documents have one of these in common: always if they are short, else but for a chance
-of one in 2^64, that of two texts with the same hash. Documents that are already known to be in one group
+of one in 2^48. Documents that are already known to be in one group
 are not compared again, which keeps large families of copies cheap.
 """
 
@@ -29,8 +29,9 @@ SHINGLE = 5
 #: Two documents are linked if they share at least so many hundredths of their shingles.
 SIMILAR = 75
 #: Shingles by which a document is found. Each of the smallest in two similar sets is common to both with a
-#: chance of three quarters or more, so all of them fail with one of 4^-32 at most.
-KEYS = 32
+#: chance of three quarters or more. So the first common one follows less than 24 others of the two sets, but
+#: for a chance of 4^-24, and always if they have less than 168 shingles together.
+KEYS = 24
 #: Documents of one shingle that are compared in one piece; more are dealt out by size and in parts.
 BLOCK = 2048
 #: Times that each node is compared with a leader before all open pairs are.
@@ -111,7 +112,8 @@ def profile(docs: DataFrame) -> DataFrame:
         hashes = WordHashes()
         for batch in slices(batches):
             sets = [shingles(text, hashes) for text in batch.column("text").to_pylist()]
-            keys = [s[: min(KEYS, len(s) - -(-SIMILAR * len(s) // 100) + 1)].view(np.int64) for s in sets]
+            # Signed numbers in the order of the hashes.
+            keys = [(s[: min(KEYS, len(s) - -(-SIMILAR * len(s) // 100) + 1)] ^ np.uint64(1 << 63)).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([identity(s) for s in sets], pa.int64()),
@@ -175,16 +177,16 @@ def packed_texts(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFra
     """
     wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
-    rows = wanted.select(F.floor(spot / 4096).alias("block"), (spot % 4096).alias("bit")).groupBy("block").agg(
-        F.collect_set("bit").alias("bits")
+    pieces = wanted.select(F.floor(spot / 32768).alias("piece"), (spot % 32768).alias("bit")).groupBy("piece").agg(
+        F.bitmap_construct_agg("bit").alias("bits")
     )
-    bitmap = np.zeros(1 << 24, bool)
-    for row in rows.toLocalIterator():  # 4,096 rows of 4,096 numbers at most
-        bitmap[row.block * 4096 + np.array(row.bits)] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+    bitmap = np.zeros((512, 4096), np.uint8)
+    for row in pieces.collect():  # 512 rows of 4,096 bytes at most
+        bitmap[row.piece] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap.tobytes())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bits, packer = WordHashes(), np.unpackbits(shared.value).view(bool), zstandard.ZstdCompressor(1)
+        hashes, bits, packer = WordHashes(), np.unpackbits(np.frombuffer(shared.value, np.uint8), bitorder="little").view(bool), zstandard.ZstdCompressor(1)
         for batch in slices(batches):
             texts = batch.filter(pa.array(bits[batch.column("spot").to_numpy()])).column("text").to_pylist()
             yield pa.RecordBatch.from_pydict({
@@ -285,7 +287,8 @@ def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of nodes with different labels that share a key and that no tree rules out.
 
     Rows of sides 0 and 1 only meet each other. Similar sets have points of one width, or one has twice
-    the other's. Each pair is found at the first key that it shares.
+    the other's. Each pair is found at the first key that it shares. One of the two has few smaller keys
+    then, so only such nodes are looked up in the tree.
     """
     label, node, n, side = (table.column(name).to_numpy() for name in ("label", "node", "n", "side"))
     if (label == label[0]).all():
@@ -295,16 +298,18 @@ def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     earlier = np.full((len(data), KEYS), key)
     for i, keys in enumerate(lists):
         earlier[i, : len(keys)] = np.minimum(keys, key)
+    place = (earlier < key).sum(axis=1)
     a, b = [], []
     for width in np.unique(widths):
         rows = np.flatnonzero((widths == width) | (widths == 2 * width))
         rows = rows[np.argsort(n[rows], kind="stable")]
         fine = points([data[i] for i in rows], n[rows], width)
-        rough, small = coarse(fine), np.flatnonzero(widths[rows] == width)
-        q, p = Tree(rough, n[rows]).search(rough[small], n[rows][small])
-        q = small[q]
+        rough, early = coarse(fine), np.flatnonzero(place[rows] < KEYS // 2)
+        q, p = Tree(rough, n[rows]).search(rough[early], n[rows][early])
+        q = early[q]
         i, j = rows[q], rows[p]
-        keep = (label[i] != label[j]) & ((side[i] == 2) | (side[i] != side[j])) & ((q < p) | (widths[j] != width))
+        keep = (label[i] != label[j]) & ((side[i] == 2) | (side[i] != side[j])) & ((widths[i] == width) | (widths[j] == width))
+        keep &= (place[i] + place[j] < KEYS) & ((q < p) | (place[j] >= KEYS // 2))  # each pair once
         q, p = q[keep], p[keep]
         step = max(1, (1 << 21) // max(fine.shape[1], KEYS * KEYS))
         for start in range(0, len(q), step):
