@@ -100,9 +100,15 @@ def points(data: list[bytes], sizes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def coarse(fine: np.ndarray) -> np.ndarray:
-    """The same points with a quarter of the groups."""
-    return np.column_stack([fine[:, :-1].reshape(len(fine), 4, -1).sum(axis=1, dtype=np.uint16), fine[:, -1]])
+def packed(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One bit for each number that isn't 0, in words of 64, and the sum of what exceeds these ones.
+
+    The bits that two points share and the smaller of their sums never add up to less than the smaller numbers.
+    """
+    bits = np.zeros((len(points), -(-points.shape[1] // 64) * 8), np.uint8)
+    bits[:, : -(-points.shape[1] // 8)] = np.packbits(points > 0, axis=1)
+    bits = bits.view(np.uint64)
+    return bits, points.sum(axis=1, dtype=np.int64) - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
 
 
 def profile(docs: DataFrame) -> DataFrame:
@@ -252,29 +258,47 @@ def components(edges: DataFrame, work: WorkFolder) -> DataFrame:
 
 
 class Tree:
-    """An R-tree over points; each node's box is the largest number in each group and the smallest size."""
+    """An R-tree over points; each node's box is the largest number in each group and the smallest size.
+
+    Boxes are kept as packed bits, so that their bound takes a few machine words; what they leave is
+    compared by the numbers themselves.
+    """
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
-        self.levels = [(points, sizes)]
+        self.points, self.levels = points, [(*packed(points), sizes)]
         while len(self.levels[-1][0]) > FANOUT:
-            tops, least = self.levels[-1]
-            starts = np.arange(0, len(tops), FANOUT)
-            self.levels.append((np.maximum.reduceat(tops, starts), np.minimum.reduceat(least, starts)))
+            bits, more, least = self.levels[-1]
+            starts = np.arange(0, len(bits), FANOUT)
+            self.levels.append((
+                np.bitwise_or.reduceat(bits, starts), np.maximum.reduceat(more, starts), np.minimum.reduceat(least, starts)
+            ))
 
     def search(self, points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and an indexed point that may be similar."""
-        found = [self._search(points, sizes, i, i + 256) for i in range(0, len(points), 256)]
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
-
-    def _search(self, points: np.ndarray, sizes: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-        top, step = len(self.levels[-1][0]), max(1, (1 << 20) // points.shape[1])
-        query, box = (x.ravel() for x in np.indices((len(points[start:stop]), top)))
+        bits, more = packed(points)
+        found = [self._search(bits, more, sizes, i, i + 256) for i in range(0, len(points), 256)]
+        query, place = (np.concatenate([np.zeros(0, int), *x]) for x in (zip(*found, strict=True) if found else ([], [])))
+        keep, step = np.zeros(len(query), bool), max(1, (1 << 20) // points.shape[1])
+        for i in range(0, len(query), step):
+            q, p = query[i : i + step], place[i : i + step]
+            shared = np.minimum(points[q], self.points[p]).sum(axis=1, dtype=np.int64)
+            keep[i : i + step] = shared >= _needed(sizes[q], self.levels[0][2][p])
+        return query[keep], place[keep]
+
+    def _search(
+        self, bits: np.ndarray, more: np.ndarray, sizes: np.ndarray, start: int, stop: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        top, step = len(self.levels[-1][0]), max(1, (1 << 18) // bits.shape[1])
+        query, box = (x.ravel() for x in np.indices((len(bits[start:stop]), top)))
         query += start
-        for level, (tops, least) in reversed([*enumerate(self.levels)]):
+        for level, (tops, most, least) in reversed([*enumerate(self.levels)]):
+            near = SIMILAR * least[box] <= 100 * sizes[query]
+            query, box = query[near], box[near]
             keep = np.zeros(len(query), bool)
             for i in range(0, len(query), step):
                 q, b = query[i : i + step], box[i : i + step]
-                keep[i : i + step] = np.minimum(points[q], tops[b]).sum(axis=1, dtype=np.int32) >= _needed(sizes[q], least[b])
+                shared = np.bitwise_count(bits[q] & tops[b]).sum(axis=1, dtype=np.int64) + np.minimum(more[q], most[b])
+                keep[i : i + step] = shared >= _needed(sizes[q], least[b])
             query, box = query[keep], box[keep]
             if level:
                 below = len(self.levels[level - 1][0])
@@ -291,32 +315,29 @@ def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     then, so only such nodes are looked up in the tree.
     """
     label, node, n, side = (table.column(name).to_numpy() for name in ("label", "node", "n", "side"))
-    if (label == label[0]).all():
+    order = np.sort(n)
+    if (label == label[0]).all() or (SIMILAR * order[1:] > 100 * order[:-1]).all():  # no two have like sizes
         return (np.zeros(0, np.int64),) * 2
     data, key = table.column("point").to_pylist(), table.column("key")[0].as_py()
-    widths, lists = np.array([len(row) for row in data]), table.column("keys").to_pylist()
+    widths, keys = np.array([len(row) for row in data]), table.column("keys").combine_chunks()
     earlier = np.full((len(data), KEYS), key)
-    for i, keys in enumerate(lists):
-        earlier[i, : len(keys)] = np.minimum(keys, key)
+    earlier[np.arange(KEYS) < keys.value_lengths().to_numpy()[:, None]] = np.minimum(keys.flatten().to_numpy(), key)
     place = (earlier < key).sum(axis=1)
     a, b = [], []
     for width in np.unique(widths):
         rows = np.flatnonzero((widths == width) | (widths == 2 * width))
         rows = rows[np.argsort(n[rows], kind="stable")]
         fine = points([data[i] for i in rows], n[rows], width)
-        rough, early = coarse(fine), np.flatnonzero(place[rows] < KEYS // 2)
-        q, p = Tree(rough, n[rows]).search(rough[early], n[rows][early])
+        early = np.flatnonzero(place[rows] < KEYS // 2)
+        q, p = Tree(fine, n[rows]).search(fine[early], n[rows][early])
         q = early[q]
         i, j = rows[q], rows[p]
         keep = (label[i] != label[j]) & ((side[i] == 2) | (side[i] != side[j])) & ((widths[i] == width) | (widths[j] == width))
         keep &= (place[i] + place[j] < KEYS) & ((q < p) | (place[j] >= KEYS // 2))  # each pair once
         q, p = q[keep], p[keep]
-        step = max(1, (1 << 21) // max(fine.shape[1], KEYS * KEYS))
+        step = (1 << 21) // (KEYS * KEYS)
         for start in range(0, len(q), step):
-            x, y = q[start : start + step], p[start : start + step]
-            i, j = rows[x], rows[y]
-            near = np.minimum(fine[x], fine[y]).sum(axis=1, dtype=np.int64) >= _needed(n[i], n[j])
-            i, j = i[near], j[near]
+            i, j = rows[q[start : start + step]], rows[p[start : start + step]]
             met = ((earlier[i][:, :, None] == earlier[j][:, None]) & (earlier[i] < key)[:, :, None]).any(axis=(1, 2))
             a.append(np.minimum(node[i], node[j])[~met])
             b.append(np.maximum(node[i], node[j])[~met])
