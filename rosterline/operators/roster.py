@@ -143,6 +143,24 @@ def dedup_roster(applied: DataFrame, keys: DataFrame, null_keys: str = "merge")
     return winners.unionByName(passthrough.select(*winners.columns))
 
 
+def status_conflicts(applied: DataFrame, keys: DataFrame) -> DataFrame:
+    """People whom one workbook lists with different statuses, and the status that its roster keeps.
+
+    A person is a value in the workbook's key column; rows without one are left out. ``statuses``
+    are ordered from the best, which deduplication keeps.
+    """
+    rows = applied.join(keys, "file_id").withColumn("person", _key_value()).where("person is not null")
+    ranked = F.struct(status_rank(F.col("active_status")).alias("rank"), F.col("active_status").alias("status"))
+    people = rows.groupBy("file_id", "key_column", "person").agg(
+        F.array_sort(F.collect_set(ranked)).getField("status").alias("statuses"),
+        F.count("*").alias("n_rows"),
+        F.array_sort(F.collect_set("source_sheet")).alias("source_sheets"),
+    )
+    return people.where(F.size("statuses") > 1).select(
+        "file_id", "key_column", "person", "statuses", F.col("statuses")[0].alias("kept_status"), "n_rows", "source_sheets"
+    )
+
+
 def order_by_status(applied: DataFrame, survivors: DataFrame, block: int = 4096) -> DataFrame:
     """Status rank of every projected row and its position in its workbook's output.
 

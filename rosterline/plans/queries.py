@@ -303,6 +303,12 @@ def dedup_roster(spark, folder):
     return batch_for(spark, folder).survivors.select("file_id", "sheet_idx", "row_idx", "active_status")
 
 
+def status_conflicts(spark, folder):
+    """People whom one workbook lists with different statuses, and the status its roster keeps."""
+    b = batch_for(spark, folder)
+    return R.status_conflicts(b.applied, b.dedup_keys)
+
+
 def order_by_status(spark, folder):
     return batch_for(spark, folder).order
 

@@ -38,3 +38,17 @@ def test_people_without_a_key_merge_or_stay(spark):
     keys = R.dedup_key(applied)
     left = lambda how: sorted(r.full_name for r in R.dedup_roster(applied, keys, how).collect())
     assert left("merge") == ["P0", "P2"] and left("keep") == ["P0", "P2", "P3"]
+
+
+def test_people_with_different_statuses(spark):
+    rows = [
+        (1, "a@x.example", "removed", "Termed"), (1, "a@x.example", "active", "Active"), (1, "a@x.example", "removed", "Termed"),
+        (1, "b@x.example", "active", "Active"), (1, None, "active", "Active"), (1, None, "removed", "Termed"),
+        (2, "a@x.example", "on_hold", "Roster"), (3, None, "active", "Roster"), (3, None, "removed", "Roster"),
+    ]
+    applied = spark.createDataFrame(
+        [(f, e, None, None, s, sheet) for f, e, s, sheet in rows],
+        "file_id long, email string, srt_id string, contributor_project_id string, active_status string, source_sheet string",
+    )
+    found = [tuple(r) for r in R.status_conflicts(applied, R.dedup_key(applied)).collect()]
+    assert found == [(1, "email", "a@x.example", ["active", "removed"], "active", 3, ["Active", "Termed"])]
