@@ -7,7 +7,7 @@ points applies this bound to whole boxes of documents at once; pairs that surviv
 One tree over a whole corpus would have to compare almost everything with everything, because texts of like
 size have like points. So there is one small tree for each of the shingles with a document's smallest
 hashes. Two similar documents have one of these in common: always if they are short, else but for a chance
-of one in 2^48. Documents that are already known to be in one group
+of one in 2^64. Documents that are already known to be in one group
 are not compared again, which keeps large families of copies cheap.
 """
 
@@ -29,9 +29,9 @@ SHINGLE = 5
 #: Two documents are linked if they share at least so many hundredths of their shingles.
 SIMILAR = 75
 #: Shingles by which a document is found. Each of the smallest in two similar sets is common to both with a
-#: chance of three quarters or more. So the first common one follows less than 24 others of the two sets, but
-#: for a chance of 4^-24, and always if they have less than 168 shingles together.
-KEYS = 24
+#: chance of three quarters or more. So the first common one follows less than 32 others of the two sets, but
+#: for a chance of 4^-32, and always if they have less than 224 shingles together.
+KEYS = 32
 #: Documents of one shingle that are compared in one piece; more are dealt out by size and in parts.
 BLOCK = 2048
 #: Times that each node is compared with a leader before all open pairs are.
