@@ -88,14 +88,15 @@ def point(found: np.ndarray) -> bytes:
 def points(data: list[bytes], sizes: np.ndarray, width: int) -> np.ndarray:
     """Points as rows of four groups for each byte of ``width``; those of twice the width are folded.
 
-    One more number counts the shingles that two bits per group left out, so that the smaller numbers
-    of two points never add up to less than what the sets share.
+    A folded number stops at 3 as well, so that a set has the same point whichever width it came in. One
+    more number counts the shingles that this left out, so that the smaller numbers of two points never
+    add up to less than what the sets share.
     """
     out = np.empty((len(data), 4 * width + 1), np.uint16)
     for i, row in enumerate(data):
         packed = np.frombuffer(row, np.uint8)
         groups = np.concatenate([packed & 3, packed >> 2 & 3, packed >> 4 & 3, packed >> 6])
-        out[i, :-1] = groups.reshape(-1, 4 * width).sum(axis=0)
+        out[i, :-1] = groups.reshape(-1, 4 * width).sum(axis=0).clip(max=3)
     out[:, -1] = np.minimum(sizes - out[:, :-1].sum(axis=1, dtype=np.int64), 65535)
     return out
 

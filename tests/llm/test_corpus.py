@@ -48,6 +48,19 @@ def test_tree_loses_no_similar_pair():
     assert want[q, p].all() and len(set(zip(q.tolist(), p.tolist()))) == want.sum()
 
 
+@pytest.mark.parametrize(("small", "large", "both"), [(30, 33, 27), (32, 38, 30), (64, 69, 57), (128, 131, 111), (512, 517, 441)])
+def test_points_of_two_widths_keep_pairs_at_the_threshold(small, large, both):
+    assert 100 * both == similar.SIMILAR * (small + large - both)
+    rng = np.random.default_rng(small + large)
+    for _ in range(300):
+        codes = rng.integers(0, 1 << 63, small + large - both, dtype=np.uint64)
+        sets, sizes = [codes[:small], codes[small - both :]], np.array([small, large])
+        data = [similar.point(found) for found in sets]
+        fine = similar.points(data, sizes, min(map(len, data)))
+        assert fine.min(axis=0).sum() >= both
+        assert len(similar.Tree(fine[1:], sizes[1:]).search(fine[:1], sizes[:1])[0]) == 1
+
+
 def test_search_equals_brute_force_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 8]) for i in range(300)]
