@@ -63,5 +63,5 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the passages of three and more lines that occurred before."""
+    """All documents without the passages that occurred before."""
     return lines.drop_repeated_lines(_table(spark, folder, "documents"))

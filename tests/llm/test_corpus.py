@@ -185,6 +185,18 @@ def test_repeated_passages_go_but_the_first_stays(spark):
     assert [text[i + 3] for i in range(len(ODD))] == ODD
 
 
+def test_repeated_passages_of_one_and_two_lines_go(spark):
+    long, half, other = words(60, 60), words(61, 30), words(62, 25)
+    texts = [
+        f"a\n{long}\nb\nc\n{half}\n\n{other}\nd", f"e\n {long}\nf", f"g\n{half}\n{other}\nh", f"i\n{half}\nj", long,
+        "three short words\nhere", "three short words\nhere", "\u6587" * 400, "k\n" + "\u6587" * 400, f"{long}\n{half}",
+    ]
+    got = {r.doc_id: (r.text, r.n_removed) for r in lines.drop_repeated_lines(docs(spark, texts)).collect()}
+    assert [got[i] for i in range(10)] == [
+        (texts[0], 0), ("e\nf", 1), ("g\nh", 2), (texts[3], 0), ("", 1), (texts[5], 0), ("", 2), (texts[7], 0), ("k", 1), (half, 1),
+    ]
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).where("doc_id < 0")
     items = spark.createDataFrame([], "item_id string, text string")
