@@ -58,7 +58,8 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The slots of the mix in order: ``slot``, the source's ``number`` and the ``block`` it takes.
 
     A source gets as many slots as its target has blocks, the last one perhaps cut short. Where the
-    sequence leaves a source short of that, by a few slots at most, these follow at the end.
+    sequence leaves a source short of that, by a few slots at most, these follow at the end. Where it gives
+    one too many, their numbers are left out. No two blocks have the same slot.
     """
     need = targets.select("number", F.ceil(F.floor("target") / block_words).alias("need")).where("need > 0")
     upto = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -77,70 +78,109 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     )
     counts = owned.groupBy("number").agg(F.count("*").alias("got"))
     short = need.join(counts, "number", "left").withColumn("got", F.coalesce("got", F.lit(0))).where("got < need")
-    rest = short.select(
-        (F.lit(total) + F.col("number")).alias("slot"), "number", F.explode(F.sequence("got", F.col("need") - 1)).alias("block")
-    )
+    missing = F.sum(F.col("need") - F.col("got")).over(upto)
+    rest = short.withColumn("upto", missing).select(
+        "need", "upto", "number", F.explode(F.sequence("got", F.col("need") - 1)).alias("block")
+    ).select((F.lit(total) + F.col("upto") - F.col("need") + F.col("block")).alias("slot"), "number", "block")
     return ranked.where("block < need").select("slot", "number", "block").unionByName(rest)
 
 
-def mix(rows: DataFrame, keys: list[str], block_words: int = BLOCK_WORDS) -> DataFrame:
-    """How many words of each row the mix takes on each reading of its source.
-
-    ``rows`` has ``source``, ``size`` in words, and ``keys``, which fix the shuffled order. Returned are
-    these, ``source_size``, ``target``, ``first`` and ``second``: words taken on the first and second
-    reading, from the start of the text. Rows without words are kept and give nothing.
-    """
-    work = WorkFolder(rows.sparkSession)
-    targets = work.stage(source_targets(rows), "targets")
+def place(rows: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
+    """The rows with their source's columns and ``__start``, their place in its shuffled stream of words."""
     named = targets.withColumnRenamed("source", "__source")
     known = rows.join(named, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
     spot = F.xxhash64(*keys, F.lit("mix"))
     dealt = known.withColumn("__spot", spot).withColumn("__cell", F.pmod("__spot", F.lit(CELLS)))
-    placed = running_start(dealt, ["number"], "__cell", ["__spot", *keys], "size", "__start")
+    return running_start(dealt, ["number"], "__cell", ["__spot", *keys], "size", "__start")
+
+
+def pieces(placed: DataFrame, keys: list[str], targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """One row for each piece of a text that the mix takes; by ``slot`` and ``offset`` they are in its order.
 
+    ``offset`` counts the words of the slot before the piece. The piece has the words from ``first_word`` up
+    to, but without, ``end_word`` of its text, on the first ``reading`` of the source, 0, or the second, 1.
+    """
     readings = placed.where("size > 0").select(
-        "number", "__start", "size", "target", F.posexplode(F.array(F.lit(0).cast("long"), F.col("source_size"))).alias("pass", "shift")
+        *keys, "number", "__start", "size", "target",
+        F.posexplode(F.array(F.lit(0).cast("long"), F.col("source_size"))).alias("reading", "shift"),
     )
     begin = F.col("__start") + F.col("shift")
     spans = readings.select(
-        "number", "__start", "pass", begin.alias("begin"), F.least(begin + F.col("size"), F.floor("target")).alias("end")
+        *keys, "number", "__start", "reading", begin.alias("begin"),
+        F.least(begin + F.col("size"), F.floor("target")).alias("end"),
     ).where("begin < end")
     first, last = F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words)
-    pieces = spans.withColumn("block", F.explode(F.sequence(first, last)))
-    words = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
-    taken = pieces.join(schedule(targets, block_words), ["number", "block"]).groupBy("number", "__start").agg(
-        F.sum(F.when(F.col("pass") == 0, words).otherwise(0)).alias("first"),
-        F.sum(F.when(F.col("pass") == 1, words).otherwise(0)).alias("second"),
+    cut = spans.withColumn("block", F.explode(F.sequence(first, last)))
+    start, stop = F.greatest("begin", F.col("block") * block_words), F.least("end", (F.col("block") + 1) * block_words)
+    return cut.join(schedule(targets, block_words), ["number", "block"]).select(
+        "slot", (start - F.col("block") * block_words).alias("offset"), *keys, "number", "__start", "reading",
+        (start - F.col("begin")).alias("first_word"), (stop - F.col("begin")).alias("end_word"),
+    )
+
+
+def mix(rows: DataFrame, keys: list[str], block_words: int = BLOCK_WORDS) -> DataFrame:
+    """How many words of each row the mix takes on each reading of its source, and from which slot on.
+
+    ``rows`` has ``source``, ``size`` in words, and ``keys``, which fix the shuffled order. Returned are
+    these, ``source_size``, ``target``, ``first`` and ``second``: words taken on the first and second
+    reading, from the start of the text, and ``first_slot`` and ``second_slot``, where each reading begins
+    in the mix. Rows without words are kept and give nothing; what isn't taken has no slot.
+    """
+    targets = WorkFolder(rows.sparkSession).stage(source_targets(rows), "targets")
+    placed = place(rows, keys, targets)
+    words, again = F.col("end_word") - F.col("first_word"), F.col("reading") == 1
+    starts = F.when(F.col("first_word") == 0, F.col("slot"))
+    taken = pieces(placed, keys, targets, block_words).groupBy("number", "__start").agg(
+        F.sum(F.when(~again, words).otherwise(0)).alias("first"), F.sum(F.when(again, words).otherwise(0)).alias("second"),
+        F.min(F.when(~again, starts)).alias("first_slot"), F.min(F.when(again, starts)).alias("second_slot"),
     )
     # Within a source, a row with words is the only one that starts at its place.
     joined = placed.join(taken, ["number", "__start"], "left")
     counted = [F.when(F.col("size") > 0, F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in ("first", "second")]
-    return joined.select(*rows.columns, "source_size", "target", *counted)
+    slots = [F.when(F.col("size") > 0, F.col(c)).alias(c) for c in ("first_slot", "second_slot")]
+    return joined.select(*rows.columns, "source_size", "target", *counted, *slots)
+
+
+def document_pieces(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix itself: ``slot, offset, doc_id, source, reading, first_word, end_word`` for each piece."""
+    work = WorkFolder(docs.sparkSession)
+    rows = work.stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    targets = work.stage(source_targets(rows), "targets")
+    placed = place(rows, ["doc_id"], targets)
+    return pieces(placed, ["doc_id", "source"], targets, block_words).drop("number", "__start")
 
 
 def document_mix(docs: DataFrame) -> DataFrame:
-    """For every document its size, its source's size and target, and the words that the mix takes."""
+    """For every document its size, its source's size and target, the words that the mix takes, and its slot.
+
+    ``first_slot`` is where the document first begins in the mix; null if the mix takes nothing of it.
+    """
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     rows = WorkFolder(docs.sparkSession).stage(rows, "sizes")
     return mix(rows, ["doc_id"]).select(
-        "doc_id", "size", "source_size", "target", (F.col("first") + F.col("second")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("first") + F.col("second")).alias("taken"),
+        F.least("first_slot", "second_slot").alias("first_slot"),
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, with their columns: one row for each reading that takes any words.
 
+    ``slot``, which replaces a column of this name, is where the reading begins: it gives the mix's order.
     A text of which the mix takes a part is cut after that many words. Documents without words are left
     out, as are those that lie beyond their source's target. Rows that repeat id and text fare alike.
     """
+    docs = docs.drop("slot")
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
     rows = WorkFolder(docs.sparkSession).stage(rows, "sizes")
     taken = mix(rows, ["doc_id", "text_hash"]).where("first + second > 0").groupBy("doc_id", "text_hash", "size").agg(
-        F.max("first").alias("first"), F.max("second").alias("second")
+        F.max(F.struct("first", "first_slot")).alias("first"), F.max(F.struct("second", "second_slot")).alias("second")
     )
     renamed = taken.select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("size").alias("__size"),
-        F.explode(F.array("first", "second")).alias("__take"),
+        F.inline(F.array(*[
+            F.struct(F.col(f"{x}.{x}").alias("__take"), F.col(f"{x}.{x}_slot").alias("slot")) for x in ("first", "second")
+        ])),
     ).where("__take > 0")
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
     joined = docs.join(renamed, same)
@@ -150,4 +190,4 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         F.col("__take") < F.col("__size"), F.expr("left(text, length(text) - length(__tail))")
     ).otherwise(F.col("text"))
     joined = joined.withColumn("__lead", lead).withColumn("__tail", F.when(F.col("__take") < F.col("__size"), tail))
-    return joined.select(*[cut.alias("text") if name == "text" else name for name in docs.columns])
+    return joined.select(*[cut.alias("text") if name == "text" else name for name in docs.columns], "slot")

@@ -58,7 +58,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of all sources at their target weights takes."""
+    """How many words of each document a mix of all sources at their target weights takes, and where they come in it."""
     return mixing.document_mix(_table(spark, folder, "documents"))
 
 

@@ -177,6 +177,27 @@ def test_mix_meets_its_targets(spark):
     assert abs(sum(len((r.text or "").split()) for r in mixed) - sum(r.taken for r in rows)) <= 2
 
 
+def test_mix_has_an_order_that_keeps_the_weights(spark):
+    frame = docs(spark, [*ODD, *(words(i, 20 + i) for i in range(80))], slot=-1)
+    rows = {r.doc_id: r for r in mixing.document_mix(frame).collect()}
+    pieces = mixing.document_pieces(frame, 16).orderBy("slot", "offset").collect()
+    taken, blocks = dict.fromkeys(rows, 0), {}
+    for r in pieces:
+        taken[r.doc_id] += r.end_word - r.first_word
+        assert blocks.setdefault(r.slot, [r.source, 0]) == [r.source, r.offset]  # slots have no gap and one source
+        blocks[r.slot][1] += r.end_word - r.first_word
+    assert taken == {i: r.taken for i, r in rows.items()} and max(size for _, size in blocks.values()) == 16
+    order = [source for source, _ in blocks.values()]
+    share = order.count("web") / len(order)
+    assert all(abs(order[i : i + 40].count("web") - 40 * share) <= 4 for i in range(len(order) - 39))
+    assert all((r.first_slot is None) == (r.taken == 0) for r in rows.values())
+    starts = {}
+    for r in mixing.document_pieces(frame).where("first_word = 0").collect():
+        starts[r.doc_id] = min(r.slot, starts.get(r.doc_id, r.slot))
+    assert starts == {i: r.first_slot for i, r in rows.items() if r.taken}
+    assert all(r.slot >= 0 for r in mixing.mixed_documents(frame).collect())
+
+
 def test_repeated_passages_go_but_the_first_stays(spark):
     passage = "first line\nsecond line\n\nthird line"
     got = lines.drop_repeated_lines(docs(spark, [f"a\n{passage}\nb", f"c\n{passage}\nd", "x\nx\nx\nx\nx", *ODD], n_lines=0))
