@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from rosterline.llm.common import slices
 
 #: A text is compressed in pieces of so many bytes, each with the dictionary anew.
 PIECE = 1024
+#: A long text gives a dictionary pieces of about so many bytes.
+SAMPLE = 128
 
 
 @dataclass
@@ -72,11 +75,36 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0] / width), float(weights[1] - weights[0] * middle / width)
 
 
+def sample(text: bytes, size: int) -> bytes:
+    """``size`` bytes of a text in pieces: one from each of equal parts of it, at a place chosen by a hash."""
+    if len(text) <= size:
+        return text
+    count, seed, pieces = -(-size // SAMPLE), xxhash.xxh3_64_digest(text), []
+    for i in range(count):
+        width = size * (i + 1) // count - size * i // count
+        start, stop = len(text) * i // count, len(text) * (i + 1) // count
+        start += xxhash.xxh3_64_intdigest(seed, i) % max(1, stop - start - width + 1)
+        pieces.append(text[start : start + width])
+    return b"".join(pieces)
+
+
+def dictionary(texts: list[bytes], size: int) -> bytes:
+    """At most ``size`` bytes from all texts: short ones whole, and equally much of each longer one."""
+    left, share = size, size
+    for i, length in enumerate(sorted(map(len, texts))):
+        share = left // (len(texts) - i)
+        if length > share:
+            break
+        left -= length
+        share = size
+    return b"".join(sample(text, share) for text in texts)
+
+
 def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2000, dictionary_bytes: int = 500_000) -> Model:
     """Build both dictionaries and the curve from about ``docs_per_label`` texts of each quality.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1), ``docs`` the texts. Half of the texts fill the
-    dictionaries, up to ``dictionary_bytes`` each, the others fit the curve.
+    dictionaries, up to ``dictionary_bytes`` each and with a part of every text; the others fit the curve.
     """
     usable = labels.where("quality in (0, 1)").select("doc_id", "quality")
     sizes = {row.quality: row["count"] for row in usable.groupBy("quality").count().collect()}
@@ -88,14 +116,12 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2000, dictio
     picked = F.broadcast(usable.where(spot < limit).withColumn("spot", spot))
     rows = docs.select("doc_id", "text").where("length(text) > 0").join(picked, "doc_id").collect()
     rows.sort(key=lambda row: (row.spot, row.doc_id))
-    content = {}
-    for quality in (1, 0):
-        texts = [row.text.encode("utf-8", "replace") for row in rows if row.quality == quality][::2]
-        share = max(1000, dictionary_bytes // max(1, len(texts)))
-        content[quality] = b"\n".join(text[:share] for text in texts)[:dictionary_bytes] or b"\n" * 8
+    texts = {
+        quality: [row.text.encode("utf-8", "replace") + b"\n" for row in rows if row.quality == quality][::2] for quality in (1, 0)
+    }
     # A longer dictionary compresses any text better, so both get the same size.
-    size = min(map(len, content.values()))
-    model = Model(content[1][:size], content[0][:size])
+    size = max(8, min(dictionary_bytes, *(sum(map(len, found)) for found in texts.values())))
+    model = Model(*(dictionary(texts[quality], size).rjust(size, b"\n") for quality in (1, 0)))
     compressors = model.compressors()
     rest = [row for quality in (1, 0) for row in [r for r in rows if r.quality == quality][1::2]]
     if rest:

@@ -167,6 +167,17 @@ def test_quality_tells_noise_from_prose(spark):
     assert scored[0] > 0.5 > scored[1] and all(0 <= s <= 1 for s in scored.values())
 
 
+def test_quality_learns_from_all_of_every_text(spark):
+    rows = [(i, f"{words(i, 1500)} {'' if i % 2 else '### %% ' * 800}", i % 2) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(table, table.drop("text"), dictionary_bytes=20_000)
+    assert len(model.good) == len(model.bad) == 20_000
+    assert model.bad.count(b"### %%") > 400 and b"#" not in model.good
+    texts = [bytes([i]) * (10 if i % 2 else 5000) for i in range(100)]
+    found = quality.dictionary(texts, 10_000)
+    assert 9_900 < len(found) <= 10_000 and set(found) == set(range(100))
+
+
 def test_mix_meets_its_targets(spark):
     texts = [*ODD, *(words(i, 20 + i) for i in range(80))]
     rows = mixing.document_mix(docs(spark, texts, target=1)).collect()
