@@ -90,10 +90,11 @@ class Model:
         """The best sequence of languages, one number for each word."""
         scores = self.word_scores(words)
         best = int(scores.sum(axis=0).argmax())
-        # Leaving the best language pays only if some run of words gains more than one switch costs.
+        # A path with other languages has at least one switch for every two runs of words in them. So it
+        # pays only if some run gains more than half of what a switch costs.
         gain = np.cumsum(scores - scores[:, [best]], axis=0)
         low = np.minimum.accumulate(np.vstack([np.zeros((1, gain.shape[1])), gain[:-1]]), axis=0)
-        if (gain - low).max() <= self.switch:
+        if (gain - low).max() <= self.switch / 2:
             return np.full(len(scores), best)
         return viterbi(scores, self.switch)
 

@@ -159,6 +159,17 @@ def test_languages_and_mixed_spans(spark):
     assert value(path) == pytest.approx(max(value([n >> i & 1 for i in range(7)]) for n in range(128)))
 
 
+def test_two_languages_may_beat_a_third_that_is_best_overall(monkeypatch):
+    monkeypatch.setattr(languages.Model, "word_scores", lambda self, scores: scores)
+    model = languages.Model(["a", "b", "c"], np.zeros((0, 3)), np.zeros((0, 3), bool), 12.0)
+    scores = np.array([[2.0, -9.0, 0.0]] * 5 + [[-9.0, 2.0, 0.0]] * 5)
+    assert model.label_words(scores).tolist() == [0] * 5 + [1] * 5
+    rng = np.random.default_rng(4)
+    for _ in range(500):
+        scores = np.repeat(rng.normal(size=(3, 3)), 5, axis=0) * 2
+        assert model.label_words(scores).tolist() == languages.viterbi(scores, 12.0).tolist()
+
+
 def test_quality_tells_noise_from_prose(spark):
     rows = [(i, words(i % 7, 40) if i % 2 else "### %% " * 40, i % 2) for i in range(60)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
