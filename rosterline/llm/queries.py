@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterline.llm import archives, decontaminate, languages, lines, mixing, quality, shards, similar, token_store, vectors
+from rosterline.llm import (
+    archives, decontaminate, languages, lines, mixing, quality, repetition, shards, similar, token_store, vectors,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +67,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that occurred before."""
     return lines.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat themselves too much to be kept, with the measures behind it."""
+    return repetition.judged(_table(spark, folder, "documents"))
