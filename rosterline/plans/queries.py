@@ -29,6 +29,7 @@ from rosterline.plans.batch import RosterBatch
 from rosterline.rules import CANONICAL_COLUMNS, REPORT_COLUMNS
 from rosterline.sinks import outputs as O
 from rosterline.sources import csv_texts as CSV
+from rosterline.sources.csv_folder import merge_folder
 from rosterline.sources.tables import RosterTables, load_tables, read_table
 from rosterline.sources.xlsx import decode_workbooks
 from rosterline.sources.workbooks import DEFAULT_FOLDER, discover_workbooks, skip_processed
@@ -403,10 +404,17 @@ def merge_csv_folder(spark, folder):
 
 def write_merged(spark, folder):
     merged = CSV.merge_csv_folder(tables_for(spark, folder).csvs)
-    n = CSV.write_merged(merged, work_folder(spark, "merged") + "/merged.csv")
+    n = O.write_merged(merged, work_folder(spark, "merged"))
     return spark.range(1).select(F.lit(n).cast("long").alias("rows_written"))
 
 
+def consolidate_rosters(spark, folder):
+    """Write every workbook's roster beside the earlier exports and merge that folder of CSV files."""
+    root = work_folder(spark, "consolidated")
+    J.consolidate_rosters(batch_for(spark, folder), root)
+    return merge_folder(spark, f"{root}/files/*/*", "part-*")
+
+
 def incremental_ingest_stream(spark, folder):
     """Stream the folder's workbook listing through the ingest job and return every row it produced.
 
