@@ -26,6 +26,7 @@ from rosterline.operators import roster as R
 from rosterline.operators import sheets as S
 from rosterline.plans import jobs as J
 from rosterline.plans.batch import RosterBatch
+from rosterline.plans.history import RunHistory
 from rosterline.rules import CANONICAL_COLUMNS, REPORT_COLUMNS
 from rosterline.sinks import outputs as O
 from rosterline.sources import csv_texts as CSV
@@ -415,6 +416,16 @@ def consolidate_rosters(spark, folder):
     return merge_folder(spark, f"{root}/files/*/*", "part-*")
 
 
+def report_history(spark, folder):
+    """The reports of several runs, some started more than once, written to one history and read back."""
+    b = batch_for(spark, folder)
+    attempts = read_table(spark, folder, "run_attempts").select("run_id", "attempt", "file_id").distinct()
+    history = RunHistory(spark, work_folder(spark, "history"))
+    history.add_reports(attempts.join(b.report, "file_id"))
+    history.add_taken(attempts)
+    return history.reports()
+
+
 def incremental_ingest_stream(spark, folder):
     """Stream the folder's workbook listing through the ingest job and return every row it produced.
 
