@@ -9,6 +9,8 @@ sheets, at most ten scores.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +51,10 @@ def issues(
     validation: DataFrame,
     stats: DataFrame,
     context: DataFrame,
+    damaged: Optional[DataFrame] = None,
+    failed_choices: Optional[DataFrame] = None,
 ) -> DataFrame:
-    """Every warning raised for each workbook, with sort keys in the order a run raises them.
+    """Every warning and error raised for each workbook, with sort keys in the order a run raises them.
 
     Order: workbook-level problems; sheet-choice notes; then for each chosen
     sheet in pick order: header problems, an empty body (which ends work on
@@ -87,6 +91,11 @@ def issues(
         _issue(extracted.where("rows_out = 0"), 2, pick, 8, F.lit(1), _text("no_rows_kept")),
         _issue(extracted.where("srt_nonnull = 0"), 2, pick, 8, F.lit(2), _text("no_srt_ids")),
     ]
+    if damaged is not None:
+        about = _text("sheet_unreadable", F.col("sheet_name"), F.col("error"))
+        skipped = damaged.where("not previewed").join(discovered.select("file_id"), "file_id")
+        parts.append(_issue(skipped, 0, none, 1, F.col("sheet_idx"), about))
+        parts.append(_issue(failed_choices, 2, pick, 0, none, about, "error"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -143,7 +152,7 @@ def file_report(
     errors: DataFrame,
 ) -> DataFrame:
     """One audit row per discovered workbook, in the report's column order."""
-    first = headers.filter(F.col("pick_order") == 0).select("file_id", "header_row_idx")
+    first = headers.groupBy("file_id").agg(F.min_by("header_row_idx", "pick_order").alias("header_row_idx"))
     ch = wb_choices.select(
         "file_id", "strategy",
         F.array_join(F.transform("picks", lambda p: p["sheet_name"]), ";").alias("chosen_sheets"),
@@ -203,6 +212,26 @@ def quarantine_failures(discovered: DataFrame, non_empty: DataFrame) -> DataFram
     )
 
 
+def read_failures(files: DataFrame, damaged: DataFrame, failed_choices: DataFrame) -> DataFrame:
+    """Files and sheets that could not be read, by the ``stage`` at which that showed.
+
+    ``open``: the file is no readable workbook. ``preview``: a sheet breaks off early and counts as missing.
+    ``extract``: a chosen sheet breaks off later, which costs its rows and thus is an error.
+    """
+    def found(rows: DataFrame, stage: str, severity: str, *columns: Column) -> DataFrame:
+        return rows.select("file_id", *columns, F.lit(stage).alias("stage"), F.lit(severity).alias("severity"), F.col("error").alias("message"))
+
+    no_sheet = F.lit(None).cast("int").alias("sheet_idx"), F.lit(None).cast("string").alias("sheet_name")
+    sheet = F.col("sheet_idx"), F.col("sheet_name")
+    unopened = files.where("read_error is not null").withColumnRenamed("read_error", "error")
+    return (
+        found(unopened, "open", "warning", *no_sheet)
+        .unionByName(found(damaged.where("not previewed"), "preview", "warning", *sheet))
+        .unionByName(found(failed_choices, "extract", "error", *sheet))
+        .select("file_id", "sheet_idx", "sheet_name", "stage", "severity", "message")
+    )
+
+
 def empty_run(remaining: DataFrame) -> DataFrame:
     """The single report row of a run that finds nothing to process; no rows otherwise."""
     n = remaining.agg(F.count(F.lit(1)).alias("n"))

@@ -114,17 +114,30 @@ class RosterBatch:
         """Chosen sheets with pick_order, strategy, n_cols, default_status and file_name."""
         return S.choose_sheets(self.workbook_choices)
 
+    @cached_property
+    def failed_choices(self) -> Optional[DataFrame]:
+        """Chosen sheets whose rows can't be used, with the error; None if no sheet is known to be damaged."""
+        if self.tables.damaged is None:
+            return None
+        return self.choices.join(self.tables.damaged.select(*SHEET_KEY, "error"), SHEET_KEY)
+
+    @cached_property
+    def readable_choices(self) -> DataFrame:
+        if self.tables.damaged is None:
+            return self.choices
+        return self.choices.join(self.tables.damaged, SHEET_KEY, "left_anti")
+
     # --- header -----------------------------------------------------------------
     @cached_property
     def scan_terms(self) -> DataFrame:
         return self._keep(
-            H.row_header_terms(H.scan_rows(self.tables.grid, self.choices, self.rules), self.rules)
+            H.row_header_terms(H.scan_rows(self.tables.grid, self.readable_choices, self.rules), self.rules)
         )
 
     @cached_property
     def headers(self) -> DataFrame:
         """Chosen sheets with header_row_idx and fallback."""
-        return self._keep(H.detect_header(self.choices, self.scan_terms, self.rules))
+        return self._keep(H.detect_header(self.readable_choices, self.scan_terms, self.rules))
 
     @cached_property
     def column_names(self) -> DataFrame:
@@ -285,6 +298,7 @@ class RosterBatch:
         return RP.issues(
             self.discovered, self.workbook_choices, self.headers, self.blank_check, self.body_sheets,
             self.ambiguity, self.validation, self.extraction_stats, self.sheet_context,
+            self.tables.damaged, self.failed_choices,
         )
 
     @cached_property

@@ -32,8 +32,8 @@ from rosterline.sinks import outputs as O
 from rosterline.sources import csv_texts as CSV
 from rosterline.sources.csv_folder import merge_folder
 from rosterline.sources.tables import RosterTables, load_tables, read_table
-from rosterline.sources.xlsx import decode_workbooks
-from rosterline.sources.workbooks import DEFAULT_FOLDER, discover_workbooks, skip_processed
+from rosterline.sources.workbooks import DEFAULT_FOLDER, discover_workbooks, skip_processed, uploaded_workbooks
+from rosterline.sources.xlsx import as_tables, decode_workbooks, stacked_tables
 from rosterline.streaming import incremental as ST
 from rosterline.work import shared_root
 
@@ -451,5 +451,31 @@ def with_files(tables: RosterTables, files: DataFrame) -> RosterTables:
 
 
 def scan_workbooks(spark, folder):
-    """Cell rows of every uploaded workbook, with an error row for each file or sheet that can't be read."""
-    return decode_workbooks(read_table(spark, folder, "workbook_bytes"))
+    """Cell rows of every sound sheet of the uploaded workbooks."""
+    decoded = decode_workbooks(read_table(spark, folder, "workbook_bytes"))
+    return decoded.grid.join(decoded.sheets.where("error is null"), ["file_id", "sheet_idx"], "left_semi").select(
+        "file_id", "sheet_idx", "row_idx", "cells"
+    )
+
+
+def decoded_tables(spark, folder):
+    """The listing, sheets, grid and numbers of the uploaded workbooks, stacked into one table."""
+    files = read_table(spark, folder, "workbook_bytes")
+    return stacked_tables(files, decode_workbooks(files))
+
+
+def ingest_uploads(spark, folder):
+    """Decode all uploaded workbooks and take them through a whole run: rosters, report and the rows themselves."""
+    return J.ingest_uploads(uploads_batch(spark, folder), work_folder(spark, "uploads"))
+
+
+def upload_failures(spark, folder):
+    """Every uploaded file or sheet that could not be read, and whether it cost roster rows."""
+    b = uploads_batch(spark, folder)
+    return RP.read_failures(b.discovered, b.tables.damaged, b.failed_choices)
+
+
+def uploads_batch(spark, folder):
+    files = read_table(spark, folder, "workbook_bytes")
+    tables = as_tables(files, decode_workbooks(files))
+    return RosterBatch(tables, workbooks=uploaded_workbooks(tables.files))

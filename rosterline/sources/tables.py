@@ -39,6 +39,8 @@ class RosterTables:
     numbers: DataFrame
     csvs: Optional[DataFrame] = None
     ledger: Optional[DataFrame] = None
+    #: Sheets that could not be read to their end: file_id, sheet_idx, sheet_name, previewed, error.
+    damaged: Optional[DataFrame] = None
     #: The grid before copies were removed, where they were.
     stored_grid: Optional[DataFrame] = None
 

@@ -43,6 +43,14 @@ def discover_workbooks(
     )
 
 
+def uploaded_workbooks(files: DataFrame) -> DataFrame:
+    """All files as workbooks to consider, whatever their folder and name; columns as in ``discover_workbooks``."""
+    return files.select(
+        "file_id", "path", file_name_of(F.col("path")).alias("file_name"), "size_bytes",
+        F.col("modified").cast("timestamp").alias("modified"), "read_error", F.lit(WORKBOOK_EXTENSIONS[0]).alias("extension"),
+    )
+
+
 def readable_workbooks(discovered: DataFrame) -> DataFrame:
     """Discovered workbooks that opened and are not in the legacy format."""
     return discovered.filter(

@@ -6,7 +6,12 @@ from xml.sax.saxutils import escape
 
 from pyspark.sql import functions as F
 
-from rosterline.sources.xlsx import as_tables, decode_workbook, decode_workbooks
+from rosterline.operators.report import read_failures
+from rosterline.plans.batch import RosterBatch
+from rosterline.plans.jobs import ingest_uploads
+from rosterline.sinks.outputs import read_report_history
+from rosterline.sources.workbooks import uploaded_workbooks
+from rosterline.sources.xlsx import as_tables, decode_workbooks, stacked_tables
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -75,36 +80,84 @@ BOOK = make_xlsx([
     ("Roster", True, [
         (1, ["Full Name", "Email", None, "SRT ID", "Start", "Flag"]),
         (2, [" Ana Ode ", "ana@example.com", None, 1000000000001, ("date", 46204), True]),
-        (4, ["Bo Park", ("inline", "bo@example.com"), ("e", "#N/A"), 1000000000001.25, None, ("str", "x")]),
+        (4, ["Bo Park", ("inline", "bo@example.com"), ("e", "#N/A"), 1000000000001.25, None, ("str", "")]),
+        (5, [("str", None), 1e22, 0.00001, -3.0, ("date", 46204.75)]),
     ]),
 ])
 
-
-def test_decode_one_workbook():
-    rows = list(decode_workbook(5, BOOK))
-    assert [(r[1], r[2], r[3], r[4]) for r in rows] == [
-        (0, "Notes", False, -1), (1, "Roster", True, -1), (1, "Roster", True, 1), (1, "Roster", True, 2),
-        (1, "Roster", True, 4),
+# Written by hand: no addresses, formatted runs, a reading aid, dates from 1904, and sheet files in another order.
+ODD_SHEETS = {
+    "xl/workbook.xml": f'''<x:workbook xmlns:x="{MAIN}" xmlns:r="{REL}"><x:workbookPr date1904="1"/><x:sheets>
+        <x:sheet name="First" sheetId="9" r:id="b"/><x:sheet name="Chart" sheetId="2" r:id="c"/><x:sheet name="Last" sheetId="1" r:id="a"/>
+        </x:sheets></x:workbook>''',
+    "xl/_rels/workbook.xml.rels": f'''<Relationships xmlns="{PKG}"><Relationship Id="a" Target="worksheets/sheet1.xml"/>
+        <Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/><Relationship Id="c" Target="charts/none.xml"/></Relationships>''',
+    "xl/styles.xml": f'''<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="170" formatCode="&quot;day&quot; 0"/><numFmt numFmtId="171"
+        formatCode="yy"/></numFmts><cellXfs><xf/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>''',
+    "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}"><si><r><t>A</t></r><r><t xml:space="preserve"> b</t></r><rPh><t>aid</t></rPh></si></sst>',
+    "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData><row><c><v>7</v></c></row></sheetData></worksheet>',
+    "xl/worksheets/sheet2.xml": f'''<x:worksheet xmlns:x="{MAIN}"><x:sheetData><x:row><x:c t="s"><x:v>0</x:v></x:c><x:c/><x:c s="1"><x:v>5</x:v></x:c>
+        </x:row><x:row/><x:row><x:c r="B3" s="2"><x:v>1</x:v></x:c><x:c><x:v>2</x:v></x:c></x:row></x:sheetData></x:worksheet>''',
+}
+
+
+def zipped(members):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, text in members.items():
+            zf.writestr(name, text)
+    return buffer.getvalue()
+
+
+def broken_off(people, keep):
+    """A workbook with a sound sheet and one whose XML stops after ``keep`` people."""
+    rows = [(i, [f"Person {i}" if i else "Full Name", f"p{i}@example.com" if i else "Email"]) for i in range(people + 1)]
+    data = make_xlsx([("Active", False, rows), ("Termed", False, rows[:6])])
+    members = {name: zipfile.ZipFile(io.BytesIO(data)).read(name).decode() for name in zipfile.ZipFile(io.BytesIO(data)).namelist()}
+    sheet = members["xl/worksheets/sheet1.xml"]
+    members["xl/worksheets/sheet1.xml"] = sheet[: sheet.index(f'<row r="{keep + 2}"')] + "</wrong>"
+    return zipped(members)
+
+
+def files(spark, books):
+    rows = [(i, f"in/{name}", data) for i, (name, data) in enumerate(books)]
+    return spark.createDataFrame(rows, "file_id long, path string, content binary").withColumn("modified", F.current_timestamp())
+
+
+def test_cells_become_texts(spark):
+    decoded = decode_workbooks(files(spark, [("a.xlsx", BOOK), ("b.xlsx", zipped(ODD_SHEETS))]))
+    assert sorted(tuple(r)[:5] for r in decoded.sheets.collect()) == [
+        (0, 0, "Notes", False, 0), (0, 1, "Roster", True, 6), (1, 0, "First", False, 3), (1, 1, "Chart", False, 0), (1, 2, "Last", False, 1),
+    ]
+    assert sorted(tuple(r) for r in decoded.grid.collect()) == [
+        (0, 1, 1, ["Full Name", "Email", None, "SRT ID", "Start", "Flag"]),
+        (0, 1, 2, [" Ana Ode ", "ana@example.com", None, "1000000000001", "2026-07-01 00:00:00", "True"]),
+        (0, 1, 4, ["Bo Park", "bo@example.com", "#N/A", "1000000000001.25", None, ""]),
+        (0, 1, 5, ["None", "10000000000000000000000", "0.00001", "-3", "2026-07-01 18:00:00"]),
+        (1, 0, 0, ["A b", None, "5"]), (1, 0, 2, [None, "1904-01-02 00:00:00", "2"]), (1, 2, 0, ["7"]),
+    ]
+    assert sorted(tuple(r) for r in decoded.numbers.where("file_id = 1").collect()) == [(1, 0, 0, 2, 5.0), (1, 0, 2, 2, 2.0), (1, 2, 0, 0, 7.0)]
+
+
+def test_damage_is_reported_and_costs_nothing_else(spark, tmp_path):
+    books = [("no zip.xlsx", b"broken"), ("early.xlsx", broken_off(300, 150)), ("late.xlsx", broken_off(300, 250)), ("empty.xlsx", None)]
+    uploads = files(spark, books)
+    decoded = decode_workbooks(uploads)
+    tables = as_tables(uploads, decoded)
+    batch = RosterBatch(tables, workbooks=uploaded_workbooks(tables.files))
+    found = read_failures(batch.discovered, tables.damaged, batch.failed_choices)
+    assert sorted((r.file_id, r.sheet_name or "", r.stage, r.severity) for r in found.collect()) == [
+        (0, "", "open", "warning"), (1, "Active", "preview", "warning"), (2, "Active", "extract", "error"), (3, "", "open", "warning"),
     ]
-    assert rows[2][5] == ["Full Name", "Email", None, "SRT ID", "Start", "Flag"]
-    assert rows[3][5] == [" Ana Ode ", "ana@example.com", None, "1000000000001", "2026-07-01 00:00:00", "True"]
-    assert rows[3][6] == [{"col_idx": 3, "value": 1000000000001.0}]
-    assert rows[4][5] == ["Bo Park", "bo@example.com", None, "1000000000001.25", None, "x"]
-
-
-def test_unreadable_bytes_become_an_error_row():
-    rows = list(decode_workbook(6, b"not a zip file"))
-    assert len(rows) == 1 and rows[0][1] is None and rows[0][7].startswith("BadZipFile")
-
-
-def test_decoded_tables(spark):
-    files = spark.createDataFrame([(5, BOOK), (6, b"broken")], "file_id long, content binary")
-    listing = spark.createDataFrame(
-        [(5, "in/Team.xlsx", len(BOOK)), (6, "in/Bad.xlsx", 6)], "file_id long, path string, size_bytes long"
-    ).withColumn("modified", F.current_timestamp())
-    t = as_tables(listing, decode_workbooks(files))
-    errs = {r.file_id: r.read_error for r in t.files.collect()}
-    assert errs[5] is None and errs[6].startswith("BadZipFile")
-    assert sorted(tuple(r) for r in t.sheets.collect()) == [(5, 0, "Notes", False, 0), (5, 1, "Roster", True, 6)]
-    assert t.grid.count() == 3
-    assert [tuple(r) for r in t.numbers.collect()] == [(5, 1, 2, 3, 1000000000001.0), (5, 1, 4, 3, 1000000000001.25)]
+    # Both workbooks keep the people of their sound sheet.
+    people = ingest_uploads(batch, str(tmp_path)).collect()
+    assert sorted((r.source_file, r.source_sheet) for r in people) == [("early.xlsx", "Termed")] * 5 + [("late.xlsx", "Termed")] * 5
+    report = {r.file: r for r in read_report_history(spark, f"{tmp_path}/report_history").collect()}
+    assert report["late.xlsx"].chosen_sheets == "Active;Termed" and report["late.xlsx"].header_row_idx == 0
+    assert "Active" in report["late.xlsx"].errors and report["early.xlsx"].errors == "" and "Active" in report["early.xlsx"].warnings
+    assert report["no zip.xlsx"].rows_extracted == 0 and len(report) == 4
+
+    stacked = stacked_tables(uploads, decoded)
+    counts = {(r.table_name, r.file_id): r["count"] for r in stacked.groupBy("table_name", "file_id").count().collect()}
+    assert counts[("workbook_files", 0)] == 1 and counts[("workbook_sheets", 2)] == 2 and counts[("sheet_rows", 2)] == 6
+    assert [r.n_cols for r in stacked.where("sheet_name = 'Active'").collect()] == [0, 0]
