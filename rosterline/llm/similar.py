@@ -418,6 +418,11 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, less all but the first of each group of near copies."""
+    """The documents, less all but the first of each group of near copies. Rows that repeat id and text leave one."""
     keep = duplicate_groups(docs).where("component_id = doc_id or doc_id is null").select(F.col("doc_id").alias("__id"))
-    return docs.join(keep.distinct(), F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+    kept = docs.join(keep.distinct(), F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("__id"))
+    if repeated.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("__id"))
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -53,7 +53,9 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         head = word.rstrip(string.punctuation)
-        if head != word and head[-1:].isalnum():
+        # The tokenizer may turn a letter into several characters, and a mark at their end belongs to what follows.
+        plain = head if head.isascii() else self.tokenizer.normalizer.normalize_str(head)
+        if head != word and plain[-1:].isalnum():
             data = self[head] + self[word[len(head) :]]
         else:
             data = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -84,7 +86,7 @@ class WordIds(dict):
         them, so the ids of the pieces are those of the text.
         """
         pieces = [self.pieces(text or "") for text in texts]
-        self.learn({word.rstrip(string.punctuation) for words in pieces for word in words if word not in self})
+        self.learn({word.rstrip(string.punctuation) for word in set().union(*pieces).difference(self)})
         return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in pieces]
 
     def pieces(self, text: str) -> list[str]:
@@ -103,45 +105,60 @@ def word_ids(tokenizer_json: str) -> WordIds:
     return WordIds(tokenizer_json)
 
 
-def compress(symbols: np.ndarray, lengths: np.ndarray, first_rule: int, least: int = 32, rounds: int = 6) -> tuple:
+def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that occur ``least`` times or more, in order, with their numbers."""
+    found, counts = np.unique(pairs, return_counts=True)
+    return found[counts >= least], counts[counts >= least]
+
+
+def compress(symbols: np.ndarray, lengths: np.ndarray, first_rule: int, least: int = 32) -> tuple:
     """Replace frequent pairs by rules: returns rules (n x 2), shortened symbols and new lengths.
 
     ``lengths`` are the documents' parts of ``symbols``; no pair reaches over their ends. Rule ``i`` is
-    symbol ``first_rule + i``. Each round replaces the most frequent pairs that occur at least ``least``
-    times, as many as leave the later rounds their part of the symbols below 65,536.
+    symbol ``first_rule + i``. Each turn replaces the pairs that are at least an eighth as frequent as the most
+    frequent one, until no pair occurs ``least`` times or symbols would need over 16 bits. Only pairs beside a replacement
+    are counted anew.
     """
     symbols = symbols.astype(np.int64)
     ends = np.zeros(len(symbols), bool)
     ends[np.cumsum(lengths)[lengths > 0] - 1] = True
     rules: list[np.ndarray] = []
     n_rules, room = 0, max(1 << 16, first_rule + (1 << 14)) - first_rule
-    for left in range(rounds, 0, -1):
-        pairs = (symbols[:-1] << 32 | symbols[1:])[~ends[:-1]]
-        found, counts = np.unique(pairs, return_counts=True)
-        # Later rounds find pairs of new symbols, so each takes its part of the rules that are left.
-        wanted = min((room - n_rules) // left, int((counts >= least).sum()))
-        if wanted <= 0:
-            break
-        chosen = np.sort(found[np.argpartition(-counts, wanted - 1)[:wanted]])
-        left_part, right_part = np.zeros((2, int(symbols.max()) + 1), bool)
+    pairs = symbols[:-1] << 32 | symbols[1:]
+    found, counts = frequent_pairs(pairs[~ends[:-1]], least)
+    while len(found) and n_rules < room:
+        top = np.flatnonzero(8 * counts >= counts.max())
+        chosen = found[np.sort(top[np.argsort(-counts[top], kind="stable")[: room - n_rules]])]
+        left_part, right_part = np.zeros((2, first_rule + n_rules), bool)
         left_part[chosen >> 32] = right_part[chosen & 0xFFFFFFFF] = True
         spots = np.flatnonzero(left_part[symbols[:-1]] & right_part[symbols[1:]] & ~ends[:-1])
-        pairs = symbols[spots] << 32 | symbols[spots + 1]
-        rule = np.minimum(np.searchsorted(chosen, pairs), wanted - 1)
-        hit = chosen[rule] == pairs
+        rule = np.minimum(np.searchsorted(chosen, pairs[spots]), len(chosen) - 1)
+        hit = chosen[rule] == pairs[spots]
         spots, rule = spots[hit], rule[hit]
         # Of overlapping pairs in a row, every second one is replaced.
         runs = np.cumsum(np.diff(spots, prepend=-2) > 1) - 1
         starts = spots[np.flatnonzero(np.diff(spots, prepend=-2) > 1)]
         even = (spots - starts[runs]) % 2 == 0
-        spots = spots[even]
-        symbols[spots] = first_rule + n_rules + rule[even]
+        spots, rule = spots[even], rule[even]
+
+        beside = np.zeros(len(symbols) + 1, bool)
+        beside[spots - 1] = beside[spots] = beside[spots + 1] = True
+        gone = pairs[beside[: len(pairs)] & ~ends[:-1]]
+        place = np.minimum(np.searchsorted(found, gone), len(found) - 1)
+        counts = counts - np.bincount(place[found[place] == gone], minlength=len(found))
+        symbols[spots] = first_rule + n_rules + rule
         ends[spots] = ends[spots + 1]
         keep = np.ones(len(symbols), bool)
         keep[spots + 1] = False
         symbols, ends = symbols[keep], ends[keep]
+        pairs = symbols[:-1] << 32 | symbols[1:]
+        new = symbols >= first_rule + n_rules
+        more, more_counts = frequent_pairs(pairs[(new[:-1] | new[1:]) & ~ends[:-1]], least)
+        found, counts = np.append(found[counts >= least], more), np.append(counts[counts >= least], more_counts)
+        order = np.argsort(found)
+        found, counts = found[order], counts[order]
         rules.append(np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1))
-        n_rules += wanted
+        n_rules += len(chosen)
     new = np.zeros(len(lengths), np.int64)
     new[lengths > 0] = np.diff(np.flatnonzero(ends), prepend=-1)
     return np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), symbols, new
@@ -211,10 +228,12 @@ def unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1)
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, shard_tokens: int = SHARD_TOKENS) -> None:
-    """Encode every text, close it with ``end_id``, and write shards in ascending order of ``doc_id``.
+def write_tokens(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, shard_tokens: int = SHARD_TOKENS, order: str = "doc_id"
+) -> None:
+    """Encode every text, close it with ``end_id``, and write shards in ascending order of the column ``order``.
 
-    Null texts are empty; a null id comes first. ``tokenizer_file`` is read where this is called. Its
+    Null texts are empty; a null in ``order`` comes first, and repeated rows are written as often as they stand. ``tokenizer_file`` is read where this is called. Its
     tokenizer must ignore case and drop white space.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -247,8 +266,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         if streams:
             yield shard(part, number, ids, streams, first_rule)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encode, SHARD_SCHEMA).write.parquet(path)
+    ordered = docs.select("doc_id", "text", F.col(order).alias("_order")).repartitionByRange("_order")
+    ordered.sortWithinPartitions("_order", "doc_id", "text").drop("_order").mapInArrow(encode, SHARD_SCHEMA).write.parquet(path)
 
 
 def read_tokens(shards: DataFrame) -> DataFrame:
@@ -302,11 +321,11 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     )
 
 
-def token_rows(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Write the documents' tokens and return them as read back: ``doc_id, start, n_tokens, tokens``.
+def token_rows(docs: DataFrame, tokenizer_file: str, order: str = "doc_id") -> DataFrame:
+    """Write the documents' tokens in ``order`` and return them as read back, with their ``part, shard, start`` there.
 
     ``tokens`` are 32-bit little-endian ids, and ``start`` is the place in the document's shard.
     """
     path = WorkFolder(docs.sparkSession).new_path("tokens")
-    write_tokens(docs, path, tokenizer_file)
+    write_tokens(docs, path, tokenizer_file, order=order)
     return read_tokens(docs.sparkSession.read.parquet(path))

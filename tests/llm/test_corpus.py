@@ -82,7 +82,10 @@ def test_tokens_survive_the_grammar(spark):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(file)
-    texts = [*ODD, "Ça ǰ J̌ It's... (well), don't! A_B c.d <|endoftext|> İstanbul", (words(4, 30) + " ") * 200]
+    rng = random.Random(3)
+    signs = "aBz .,!'\")-1½İıſßéΣςカ\u0323\u0307\u09dd\u0f4d\u0301\u200d漢🧭\x85\n"
+    texts = [*ODD, "Ça ǰ J̌ It's... (well), don't! A_B c.d <|endoftext|> İstanbul", (words(4, 30) + " ") * 200, "ALİ, AYŞE"]
+    texts += ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 30))) for _ in range(1500)]
     frame = docs(spark, texts)
     rows = token_store.token_digests(frame, file).orderBy("doc_id").collect()
     start = 0
@@ -271,3 +274,29 @@ def test_frequent_passages_and_large_families_keep_every_link(spark, monkeypatch
             want[i] = min(want[j] for j, b in enumerate(sets) if 100 * len(a & b) >= 75 * len(a | b))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.duplicate_groups(docs(spark, texts)).collect()}
     assert got == {i: (len(s), want[i]) for i, s in enumerate(sets)}
+
+
+def test_the_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(7)
+    passage = rng.integers(0, 50, 3000)
+    streams = [np.concatenate([passage, rng.integers(0, 50, 40)]) for _ in range(40)] + [np.zeros(0, np.int64), np.full(5000, 7)]
+    lengths = np.array([len(s) for s in streams])
+    rules, symbols, new = token_store.compress(np.concatenate(streams), lengths, 50)
+    inside = np.ones(len(symbols), bool)
+    inside[np.cumsum(new)[new > 0] - 1] = False
+    counts = np.unique(np.stack([symbols[:-1], symbols[1:]])[:, inside[:-1]], axis=1, return_counts=True)[1]
+    assert counts.max(initial=0) < 32
+    grammar = token_store.Grammar(rules, token_store.expansion_sizes(rules, 50), 50)
+    assert (grammar.decode(symbols) == np.concatenate(streams)).all()
+    assert new[40] == 0 and new[41] < 100 and symbols.size < 4000
+
+
+def test_one_of_each_repeated_row_stays(spark):
+    frame = docs(spark, [words(1, 60), words(1, 60), words(2, 60), None])
+    kept = similar.keep_one_of_each(frame.union(frame))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+
+
+def test_empty_tables_give_no_tokens(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert token_store.token_digests(docs(spark, []), file).collect() == []
