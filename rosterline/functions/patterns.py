@@ -13,6 +13,9 @@ from rosterline.functions.text import blank_to_null
 from rosterline.rules import DEFAULT_RULES, Rules
 
 
+BILLION = 1_000_000_000
+
+
 def is_email(t: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The whole text is one email address."""
     return (t != "") & t.rlike(rules.email)
@@ -36,8 +39,37 @@ def is_srt_like(t: Column, rules: Rules = DEFAULT_RULES) -> Column:
     return _valid_srt(digits_only(t), rules)
 
 
+def _billions(number: Column) -> Column:
+    """How many whole billions a positive long holds."""
+    return F.call_function("div", number, F.lit(BILLION).cast("long"))
+
+
+def _times(limbs: Column, factor: Column) -> Column:
+    """A number in parts of nine digits, the lowest first, times a factor below 2^29."""
+    empty = F.struct(F.lit(0).cast("long").alias("carry"), F.array().cast("array<long>").alias("done"))
+
+    def step(state: Column, limb: Column) -> Column:
+        product = limb * factor + state["carry"]
+        return F.struct(
+            _billions(product).alias("carry"),
+            F.array_append(state["done"], product % BILLION).alias("done"),
+        )
+
+    return F.aggregate(limbs, empty, step, lambda state: F.array_append(state["done"], state["carry"]))
+
+
+def _huge_number(value: Column) -> Column:
+    """All digits of a double of 2^95 or more: its leading bits as a whole number, times a power of two."""
+    power = F.floor(F.log2(F.abs(value))).cast("int") - 54
+    bits = (F.abs(value) / F.pow(F.lit(2.0), power)).cast("long")
+    limbs = _times(F.array(bits % BILLION, _billions(bits)), F.pow(F.lit(2.0), power % 28).cast("long"))
+    whole = F.aggregate(F.sequence(F.lit(1), F.floor(power / 28).cast("int")), limbs, lambda acc, _: _times(acc, F.lit(1 << 28)))
+    digits = F.array_join(F.transform(F.reverse(whole), lambda limb: F.lpad(limb.cast("string"), 9, "0")), "")
+    return F.concat(F.when(value < 0, "-").otherwise(""), F.ltrim(digits, F.lit("0")))
+
+
 def _whole_number(value: Column) -> Column:
-    """All digits of a whole double of less than 2^95 in size, as text; null for larger ones.
+    """All digits of a whole double, as text; null if it is infinite or no number.
 
     A plain cast to decimal keeps 17 digits only, so values are split at a power of two, where
     both parts are exact.
@@ -45,7 +77,9 @@ def _whole_number(value: Column) -> Column:
     high = F.floor(value / F.lit(2.0**32))
     low = value - high * F.lit(2.0**32)
     wide = high.cast("decimal(28,0)") * F.lit(2**32).cast("decimal(10,0)") + low.cast("bigint").cast("decimal(10,0)")
-    return F.when(F.abs(value) < F.lit(2.0**95), wide.cast("decimal(38,0)").cast("string"))
+    return F.when(F.abs(value) < F.lit(2.0**95), wide.cast("decimal(38,0)").cast("string")).when(
+        F.abs(value) < F.lit(float("inf")), _huge_number(value)
+    )
 
 
 def srt_source_text(t: Column, value: Column, rules: Rules = DEFAULT_RULES) -> Column:

@@ -71,6 +71,15 @@ def preview_stats(grid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def named_sheets(listed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Listed sheets with what their names say: classes, name score and default status. Reads no cells."""
+    cl = sheet_name_classes(F.col("sheet_name"), rules)
+    return listed.select(
+        "*", *[cl[k].alias(k) for k in ("is_roster", "is_complete", "is_active", "is_removed", "name_score")],
+        default_status_expr(F.col("sheet_name"), rules).alias("default_status"),
+    )
+
+
 def sheet_table(listed: DataFrame, stats: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per listed sheet with everything sheet selection needs.
 
@@ -80,19 +89,16 @@ def sheet_table(listed: DataFrame, stats: DataFrame, rules: Rules = DEFAULT_RULE
     """
     j = listed.join(stats, SHEET_KEY, "left")
     counts = ["n_nonnull", "n_text", "n_email", "n_srt", "n_text_top", "n_keyword_top"]
-    j = j.select(*listed.columns, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
-    cl = sheet_name_classes(F.col("sheet_name"), rules)
+    j = named_sheets(j.select(*listed.columns, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts]), rules)
 
     def share(a: str, b: str) -> F.Column:
         return (F.col(a) / F.greatest(F.lit(1), F.col(b))).cast("double")
 
     j = j.select(
         "*",
-        *[cl[k].alias(k) for k in ("is_roster", "is_complete", "is_active", "is_removed", "name_score")],
         share("n_email", "n_text").alias("email_share"),
         share("n_srt", "n_text").alias("srt_share"),
         share("n_keyword_top", "n_text_top").alias("keyword_density"),
-        default_status_expr(F.col("sheet_name"), rules).alias("default_status"),
         (F.col("n_nonnull") >= rules.min_nonempty_cells).alias("non_empty"),
     )
     content = (

@@ -136,7 +136,7 @@ def sheet_signals(spark, folder):
 
 
 def sheet_name_scores(spark, folder):
-    return S.sheet_name_scores(batch_for(spark, folder).sheet_table)
+    return S.sheet_name_scores(S.named_sheets(batch_for(spark, folder).listed))
 
 
 def sheet_scores(spark, folder):
@@ -144,7 +144,7 @@ def sheet_scores(spark, folder):
 
 
 def sheet_default_status(spark, folder):
-    return S.sheet_default_status(batch_for(spark, folder).sheet_table)
+    return S.sheet_default_status(S.named_sheets(batch_for(spark, folder).listed))
 
 
 def choose_sheets(spark, folder):

@@ -117,3 +117,12 @@ def test_output_name(spark):
     values = ["Team A (v2).xlsx", "Équipe X.XLSX", "a.b.xlsm", "__x__.xlsx"]
     assert evaluate(spark, values, N.output_name) == [
         "Team_A_v2__roster.csv", "quipe_X__roster.csv", "a.b__roster.csv", "x__roster.csv"]
+
+
+def test_stored_numbers_keep_all_digits_whatever_their_size(spark):
+    values = [2.0**95, 1.0e32, 6.1e300, -1.7976931348623157e308, 2.0**1023, 1000000000001.5, 6.1e15]
+    df = spark.createDataFrame([(v,) for v in values], "v double").withColumn("t", F.lit("text"))
+    found = [r[0] for r in df.select(P.srt_source_text(F.col("t"), F.col("v"))).collect()]
+    assert found == [str(round(v)) for v in values]
+    odd = spark.createDataFrame([(float("inf"),), (float("nan"),), (None,)], "v double").withColumn("t", F.lit("text"))
+    assert [r[0] for r in odd.select(P.srt_source_text(F.col("t"), F.col("v"))).collect()] == ["text"] * 3
