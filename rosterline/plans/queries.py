@@ -31,7 +31,7 @@ from rosterline.rules import CANONICAL_COLUMNS, REPORT_COLUMNS
 from rosterline.sinks import outputs as O
 from rosterline.sources import csv_texts as CSV
 from rosterline.sources.csv_folder import merge_folder
-from rosterline.sources.tables import RosterTables, load_tables, read_table
+from rosterline.sources.tables import TABLE_NAMES, RosterTables, load_tables, read_table
 from rosterline.sources.workbooks import DEFAULT_FOLDER, discover_workbooks, skip_processed, uploaded_workbooks
 from rosterline.sources.xlsx import as_tables, decode_workbooks, stacked_tables
 from rosterline.streaming import incremental as ST
@@ -46,9 +46,20 @@ def tables_for(spark: SparkSession, folder: str) -> RosterTables:
     return load_tables(spark, folder)
 
 
+def _stamp(spark: SparkSession, folder: str) -> tuple:
+    """Size and time of each input table, which tell whether a table has changed."""
+    found = []
+    for name in TABLE_NAMES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            found.append((name, fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()))
+    return tuple(found)
+
+
 def batch_for(spark: SparkSession, folder: str, include_xls: bool = False) -> RosterBatch:
-    """The shared batch of a session and input folder (built on first use)."""
-    key = (id(spark), folder.rstrip("/"), include_xls)
+    """The shared batch of a session and its input tables as they are now (built on first use)."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), include_xls, _stamp(spark, folder))
     b = _BATCHES.get(key)
     if b is None:
         b = RosterBatch(tables_for(spark, folder), include_xls=include_xls)
@@ -57,7 +68,7 @@ def batch_for(spark: SparkSession, folder: str, include_xls: bool = False) -> Ro
 
 
 def clear_batches() -> None:
-    """Forget shared batches (call after the input tables change)."""
+    """Forget shared batches and delete their stages; frames that read these can no longer be used."""
     for b in _BATCHES.values():
         b.release()
     _BATCHES.clear()

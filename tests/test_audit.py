@@ -6,6 +6,7 @@ import pytest
 
 from rosterline.operators import report as RP
 from rosterline.plans import jobs as J
+from rosterline.plans import queries as Q
 from rosterline.plans.batch import RosterBatch
 from rosterline.rules import CANONICAL_COLUMNS, REPORT_COLUMNS
 from rosterline.sinks import outputs as O
@@ -122,3 +123,18 @@ def test_texts_in_long_form(spark):
     texts = [("a.csv", '﻿Name,X\r\n"b, c",\r\nd\r\n'), ("b.csv", "only header\n"), ("c.csv", "")]
     found = scan_csv_folder(spark.createDataFrame(texts, "csv_name string, content string"))
     assert rows(found) == [("a.csv", 0, "name", "b, c"), ("a.csv", 0, "x", None), ("a.csv", 1, "name", "d"), ("a.csv", 1, "x", None)]
+
+
+def test_queries_see_changed_tables(spark, tmp_path):
+    def save(workbooks):
+        t = make_tables(spark, workbooks)
+        csvs = spark.createDataFrame([], "csv_name string, content string")
+        tables = {"workbook_files": t.files, "workbook_sheets": t.sheets, "sheet_rows": t.grid, "numeric_cells": t.numbers,
+                  "processed_ledger": t.ledger, "csv_files": csvs}
+        for name, table in tables.items():
+            table.write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+
+    save(WORKBOOKS[:1])
+    assert Q.canonical_roster(spark, str(tmp_path)).count() == 3
+    save(WORKBOOKS[1:2])
+    assert Q.canonical_roster(spark, str(tmp_path)).count() == 7
