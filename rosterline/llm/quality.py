@@ -128,9 +128,9 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2000, dictio
         x = np.array([size_difference(row.text, compressors) for row in rest])
         y = np.array([row.quality for row in rest], float)
         model.slope, model.level = fit_curve(x, y)
-        # Both labels weigh alike, however rare one of them is.
+        # The pick holds more of the rarer label than the tables do, so the score goes back to their proportions.
         if 0 < y.sum() < len(y):
-            model.level -= float(np.log(y.sum() / (len(y) - y.sum())))
+            model.level += float(np.log(sizes[1] / sizes[0]) - np.log(y.sum() / (len(y) - y.sum())))
     return model
 
 
