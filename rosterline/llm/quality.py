@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.llm.common import slices
+from rosterline.work import WorkFolder
 
 #: A text is compressed in pieces of so many bytes, each with the dictionary anew.
 PIECE = 1024
@@ -88,23 +89,22 @@ def sample(text: bytes, size: int) -> bytes:
     return b"".join(pieces)
 
 
-def dictionary(texts: list[bytes], size: int) -> bytes:
-    """At most ``size`` bytes from all texts: short ones whole, and equally much of each longer one."""
-    left, share = size, size
-    for i, length in enumerate(sorted(map(len, texts))):
-        share = left // (len(texts) - i)
-        if length > share:
-            break
+def share(sizes: list[int], size: int) -> int:
+    """Bytes that each text may give so that all give ``size`` at most: short ones all they have, longer ones equally much."""
+    left = size
+    for i, length in enumerate(sorted(sizes)):
+        if length > left // (len(sizes) - i):
+            return left // (len(sizes) - i)
         left -= length
-        share = size
-    return b"".join(sample(text, share) for text in texts)
+    return size
 
 
 def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2000, dictionary_bytes: int = 500_000) -> Model:
     """Build both dictionaries and the curve from about ``docs_per_label`` texts of each quality.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1), ``docs`` the texts. Half of the texts fill the
-    dictionaries, up to ``dictionary_bytes`` each and with a part of every text; the others fit the curve.
+    dictionaries, up to ``dictionary_bytes`` each and with a part of every text; the others fit the curve. Texts are
+    cut and compressed where they lie: only dictionaries and numbers come together.
     """
     usable = labels.where("quality in (0, 1)").select("doc_id", "quality")
     sizes = {row.quality: row["count"] for row in usable.groupBy("quality").count().collect()}
@@ -114,19 +114,36 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2000, dictio
     )
     # About docs_per_label ids of each quality, whatever the size of the tables, so they go to the texts.
     picked = F.broadcast(usable.where(spot < limit).withColumn("spot", spot))
-    rows = docs.select("doc_id", "text").where("length(text) > 0").join(picked, "doc_id").collect()
-    rows.sort(key=lambda row: (row.spot, row.doc_id))
-    texts = {
-        quality: [row.text.encode("utf-8", "replace") + b"\n" for row in rows if row.quality == quality][::2] for quality in (1, 0)
-    }
+    work = WorkFolder(docs.sparkSession)
+    texts = work.stage(docs.select("doc_id", "text").where("length(text) > 0").join(picked, "doc_id"), "texts")
+    listed = texts.select("spot", "doc_id", "quality", F.octet_length("text").alias("size")).distinct().orderBy("spot", "doc_id", "size").collect()
+    turns = {quality: [row for row in listed if row.quality == quality] for quality in (1, 0)}
+    filling = {quality: [row.size + 1 for row in rows[::2]] for quality, rows in turns.items()}
     # A longer dictionary compresses any text better, so both get the same size.
-    size = max(8, min(dictionary_bytes, *(sum(map(len, found)) for found in texts.values())))
-    model = Model(*(dictionary(texts[quality], size).rjust(size, b"\n") for quality in (1, 0)))
-    compressors = model.compressors()
-    rest = [row for quality in (1, 0) for row in [r for r in rows if r.quality == quality][1::2]]
+    size = max(8, min(dictionary_bytes, *map(sum, filling.values())))
+    shares = {row.doc_id: share(filling[quality], size) for quality, rows in turns.items() for row in rows[::2]}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = [row for row in batch.to_pylist() if row["doc_id"] in shares]
+            parts = [sample(row["text"].encode("utf-8", "replace") + b"\n", shares[row["doc_id"]]) for row in rows]
+            yield pa.RecordBatch.from_pydict({"quality": pa.array([row["quality"] for row in rows], pa.int32()), "spot": pa.array([row["spot"] for row in rows], pa.int64()), "part": pa.array(parts, pa.binary())})
+
+    numbered = texts.withColumns({"quality": F.col("quality").cast("int"), "spot": F.col("spot").cast("long")})
+    parts = numbered.mapInArrow(cut, "quality int, spot long, part binary").distinct().orderBy("spot", "part").collect()
+    model = Model(*(b"".join(bytes(row.part) for row in parts if row.quality == quality).rjust(size, b"\n") for quality in (1, 0)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = model.compressors()
+        for batch in slices(batches):
+            rows = [row for row in batch.to_pylist() if row["doc_id"] not in shares]
+            differences = [size_difference(row["text"], compressors) for row in rows]
+            yield pa.RecordBatch.from_pydict({"quality": pa.array([row["quality"] for row in rows], pa.int32()), "x": pa.array(differences, pa.float64())})
+
+    rest = numbered.mapInArrow(compare, "quality int, x double").orderBy("quality", "x").collect()
+    work.release()
     if rest:
-        x = np.array([size_difference(row.text, compressors) for row in rest])
-        y = np.array([row.quality for row in rest], float)
+        x, y = np.array([row.x for row in rest]), np.array([row.quality for row in rest], float)
         model.slope, model.level = fit_curve(x, y)
         # The pick holds more of the rarer label than the tables do, so the score goes back to their proportions.
         if 0 < y.sum() < len(y):

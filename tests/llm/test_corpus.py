@@ -187,9 +187,23 @@ def test_quality_learns_from_all_of_every_text(spark):
     model = quality.train(table, table.drop("text"), dictionary_bytes=20_000)
     assert len(model.good) == len(model.bad) == 20_000
     assert model.bad.count(b"### %%") > 400 and b"#" not in model.good
-    texts = [bytes([i]) * (10 if i % 2 else 5000) for i in range(100)]
-    found = quality.dictionary(texts, 10_000)
-    assert 9_900 < len(found) <= 10_000 and set(found) == set(range(100))
+    sizes = [10 if i % 2 else 5000 for i in range(100)]
+    most = quality.share(sizes, 10_000)
+    assert 9_900 < sum(min(size, most) for size in sizes) <= 10_000
+    text = bytes(range(100)) * 50
+    assert len(quality.sample(text, most)) == most and quality.sample(text[:10], most) == text[:10]
+
+
+def test_scores_keep_the_proportions_of_the_labels(spark):
+    # Nine in ten texts are good, and every third label is wrong, so no text is certain.
+    rng = random.Random(8)
+    rows = []
+    for i in range(600):
+        good = i % 10 > 0
+        rows.append((i, words(i % 9, 30) if good == (rng.random() < 0.67) else "### %% " * 20, int(good)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality.score(table, quality.train(table, table.drop("text"), docs_per_label=50)).agg(F.avg("score")).first()[0]
+    assert abs(scored - 0.9) < 0.05
 
 
 def test_mix_meets_its_targets(spark):
