@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rosterline.plans import jobs as J
+from rosterline.plans import queries as Q
 from rosterline.rules import CANONICAL_COLUMNS
 from rosterline.sources import csv_texts as CSV
 from rosterline.streaming import incremental as ST
@@ -112,3 +113,19 @@ def test_merge_stream_matches_merge_and_adds_new_columns(spark, tmp_path):
     by_file = {r.source_file: r for r in merged.collect()}
     assert len(rows) == 3
     assert by_file["a.csv"].notes is None and by_file["a.csv"].email == "ana@example.com"
+
+
+def store_tables(tables, folder, parts):
+    """Store the tables as Parquet, each as a folder of up to ``parts`` files."""
+    for name, rows in tables.items():
+        rows.repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_merge_stream_takes_a_table_of_several_files_and_one_of_a_single_file(spark, tmp_path):
+    texts = csv_table(spark, [(f"{i}.csv", f"email\nana{i}@example.com\n") for i in range(5)])
+    store_tables({"csv_files": texts}, str(tmp_path / "several"), 3)
+    (tmp_path / "single").mkdir()
+    texts.toPandas().to_parquet(tmp_path / "single" / "csv_files.parquet")
+    for folder in ("several", "single"):
+        rows = Q.incremental_merge_stream(spark, str(tmp_path / folder)).collect()
+        assert sorted(r.email for r in rows) == [f"ana{i}@example.com" for i in range(5)]
