@@ -121,6 +121,14 @@ def store_tables(tables, folder, parts):
         rows.repartition(parts).write.parquet(f"{folder}/{name}.parquet")
 
 
+def test_ingest_stream_takes_a_listing_of_several_files(spark, tmp_path):
+    t = make_tables(spark, WORKBOOKS)
+    tables = {"workbook_files": t.files, "workbook_sheets": t.sheets, "sheet_rows": t.grid, "numeric_cells": t.numbers,
+              "processed_ledger": t.ledger, "csv_files": csv_table(spark, [("a.csv", "email\nana@example.com\n")])}
+    store_tables(tables, str(tmp_path), 3)
+    assert len(Q.incremental_ingest_stream(spark, str(tmp_path)).collect()) == 6
+
+
 def test_merge_stream_takes_a_table_of_several_files_and_one_of_a_single_file(spark, tmp_path):
     texts = csv_table(spark, [(f"{i}.csv", f"email\nana{i}@example.com\n") for i in range(5)])
     store_tables({"csv_files": texts}, str(tmp_path / "several"), 3)
