@@ -31,15 +31,19 @@ class RunHistory:
     root: str
 
     def _add(self, rows: DataFrame, table: str) -> None:
-        # Writing an attempt once more, after a stop for example, replaces its own rows and no others.
-        (
-            rows.hint("rebalance", *ATTEMPT).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*ATTEMPT).parquet(f"{self.root}/{table}")
-        )
+        # Each call adds one numbered folder, however many runs its rows come from. A folder for each run would
+        # make more and more small files, since every task that holds rows of a run writes a file of its own.
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+        number = max((int(name.removeprefix("added=")) for name in names if name.startswith("added=")), default=0) + 1
+        rows.write.parquet(f"{self.root}/{table}/added={number}")
 
     def _read(self, table: str) -> DataFrame:
+        # An attempt that was written once more, after a stop for example, counts as it was written last.
         rows = self.spark.read.parquet(f"{self.root}/{table}")
-        return rows.withColumns({"run_id": F.col("run_id").cast("long"), "attempt": F.col("attempt").cast("int")})
+        last = rows.groupBy(*ATTEMPT).agg(F.max("added").alias("added"))
+        return rows.join(last, [*ATTEMPT, "added"], "left_semi").drop("added")
 
     def add_reports(self, reports: DataFrame) -> None:
         """Add report rows with ``run_id, attempt, file_id``."""

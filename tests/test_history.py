@@ -49,6 +49,16 @@ def test_a_workbook_whose_last_run_found_nobody_has_no_people(spark, tmp_path):
     assert sorted((r.file_id, r.run_id, r.full_name) for r in history.current_roster().collect()) == [(8, 1, "Bo"), (9, 2, "Di")]
 
 
+def test_many_runs_added_at_once_share_files(spark, tmp_path):
+    history = RunHistory(spark, str(tmp_path))
+    runs = [(run, 1, 7) for run in range(50)]
+    history.add_people(people_rows(spark, [(*run, "Ana") for run in runs]))
+    history.add_taken(spark.createDataFrame(runs, ATTEMPTS))
+    assert [(r.run_id, r.full_name) for r in history.current_roster().collect()] == [(49, "Ana")]
+    for table in ("people", "taken"):
+        assert len(list((tmp_path / table).rglob("part-*"))) <= 4
+
+
 def test_past_runs_in_one_batch_equal_each_run_alone(spark):
     tables = make_tables(spark, WORKBOOKS)
     versions = spark.createDataFrame([(1, 1, 21), (1, 1, 22), (2, 1, 22), (2, 1, 99)], ATTEMPTS)
