@@ -2,6 +2,9 @@
 
 import glob
 
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from rosterline.operators import roster as R
 from rosterline.plans import jobs as J
 from rosterline.rules import CANONICAL_COLUMNS
@@ -52,3 +55,23 @@ def test_people_with_different_statuses(spark):
     )
     found = [tuple(r) for r in R.status_conflicts(applied, R.dedup_key(applied)).collect()]
     assert found == [(1, "email", "a@x.example", ["active", "removed"], "active", 3, ["Active", "Termed"])]
+
+
+def test_rosters_are_added_to_a_new_folder_and_replaced_in_an_old_one(spark, tmp_path, monkeypatch):
+    modes, mode = [], DataFrameWriter.mode
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda self, name: modes.extend([name] if name else []) or mode(self, name))
+    root = str(tmp_path / "rosters")
+
+    def write(people, nobody):
+        rows = spark.createDataFrame(
+            [(name, key, 0, 0, 0, who) for name, key, who in people],
+            "output_name string, file_key long, status_rank int, pick_order int, row_idx int, full_name string",
+        ).withColumns({name: F.lit(None).cast("string") for name in CANONICAL_COLUMNS if name != "full_name"})
+        modes.clear()
+        O.write_rosters(rows, spark.createDataFrame(nobody, "output_name string, file_key long"), root)
+        return sorted((r.output_name, r.full_name) for r in O.read_rosters(spark, root).collect())
+
+    assert write([("a.csv", 1, "Ana"), ("a.csv", 2, "Bo")], [("b.csv", 3)]) == [("a.csv", "Ana"), ("a.csv", "Bo")]
+    assert modes == ["append", "append"]  # nothing is there to replace, so no folder has to be moved one by one
+    assert write([("a.csv", 2, "Cy")], [("c.csv", 4)]) == [("a.csv", "Ana"), ("a.csv", "Cy")]
+    assert modes == ["overwrite", "overwrite"]
