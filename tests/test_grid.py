@@ -1,6 +1,7 @@
 """How grid rows move between tasks: whole rows as seldom as possible. All cells are made up for the tests."""
 
 from rosterline.operators.cells import extract_srt_ids
+from rosterline.sources.tables import unique_rows
 from tests.conftest import GRID_SCHEMA, NUMBERS_SCHEMA
 
 
@@ -13,3 +14,10 @@ def test_numbers_are_joined_to_rows_and_not_to_cells(spark):
     ]
     plan = found._jdf.queryExecution().optimizedPlan().toString()  # the last step comes first
     assert plan.index("Generate posexplode") < plan.index("Join ")
+
+
+def test_copies_are_removed_without_sorting_rows_before_they_move(spark):
+    grid = unique_rows(spark.createDataFrame([(1, 0, 0, ["a"]), (1, 0, 0, ["a"]), (1, 0, 1, ["a"])], GRID_SCHEMA))
+    assert sorted(r.row_idx for r in grid.collect()) == [0, 1]
+    before_the_move = grid._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[-1]
+    assert "Sort" not in before_the_move
