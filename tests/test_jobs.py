@@ -75,3 +75,20 @@ def test_rosters_are_added_to_a_new_folder_and_replaced_in_an_old_one(spark, tmp
     assert modes == ["append", "append"]  # nothing is there to replace, so no folder has to be moved one by one
     assert write([("a.csv", 2, "Cy")], [("c.csv", 4)]) == [("a.csv", "Ana"), ("a.csv", "Cy")]
     assert modes == ["overwrite", "overwrite"]
+
+
+def test_roster_folders_are_listed_by_few_tasks(spark, tmp_path):
+    folders = [(f"r{i}.csv", i) for i in range(60)]
+    rows = spark.createDataFrame(folders, "output_name string, file_key long").selectExpr(
+        "*", "0 status_rank", "0 pick_order", "1 row_idx", *[f"'x' {name}" for name in CANONICAL_COLUMNS]
+    )
+    O.write_rosters(rows, rows.limit(0).select("output_name", "file_key"), f"{tmp_path}/rosters")
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    found = O.read_rosters(spark, f"{tmp_path}/rosters")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 60
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    assert found.count() == 60
