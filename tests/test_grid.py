@@ -1,8 +1,11 @@
 """How grid rows move between tasks: whole rows as seldom as possible. All cells are made up for the tests."""
 
-from rosterline.operators.cells import extract_srt_ids
-from rosterline.sources.tables import unique_rows
-from tests.conftest import GRID_SCHEMA, NUMBERS_SCHEMA
+import dataclasses
+
+from rosterline.operators.cells import attach_numbers, extract_srt_ids
+from rosterline.plans.batch import RosterBatch
+from rosterline.sources.tables import unique_rows, without_copies
+from tests.conftest import GRID_SCHEMA, NUMBERS_SCHEMA, make_tables
 
 
 def test_numbers_are_joined_to_rows_and_not_to_cells(spark):
@@ -21,3 +24,38 @@ def test_copies_are_removed_without_sorting_rows_before_they_move(spark):
     assert sorted(r.row_idx for r in grid.collect()) == [0, 1]
     before_the_move = grid._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[-1]
     assert "Sort" not in before_the_move
+
+
+def test_a_batch_moves_no_rows_to_find_copies(spark):
+    rows = [["email", "name", "id"], ["a@x.example", "Ann", "1"], ["b@x.example", "Bo", "2"]]
+    once = make_tables(spark, [(1, "a.xlsx", [("roster", rows)])])
+    grid = RosterBatch(without_copies(once)).grid
+    assert "Exchange" not in grid._jdf.queryExecution().executedPlan().toString()
+    again = dataclasses.replace(once, grid=once.grid.union(once.grid.where("row_idx = 1")))
+    found = RosterBatch(without_copies(again)).grid.select("row_idx", "cells").collect()
+    assert sorted((r.row_idx, r.cells) for r in found) == list(enumerate(rows))
+
+
+def test_rows_are_not_sorted_to_attach_numbers(spark):
+    grid = spark.range(9).selectExpr("id file_id", "0 sheet_idx", "0 row_idx", "array('x') cells")
+    numbers = spark.range(9).selectExpr("id file_id", "0 sheet_idx", "0 row_idx", "0 col_idx", "1e12D value")
+    joined = attach_numbers(grid, numbers)
+    assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.where("floats[0] = 1e12").count() == 9
+
+
+def test_stages_are_written_by_small_tasks(spark):
+    seen = []
+    batch = RosterBatch(make_tables(spark, [(1, "a.xlsx", [("roster", [["email"]])])]))
+
+    class Work:
+        def stage(self, frame, name):
+            seen.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+            return frame
+
+    batch._work = Work()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for frame in (batch.samples, batch.status_conflicts):
+        assert frame.columns
+    assert seen and set(seen) == {"16m"}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
