@@ -126,3 +126,13 @@ def test_stored_numbers_keep_all_digits_whatever_their_size(spark):
     assert found == [str(round(v)) for v in values]
     odd = spark.createDataFrame([(float("inf"),), (float("nan"),), (None,)], "v double").withColumn("t", F.lit("text"))
     assert [r[0] for r in odd.select(P.srt_source_text(F.col("t"), F.col("v"))).collect()] == ["text"] * 3
+
+
+def test_ids_are_recognised_without_rewriting_texts(spark):
+    texts = ["10-000 000.000 001", "x61\n00000000003y", "100000000001", "2010000000000001", "\u0661\u0660" + "0" * 11, "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = rows.select("i", P.is_srt_like(F.col("t")).alias("like"), P.extract_srt(F.col("t")).alias("id"))
+    assert [(r.like, r.id) for r in found.orderBy("i").collect()] == [
+        (True, "10000000000001"), (True, "6100000000003"), (False, None), (False, None), (False, None), (False, None), (None, None)
+    ]
+    assert "regexp_replace" not in rows.select(P.is_srt_like(F.col("t")))._jdf.queryExecution().analyzed().toString()
