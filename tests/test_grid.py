@@ -3,6 +3,7 @@
 import dataclasses
 
 from rosterline.operators.cells import attach_numbers, extract_srt_ids
+from rosterline.operators.report import file_report
 from rosterline.plans.batch import RosterBatch
 from rosterline.sources.tables import unique_rows, without_copies
 from tests.conftest import GRID_SCHEMA, NUMBERS_SCHEMA, make_tables
@@ -59,3 +60,12 @@ def test_stages_are_written_by_small_tasks(spark):
         assert frame.columns
     assert seen and set(seen) == {"16m"}
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_no_part_of_the_report_is_sent_to_every_task(spark):
+    parts = ["strategy string, picks array<struct<sheet_name string>>", "header_row_idx int, pick_order int", "rows_extracted long",
+             "mapping_json string", "top_sheet_scores_json string", "warnings string", "errors string"]
+    frames = [spark.createDataFrame([], f"file_id long, {part}") for part in parts]
+    found = file_report(spark.createDataFrame([(1, "a.xlsx")], "file_id long, file_name string"), *frames)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert found.first().file == "a.xlsx"
