@@ -2,10 +2,13 @@
 
 import dataclasses
 
+from pyspark.sql import functions as F
+
 from rosterline.operators.cells import attach_numbers, extract_srt_ids
 from rosterline.operators.report import file_report
 from rosterline.plans.batch import RosterBatch
 from rosterline.sources.tables import unique_rows, without_copies
+from rosterline.work import settings, small_tasks
 from tests.conftest import GRID_SCHEMA, NUMBERS_SCHEMA, make_tables
 
 
@@ -69,3 +72,26 @@ def test_no_part_of_the_report_is_sent_to_every_task(spark):
     found = file_report(spark.createDataFrame([(1, "a.xlsx")], "file_id long, file_name string"), *frames)
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().sparkPlan().toString()
     assert found.first().file == "a.xlsx"
+
+
+def test_numbers_find_their_rows_over_the_ends_of_blocks(spark):
+    grid = spark.createDataFrame([(1, 0, i, [str(i)]) for i in (0, 255, 256, 511, 512)], GRID_SCHEMA)
+    numbers = spark.createDataFrame([(1, 0, i, 0, 1e12 + i) for i in (0, 255, 256, 300, 512)], NUMBERS_SCHEMA)
+    found = {r.row_idx: r.floats for r in attach_numbers(grid, numbers).collect()}
+    assert found == {0: {0: 1e12}, 255: {0: 1e12 + 255}, 256: {0: 1e12 + 256}, 511: None, 512: {0: 1e12 + 512}}
+
+
+def test_neighbouring_rows_stay_together(spark):
+    grid = spark.createDataFrame([(1, sheet, row, ["x"]) for sheet in range(8) for row in range(50)], GRID_SCHEMA)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = attach_numbers(grid, spark.createDataFrame([(1, 0, 3, 0, 1e12)], NUMBERS_SCHEMA))
+        placed = joined.withColumn("task", F.spark_partition_id()).groupBy("sheet_idx").agg(F.countDistinct("task").alias("n"))
+        assert {r.n for r in placed.collect()} == {1}
+
+
+def test_tasks_stay_small_with_few_shuffle_partitions(spark):
+    rows = spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    with small_tasks(spark, "1m"):
+        tasks = rows.repartition("id").groupBy(F.spark_partition_id()).agg(F.max("text")).count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
