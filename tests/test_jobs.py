@@ -92,3 +92,15 @@ def test_roster_folders_are_listed_by_few_tasks(spark, tmp_path):
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < 60
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
     assert found.count() == 60
+
+
+def test_header_only_outputs_are_made_by_many_tasks_and_have_no_checksum_files(spark, tmp_path):
+    nobody = spark.createDataFrame([(f"r{i}.csv", i) for i in range(64)], "output_name string, file_key long").coalesce(1)
+    someone = nobody.limit(1).selectExpr(
+        "'a.csv' output_name", "99L file_key", "0 status_rank", "0 pick_order", "1 row_idx", *[f"'x' {name}" for name in CANONICAL_COLUMNS]
+    )
+    O.write_rosters(someone, nobody, f"{tmp_path}/rosters")
+    outputs = glob.glob(f"{tmp_path}/rosters/*/*/part-*")
+    assert len(outputs) == 65
+    assert len({path.split("/part-")[1][:5] for path in outputs if "a.csv" not in path}) > 4
+    assert not glob.glob(f"{tmp_path}/rosters/*/*/.part-*")
