@@ -92,6 +92,6 @@ def test_neighbouring_rows_stay_together(spark):
 def test_tasks_stay_small_with_few_shuffle_partitions(spark):
     rows = spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
     with small_tasks(spark, "1m"):
-        tasks = rows.repartition("id").groupBy(F.spark_partition_id()).agg(F.max("text")).count()
+        tasks = len(rows.repartition("id").groupBy(F.spark_partition_id()).agg(F.max("text")).collect())
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
