@@ -10,27 +10,33 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import string
 from collections.abc import Iterator
 from functools import cache
 from itertools import islice
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.llm.common import running_start, slices
+from rosterline.llm.common import even_slices, running_start, slices
 from rosterline.work import WorkFolder
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: A shard is closed after so many tokens; one longer document is a shard of its own.
 SHARD_TOKENS = 1 << 21
-#: Marks that can merge with a letter before them into another character.
-MARKS = re.compile(r"[\u0300-\u036f]")
-#: A stop or comma that a letter precedes and a space follows.
-STOP = re.compile("(?<=[a-z])([.,]) ")
+#: Documents are encoded together up to so many bytes, or one by one if longer.
+ENCODED_BYTES = 4 << 20
+#: Pairs of symbols are looked up in a table of two to the power of this many slots.
+SLOT_BITS = 16
+#: Lower-cases A to Z and turns line ends into spaces.
+FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 10 else b for b in range(256))
 SHARD_SCHEMA = (
     "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, places array<long>, "
     "first_rule long, rules binary, sizes binary, symbols binary"
@@ -43,6 +49,7 @@ class WordIds(dict):
     def __init__(self, tokenizer_json: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer_json), limit
         suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
@@ -50,6 +57,12 @@ class WordIds(dict):
         self.closes = np.zeros(self.tokenizer.get_vocab_size() if suffix else 0, bool)
         if suffix:
             self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        #: The same model for words of a to z, which need no changes before it; None if this tokenizer changes them.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
+        line = " ".join([string.ascii_lowercase, string.ascii_lowercase[::-1], *string.ascii_lowercase])
+        if self.plain.encode(line).ids != self.tokenizer.encode(line, add_special_tokens=False).ids:
+            self.plain = None
 
     def __missing__(self, word: str) -> bytes:
         head = word.rstrip(string.punctuation)
@@ -70,8 +83,15 @@ class WordIds(dict):
             for word in [*islice(reversed(self), len(self) // 2)]:  # frequent words came early and stay
                 del self[word]
             plain = [word for word in words if word.isalpha() and len(word) < 64 and word not in self]
-        lines = [plain[i : i + 1000] for i in range(0, len(plain) if len(self.closes) else 0, 1000)]
-        found = self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        if not len(self.closes):
+            return
+        simple = [word for word in plain if self.plain and word.isascii() and word.islower()]
+        self._learn(simple, self.plain)
+        self._learn([word for word in plain if word not in self], self.tokenizer)
+
+    def _learn(self, words: list[str], tokenizer: Tokenizer) -> None:
+        lines = [words[i : i + 1000] for i in range(0, len(words), 1000)]
+        found = tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
         for line, encoding in zip(lines, found, strict=True):
             ids = np.array(encoding.ids, "<u4")
             ends = np.flatnonzero(self.closes[ids]) + 1
@@ -79,24 +99,53 @@ class WordIds(dict):
                 data, places = ids.tobytes(), [0, *(4 * ends).tolist()]
                 self.update((word, data[a:b]) for word, a, b in zip(line, places, places[1:], strict=False))
 
-    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text, for a tokenizer that drops white space and ignores case.
 
         Such a tokenizer treats words apart from each other, and marks apart from the letters before
-        them, so the ids of the pieces are those of the text.
+        them, so the ids of the pieces are those of the text. Each distinct piece is looked up once.
         """
-        pieces = [self.pieces(text or "") for text in texts]
-        self.learn({word.rstrip(string.punctuation) for word in set().union(*pieces).difference(self)})
-        return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in pieces]
-
-    def pieces(self, text: str) -> list[str]:
-        if "<|" in text:  # the name of a special token may reach over spaces
-            return [text]
-        if text.isascii():
-            text = text.lower()
-        elif not MARKS.search(text):
-            text = text.encode("utf-8", "replace").lower().decode("utf-8")
-        return STOP.sub(r" \1 ", text.replace("\n", " ")).split(" ")
+        texts = texts.cast(pa.large_string()).fill_null("")
+        whole = pc.match_substring(texts, "<|")  # the name of a special token may reach over spaces
+        pieces, ends = split_words(pc.if_else(whole, "", texts))
+        pieces = pieces.dictionary_encode()
+        words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = [*map(self.get, words)]
+        new = [i for i, data in enumerate(known) if data is None]
+        self.learn({words[i].rstrip(string.punctuation) for i in new})
+        for i in new:
+            known[i] = self[words[i]]
+        found = pa.array(known, pa.large_binary()).take(pieces.indices)
+        _, places, data = found.buffers()
+        ids, ends = np.frombuffer(data or b"", "<u4"), np.frombuffer(places, "<i8")[ends] // 4
+        encoded = [ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            encoded[i] = np.frombuffer(self[texts[i].as_py()], "<u4")
+        return encoded
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts at spaces, line ends, and stops or commas after a word: pieces, and where each text's begin.
+
+    A to Z become lower-case, unless the next character is a mark that can merge with the letter into another one.
+    """
+    _, places, data = texts.buffers()
+    bounds = np.frombuffer(places, "<i8")[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+    folded = np.frombuffer(bytearray(raw.tobytes().translate(FOLD)), np.uint8)
+    marks = np.flatnonzero((raw[1:] == 0xCC) | (raw[1:] == 0xCD))  # U+0300 to U+037F in UTF-8
+    marks = marks[raw[marks] != 10]
+    folded[marks] = raw[marks]
+    spaces = np.flatnonzero(folded == 32)
+    cuts = spaces - np.arange(len(spaces))  # as places in the bytes without spaces
+    last, letter = folded[spaces - 1], folded[spaces - 2]
+    stops = cuts[((last == 46) | (last == 44)) & (letter >= 97) & (letter <= 122) & (spaces > 1)] - 1
+    bounds = bounds - bounds[0]
+    bounds = bounds - np.searchsorted(spaces, bounds)
+    cuts = np.sort(np.concatenate([cuts, stops, bounds]))
+    cuts = cuts[np.diff(cuts, prepend=-1) > 0]
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(folded[folded != 32]))
+    return words, np.searchsorted(cuts, bounds)
 
 
 @cache
@@ -111,6 +160,12 @@ def frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarra
     return found[counts >= least], counts[counts >= least]
 
 
+def slots(pairs: np.ndarray) -> np.ndarray:
+    """A number of ``SLOT_BITS`` bits for each pair, spread evenly."""
+    bits = 8 * pairs.itemsize
+    return pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> 64 - bits | 1) >> bits - SLOT_BITS
+
+
 def compress(symbols: np.ndarray, lengths: np.ndarray, first_rule: int, least: int = 32) -> tuple:
     """Replace frequent pairs by rules: returns rules (n x 2), shortened symbols and new lengths.
 
@@ -119,22 +174,25 @@ def compress(symbols: np.ndarray, lengths: np.ndarray, first_rule: int, least: i
     frequent one, until no pair occurs ``least`` times or symbols would need over 16 bits. Only pairs beside a replacement
     are counted anew.
     """
-    symbols = symbols.astype(np.int64)
+    n_rules, room = 0, max(1 << 16, first_rule + (1 << 14)) - first_rule
+    # Two symbols of 16 bits make a pair of 32 bits, which is sorted and compared much faster than one of 64 bits.
+    bits, kind = (16, np.uint32) if first_rule + room <= 1 << 16 else (32, np.uint64)
+    symbols = symbols.astype(kind)
     ends = np.zeros(len(symbols), bool)
     ends[np.cumsum(lengths)[lengths > 0] - 1] = True
     rules: list[np.ndarray] = []
-    n_rules, room = 0, max(1 << 16, first_rule + (1 << 14)) - first_rule
-    pairs = symbols[:-1] << 32 | symbols[1:]
+    pairs = symbols[:-1] << bits | symbols[1:]
     found, counts = frequent_pairs(pairs[~ends[:-1]], least)
     while len(found) and n_rules < room:
         top = np.flatnonzero(8 * counts >= counts.max())
         chosen = found[np.sort(top[np.argsort(-counts[top], kind="stable")[: room - n_rules]])]
-        left_part, right_part = np.zeros((2, first_rule + n_rules), bool)
-        left_part[chosen >> 32] = right_part[chosen & 0xFFFFFFFF] = True
-        spots = np.flatnonzero(left_part[symbols[:-1]] & right_part[symbols[1:]] & ~ends[:-1])
-        rule = np.minimum(np.searchsorted(chosen, pairs[spots]), len(chosen) - 1)
-        hit = chosen[rule] == pairs[spots]
-        spots, rule = spots[hit], rule[hit]
+        # Each pair is looked up in one slot of a table. Of pairs that share a slot, one is replaced now, the others later.
+        owner, number = np.full(1 << SLOT_BITS, chosen[0]), np.zeros(1 << SLOT_BITS, np.int64)
+        owner[slots(chosen)] = chosen
+        chosen = chosen[owner[slots(chosen)] == chosen]
+        number[slots(chosen)] = np.arange(len(chosen))
+        spots = np.flatnonzero((owner[slots(pairs)] == pairs) & ~ends[:-1])
+        rule = number[slots(pairs[spots])]
         # Of overlapping pairs in a row, every second one is replaced.
         runs = np.cumsum(np.diff(spots, prepend=-2) > 1) - 1
         starts = spots[np.flatnonzero(np.diff(spots, prepend=-2) > 1)]
@@ -144,20 +202,20 @@ def compress(symbols: np.ndarray, lengths: np.ndarray, first_rule: int, least: i
         beside = np.zeros(len(symbols) + 1, bool)
         beside[spots - 1] = beside[spots] = beside[spots + 1] = True
         gone = pairs[beside[: len(pairs)] & ~ends[:-1]]
-        place = np.minimum(np.searchsorted(found, gone), len(found) - 1)
-        counts = counts - np.bincount(place[found[place] == gone], minlength=len(found))
+        gone.sort()
+        counts = counts - np.searchsorted(gone, found, "right") + np.searchsorted(gone, found)
         symbols[spots] = first_rule + n_rules + rule
         ends[spots] = ends[spots + 1]
         keep = np.ones(len(symbols), bool)
         keep[spots + 1] = False
         symbols, ends = symbols[keep], ends[keep]
-        pairs = symbols[:-1] << 32 | symbols[1:]
+        pairs = symbols[:-1] << bits | symbols[1:]
         new = symbols >= first_rule + n_rules
         more, more_counts = frequent_pairs(pairs[(new[:-1] | new[1:]) & ~ends[:-1]], least)
         found, counts = np.append(found[counts >= least], more), np.append(counts[counts >= least], more_counts)
         order = np.argsort(found)
         found, counts = found[order], counts[order]
-        rules.append(np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1))
+        rules.append(np.stack([chosen >> bits, chosen & (1 << bits) - 1], axis=1).astype(np.int64))
         n_rules += len(chosen)
     new = np.zeros(len(lengths), np.int64)
     new[lengths > 0] = np.diff(np.flatnonzero(ends), prepend=-1)
@@ -253,8 +311,8 @@ def write_tokens(
         words = word_ids(source.value)
         first_rule = words.tokenizer.get_vocab_size()
         part, number, ids, streams, size = TaskContext.get().partitionId(), 0, [], [], 0
-        for batch in slices(batches):
-            encoded = words.encode_all(batch.column("text").to_pylist())
+        for batch in even_slices(batches, ENCODED_BYTES):
+            encoded = words.encode_all(batch.column("text"))
             for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 tokens = np.append(tokens, np.uint32(end_id))
                 if streams and size + len(tokens) > shard_tokens:

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -314,3 +315,24 @@ def test_one_of_each_repeated_row_stays(spark):
 def test_empty_tables_give_no_tokens(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert token_store.token_digests(docs(spark, []), file).collect() == []
+
+
+def test_repeated_words_are_looked_up_once():
+    class Counted(token_store.WordIds):
+        lookups = 0
+
+        def get(self, word):
+            self.lookups += 1
+            return super().get(word)
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = Counted(file.read())
+    texts = pa.array(["Some words, some more. " * 500, None, "more words " * 500])
+    first, empty, last = words.encode_all(texts)
+    assert first.tolist() == words.tokenizer.encode(texts[0].as_py()).ids and not len(empty)
+    assert last.tolist() == words.tokenizer.encode(texts[2].as_py()).ids
+    assert words.lookups < 50
