@@ -13,10 +13,16 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into short ones, so that few texts at a time become Python objects."""
+    """Cut Arrow batches into short ones, so that few texts at a time become Python objects.
+
+    At the end, the memory of the batches goes back to the system. Spark keeps its Python workers for later tasks,
+    and what they hold would be missing there.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def even_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -25,6 +31,8 @@ def even_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def word_count(text: Column) -> Column:

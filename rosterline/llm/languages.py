@@ -213,6 +213,8 @@ def language_labels(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told; a missing ``lang`` is filled with the one found."""
     model = train(docs.where(F.coalesce(~is_held_out(), F.lit(True))))
-    found = identify(docs.select("*", F.struct("*").alias("__row")), model).where(F.col("lang_pred") != UNKNOWN)
-    kept = found.select("__row.*", F.col("lang_pred").alias("__found"))
-    return kept.withColumn("lang", F.coalesce("lang", "__found")).drop("__found")
+    # The other columns are wrapped, as some may have names that ``identify`` replaces. The text is sent only once.
+    rest = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"]).alias("__row")
+    found = identify(docs.select("text", rest), model).where(F.col("lang_pred") != UNKNOWN)
+    kept = found.select("text", "__row.*", F.col("lang_pred").alias("__found"))
+    return kept.withColumn("lang", F.coalesce("lang", "__found")).select(*[F.col(f"`{name}`") for name in docs.columns])

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rosterline.llm import archives, decontaminate, languages, lines, mixing, quality, shards, similar, token_store, vectors
+from rosterline.llm import archives, common, decontaminate, languages, lines, mixing, quality, shards, similar, token_store, vectors
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -336,3 +336,29 @@ def test_repeated_words_are_looked_up_once():
     assert first.tolist() == words.tokenizer.encode(texts[0].as_py()).ids and not len(empty)
     assert last.tolist() == words.tokenizer.encode(texts[2].as_py()).ids
     assert words.lookups < 50
+
+
+def test_finished_batches_leave_no_memory_behind(monkeypatch):
+    class Pool:
+        released = 0
+
+        def release_unused(self):
+            self.released += 1
+
+    pool = Pool()
+    monkeypatch.setattr(common.pa, "default_memory_pool", lambda: pool)
+    batch = pa.RecordBatch.from_pydict({"text": ["a", "b", "c"]})
+    assert [part.num_rows for part in common.slices(iter([batch]), 2)] == [2, 1] and pool.released == 1
+    assert [part.num_rows for part in common.even_slices(iter([batch]), 1)] == [1, 1, 1] and pool.released == 2
+
+
+def test_texts_are_sent_once_to_find_their_language(spark, monkeypatch):
+    frame = docs(spark, ["the cat and the dog", "le chat et le chien", "..."], score="own").withColumn("lang", F.lit(None).cast("string"))
+    sent = []
+    monkeypatch.setattr(languages, "identify", lambda rows, model, real=languages.identify: sent.append(rows.schema) or real(rows, model))
+    labelled = frame.withColumn("lang", F.when(F.col("doc_id") == 0, "en"))
+    kept = languages.keep_identified(labelled)
+    assert sent[0].simpleString().count("text:") == 1
+    assert kept.columns == frame.columns
+    rows = {r.doc_id: r for r in kept.collect()}
+    assert set(rows) == {0, 1} and rows[1].text.startswith("le chat") and rows[1].score == "own" and rows[1].lang == "en"
